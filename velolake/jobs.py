@@ -20,6 +20,8 @@ from velolake.schema import INGEST_COLUMNS, LAKE_COLUMNS, TRIP_COLUMNS
 from velolake.session import new_database, new_run_folder
 from velolake.sources import archives
 from velolake.sources.lake import read_lake, read_table, table_path
+from velolake.streaming import deliveries
+from velolake.streaming import volume as stream_volume
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,3 +340,72 @@ def quarantine_invalid_trips(spark, data_dir):
     clean, held = quality.write_quarantine(checked, f"{db}.trips_clean", f"{db}.trips_quarantine")
     return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held)
 
+
+
+# Streams. Each job starts its stream twice on one checkpoint: the second
+# start resumes where the first stopped and must find nothing left to apply.
+
+
+def _run_twice(start) -> None:
+    for _ in range(2):
+        query = start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def stream_daily_volume(spark, data_dir):
+    run = new_run_folder(spark, "stream-daily")
+    db = new_database(spark, run, "stream_daily")
+    table = f"{db}.daily_volume"
+    _run_twice(
+        lambda: stream_volume.stream_daily_volume(
+            stream_volume.lake_stream(spark, data_dir, "trips_raw.parquet"), table, f"{run}/checkpoint"
+        )
+    )
+    return spark.table(table).select("started_at_date", "trip_count")
+
+
+def stream_station_window_counts(spark, data_dir):
+    run = new_run_folder(spark, "stream-windows")
+    db = new_database(spark, run, "stream_windows")
+    table = f"{db}.station_windows"
+    _run_twice(
+        lambda: stream_volume.stream_station_window_counts(
+            stream_volume.lake_stream(spark, data_dir, "trips_raw.parquet"), table, f"{run}/checkpoint"
+        )
+    )
+    return spark.table(table).select("start_station_id", "window_start", "trip_count")
+
+
+def stream_upsert_latest_delivery(spark, data_dir):
+    run = new_run_folder(spark, "stream-upsert")
+    db = new_database(spark, run, "stream_upsert")
+    lake = f"{run}/raw"
+    warehouse.publish_raw_zone(trips(spark, data_dir), lake)
+    _run_twice(
+        lambda: deliveries.stream_upsert_latest_delivery(
+            deliveries.updates_stream(spark, data_dir, "trip_updates.parquet"),
+            lake,
+            f"{db}.applied_versions",
+            f"{run}/checkpoint",
+        )
+    )
+    return read_lake(spark, lake)
+
+
+def stream_ingest_trip_files(spark, data_dir):
+    run = new_run_folder(spark, "stream-ingest")
+    db = new_database(spark, run, "stream_ingest")
+    lines = read_table(spark, data_dir, "trip_lines")
+    _run_twice(
+        lambda: deliveries.stream_ingest_trip_files(
+            deliveries.members_stream(spark, data_dir, "archive_members.parquet"),
+            lines,
+            f"{db}.raw_zone",
+            f"{db}.applied_members",
+            f"{db}.member_reports",
+            f"{run}/checkpoint",
+        )
+    )
+    return spark.table(f"{db}.raw_zone").select(*INGEST_COLUMNS)

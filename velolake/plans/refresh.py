@@ -96,3 +96,25 @@ def refresh_trip_warehouse(
         views.select(F.lit("view").alias("stage"), F.col("view_name").alias("name"), F.lit("published").alias("status"), "row_count"),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql}) v"
+
+
+def _report_view_counts_sql() -> str:
+    from velolake.operators import reports
+
+    sources = {
+        "total_trips": reports.TOTAL_TRIPS_SQL,
+        "top_start_stations": reports.TOP_START_STATIONS_SQL,
+        "ride_efficiency": reports.RIDE_EFFICIENCY_SQL,
+        "duration_distribution": reports.DURATION_DISTRIBUTION_SQL,
+        "daily_trip_volume": reports.DAILY_TRIP_VOLUME_SQL,
+        "member_vs_casual": reports.MEMBER_VS_CASUAL_SQL,
+    }
+    return "\nUNION ALL\n".join(_count_sql(n, s) for n, s in sources.items())
+
+
+# Reference SQL (DuckDB dialect) of the published views' row counts.
+REPORT_VIEW_COUNTS_SQL = _report_view_counts_sql()

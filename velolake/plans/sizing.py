@@ -1,7 +1,9 @@
-"""Size checks that decide when a join side may be broadcast."""
+"""Size checks that decide when a join side may be broadcast, and write-mode helpers."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +20,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark):
+    """Make ``insertInto(..., overwrite=True)`` replace only the partitions written.
+
+    Table inserts take the overwrite mode from the session, not from writer
+    options, so the setting is switched for the duration of the insert.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def insert_overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace exactly the partitions of ``table`` that ``df`` has rows for (columns matched by name)."""
+    spark = df.sparkSession
+    target = spark.table(table).columns
+    with dynamic_partition_overwrite(spark):
+        df.select(*target).write.insertInto(table, overwrite=True)

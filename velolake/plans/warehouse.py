@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.plans.sizing import broadcast_if_small
+from velolake.plans.sizing import broadcast_if_small, insert_overwrite_partitions
 from velolake.schema import LAKE_COLUMNS, LAKE_SCHEMA, TRIP_COLUMNS
 from velolake.sources.lake import read_lake
 
@@ -74,15 +74,16 @@ def refresh_external_table(spark: SparkSession, table: str, partitioned_by_file:
 def load_partitioned_trips(df: DataFrame, table: str) -> DataFrame:
     """Rebuild ``table`` from the lake rows in ``df``, partitioned by start date, replacing it wholly.
 
-    Static overwrite drops dates absent from the input; rows without a start
-    date go to the default (null) partition. The rebalance hint spreads a busy
+    Overwriting a saved table drops and re-creates it, so dates absent from
+    the input disappear; rows without a start date go to the default (null)
+    partition. No overwrite option is stored with the table, so later
+    date-by-date refreshes can replace single partitions. The rebalance hint spreads a busy
     date over several tasks while keeping small dates in one file.
     """
     (
         df.select(*TRIP_COLUMNS)
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
         .saveAsTable(table)
     )
@@ -102,7 +103,6 @@ def create_clustered_trip_table(df: DataFrame, table: str, cluster_by=CLUSTER_CO
         .repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
         .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
         .saveAsTable(table)
     )
@@ -156,16 +156,30 @@ def incremental_partition_refresh(spark: SparkSession, table: str, lake_path: st
     if not touched:
         return touched
     rebuilt = read_lake(spark, lake_path).where(_date_filter(touched)).select(*TRIP_COLUMNS)
-    target_cols = spark.table(table).columns
-    (
-        rebuilt.select(*target_cols)
-        .hint("rebalance", PARTITION_COLUMN)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
-    )
+    insert_overwrite_partitions(rebuilt.hint("rebalance", PARTITION_COLUMN), table)
     present = {r[0] for r in spark.table(table).where(_date_filter(touched)).select(PARTITION_COLUMN).distinct().collect()}
     rebuilt_dates = {r[0] for r in rebuilt.select(PARTITION_COLUMN).distinct().collect()}
     for d in sorted((set(touched) & present) - rebuilt_dates, key=lambda x: (x is not None, x or dt.date.min)):
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {_date_literal(d)})")
     spark.catalog.refreshTable(table)
     return touched
+
+
+# Reference SQL (DuckDB dialect, tables under their names) of what the tables hold.
+
+_TRIP_COLS = ", ".join(TRIP_COLUMNS)
+_LAKE_COLS = ", ".join(LAKE_COLUMNS)
+
+EXTERNAL_TRIP_TABLE_SQL = f"SELECT {_LAKE_COLS} FROM trips_raw"
+
+PARTITIONED_TRIPS_SQL = f"SELECT {_TRIP_COLS} FROM trips_raw"
+
+UPSERTED_LAKE_SQL = f"""
+WITH latest AS (SELECT source_file, max(delivered_at) AS delivered_at FROM trip_updates GROUP BY source_file)
+SELECT {_LAKE_COLS} FROM trips_raw WHERE source_file NOT IN (SELECT source_file FROM latest)
+UNION ALL
+SELECT {", ".join("u." + c for c in LAKE_COLUMNS)}
+FROM trip_updates u JOIN latest l ON u.source_file = l.source_file AND u.delivered_at = l.delivered_at
+"""
+
+REFRESHED_PARTITIONED_TRIPS_SQL = f"SELECT {_TRIP_COLS} FROM ({UPSERTED_LAKE_SQL}) x"

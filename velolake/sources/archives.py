@@ -271,3 +271,35 @@ def parse_trip_timestamps(scan: MemberScan) -> DataFrame:
     return texts.groupBy("raw_value").agg(F.count(F.lit(1)).alias("uses")).select(
         "raw_value", parse_trip_time(F.col("raw_value")).alias("parsed"), "uses"
     )
+
+
+# Reference SQL (DuckDB dialect, tables under their names) of the listing jobs.
+
+_NEWEST = "row_number() OVER (PARTITION BY archive_name, member_path ORDER BY landed_at DESC, delivery_id DESC)"
+
+DISCOVER_CSV_MEMBERS_SQL = f"""
+SELECT archive_name || '/' || member_path AS source_file, archive_name, member_path, delivery_id, uncompressed_bytes, landed_at
+FROM archive_members
+WHERE NOT is_directory AND strpos(member_path, '/') = 0 AND ends_with(member_path, '.csv')
+QUALIFY {_NEWEST} = 1
+"""
+
+EXPAND_ARCHIVE_MEMBERS_SQL = f"""
+SELECT delivery_id, archive_name, member_path, status,
+       CASE WHEN status IN ('extracted', 'superseded') THEN archive_name || '/' || member_path END AS staged_path,
+       uncompressed_bytes
+FROM (SELECT *, CASE WHEN is_directory THEN 'directory'
+                     WHEN starts_with(member_path, '/') OR list_contains(string_split(member_path, '/'), '..') THEN 'rejected'
+                     WHEN {_NEWEST} > 1 THEN 'superseded' ELSE 'extracted' END AS status
+      FROM archive_members) m
+"""
+
+MEMBER_LINE_STATS_SQL = """
+SELECT s.delivery_id, s.member_path, m.archive_name, s.lines, s.repeated_lines, s.max_chars, s.crlf_lines
+FROM (SELECT delivery_id, member_path, count(*) AS lines, count(*) - count(DISTINCT line) AS repeated_lines,
+             CAST(max(length(line)) AS INTEGER) AS max_chars,
+             count(CASE WHEN ends_with(line, chr(13)) THEN 1 END) AS crlf_lines
+      FROM trip_lines GROUP BY delivery_id, member_path) s
+LEFT JOIN (SELECT DISTINCT delivery_id, member_path, archive_name FROM archive_members) m
+  USING (delivery_id, member_path)
+"""
