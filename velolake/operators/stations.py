@@ -101,9 +101,11 @@ def peak_hour_by_station(trips: DataFrame) -> DataFrame:
         .groupBy("start_station_id", F.hour("started_at").cast("int").alias("hour"))
         .agg(_rows().alias("n"))
     )
+    # A trip without a start time has no hour: it counts for the station, not for any hour.
+    timed = F.col("hour").isNotNull()
     return hourly.groupBy("start_station_id").agg(
-        F.min_by("hour", F.struct((-F.col("n")).alias("k"), F.col("hour"))).alias("peak_hour"),
-        F.max("n").alias("peak_trips"),
+        F.min_by("hour", F.when(timed, F.struct((-F.col("n")).alias("k"), F.col("hour")))).alias("peak_hour"),
+        F.max(F.when(timed, F.col("n"))).alias("peak_trips"),
         F.sum("n").cast("bigint").alias("trip_count"),
     )
 
@@ -210,7 +212,8 @@ FROM trips_raw WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL GRO
 PEAK_HOUR_BY_STATION_SQL = f"""
 WITH h AS (SELECT start_station_id, CAST(hour(started_at) AS INTEGER) AS hour, count(*) AS n
            FROM {PERIOD_TRIPS} t WHERE start_station_id IS NOT NULL GROUP BY ALL)
-SELECT start_station_id, arg_min(hour, (-n, hour)) AS peak_hour, max(n) AS peak_trips,
+SELECT start_station_id, arg_min(hour, (-n, hour)) FILTER (WHERE hour IS NOT NULL) AS peak_hour,
+       max(n) FILTER (WHERE hour IS NOT NULL) AS peak_trips,
        CAST(sum(n) AS BIGINT) AS trip_count
 FROM h GROUP BY 1
 """
