@@ -21,6 +21,7 @@ from velolake.session import new_database, new_run_folder
 from velolake.sources import archives
 from velolake.sources.lake import read_lake, read_table, table_path
 from velolake.streaming import deliveries
+from velolake.streaming.sinks import finish
 from velolake.streaming import volume as stream_volume
 
 
@@ -346,12 +347,9 @@ def quarantine_invalid_trips(spark, data_dir):
 # start resumes where the first stopped and must find nothing left to apply.
 
 
-def _run_twice(start) -> None:
+def _run_twice(spark, start, *tables) -> None:
     for _ in range(2):
-        query = start()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        finish(spark, start(), *tables)
 
 
 def stream_daily_volume(spark, data_dir):
@@ -359,9 +357,11 @@ def stream_daily_volume(spark, data_dir):
     db = new_database(spark, run, "stream_daily")
     table = f"{db}.daily_volume"
     _run_twice(
+        spark,
         lambda: stream_volume.stream_daily_volume(
             stream_volume.lake_stream(spark, data_dir, "trips_raw.parquet"), table, f"{run}/checkpoint"
-        )
+        ),
+        table,
     )
     return spark.table(table).select("started_at_date", "trip_count")
 
@@ -371,9 +371,11 @@ def stream_station_window_counts(spark, data_dir):
     db = new_database(spark, run, "stream_windows")
     table = f"{db}.station_windows"
     _run_twice(
+        spark,
         lambda: stream_volume.stream_station_window_counts(
             stream_volume.lake_stream(spark, data_dir, "trips_raw.parquet"), table, f"{run}/checkpoint"
-        )
+        ),
+        table,
     )
     return spark.table(table).select("start_station_id", "window_start", "trip_count")
 
@@ -384,6 +386,7 @@ def stream_upsert_latest_delivery(spark, data_dir):
     lake = f"{run}/raw"
     warehouse.publish_raw_zone(trips(spark, data_dir), lake)
     _run_twice(
+        spark,
         lambda: deliveries.stream_upsert_latest_delivery(
             deliveries.updates_stream(spark, data_dir, "trip_updates.parquet"),
             lake,
@@ -399,6 +402,7 @@ def stream_ingest_trip_files(spark, data_dir):
     db = new_database(spark, run, "stream_ingest")
     lines = read_table(spark, data_dir, "trip_lines")
     _run_twice(
+        spark,
         lambda: deliveries.stream_ingest_trip_files(
             deliveries.members_stream(spark, data_dir, "archive_members.parquet"),
             lines,
@@ -406,6 +410,7 @@ def stream_ingest_trip_files(spark, data_dir):
             f"{db}.applied_members",
             f"{db}.member_reports",
             f"{run}/checkpoint",
-        )
+        ),
+        f"{db}.raw_zone",
     )
     return spark.table(f"{db}.raw_zone").select(*INGEST_COLUMNS)

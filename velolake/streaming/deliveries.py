@@ -62,9 +62,11 @@ def stream_upsert_latest_delivery(stream: DataFrame, lake_path: str, versions_ta
     _versions_table(spark, versions_table, "source_file string, delivered_at timestamp_ntz")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        session.catalog.refreshTable(versions_table)
         newest = latest_versions(batch)
         offered = newest.select("source_file", "delivered_at").distinct()
-        applied = spark.table(versions_table).groupBy("source_file").agg(F.max("delivered_at").alias("_applied"))
+        applied = session.table(versions_table).groupBy("source_file").agg(F.max("delivered_at").alias("_applied"))
         fresh = offered.join(broadcast_if_small(applied), "source_file", "left").where(
             F.col("_applied").isNull() | (F.col("delivered_at") > F.col("_applied"))
         ).select("source_file", "delivered_at").checkpoint()
@@ -105,8 +107,11 @@ def stream_ingest_trip_files(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        for t in (versions_table, raw_table):
+            session.catalog.refreshTable(t)
         offered = discover_csv_members(batch)
-        applied = spark.table(versions_table).groupBy("source_file").agg(
+        applied = session.table(versions_table).groupBy("source_file").agg(
             F.max(F.struct("landed_at", "delivery_id")).alias("_applied")
         )
         fresh = (
@@ -124,7 +129,7 @@ def stream_ingest_trip_files(
         failed = [r[0] for r in scan.report.where(F.col("status") == "failed").select("source_file").collect()]
         for source_file in failed:
             quoted = source_file.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"ALTER TABLE {raw_table} DROP IF EXISTS PARTITION (source_file = '{quoted}')")
+            session.sql(f"ALTER TABLE {raw_table} DROP IF EXISTS PARTITION (source_file = '{quoted}')")
         report = scan.report.join(fresh.select("source_file", "delivery_id"), "source_file")
         report.select("delivery_id", "source_file", "status", "row_count", "reason").write.mode("append").saveAsTable(report_table)
         fresh.select("source_file", "landed_at", "delivery_id").write.mode("append").saveAsTable(versions_table)

@@ -28,6 +28,7 @@ def merge_by_key(updates: DataFrame, table: str, keys: list[str], partition_col:
     not read the table it overwrites.
     """
     spark = updates.sparkSession
+    spark.catalog.refreshTable(table)
     updates = updates.checkpoint()
     parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not parts:
@@ -36,3 +37,17 @@ def merge_by_key(updates: DataFrame, table: str, keys: list[str], partition_col:
     kept = current.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
     overwrite_partitions(merged, table)
+
+
+def finish(spark: SparkSession, query, *tables: str) -> None:
+    """Wait for a stream to stop, raise its failure, and refresh the tables it wrote.
+
+    A stream runs on a clone of the session; refreshing makes the caller's
+    session list the files the stream wrote.
+    """
+    query.awaitTermination()
+    failure = query.exception()
+    if failure is not None:
+        raise failure
+    for t in tables:
+        spark.catalog.refreshTable(t)
