@@ -153,3 +153,28 @@ def test_views_read_the_saved_table(spark, folder):
         assert sorted(map(tuple, view.collect()), key=str) == sorted(map(tuple, df.collect()), key=str), name
     info = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.total_trips").where("col_name = 'Type'").first()[1]
     assert info == "VIEW"
+
+
+def test_refresh_rerun_changes_nothing_and_no_members_keeps_tables(spark, folder):
+    from velolake.plans.refresh import refresh_trip_warehouse
+
+    run = new_run_folder(spark, "t-refresh")
+    db = new_database(spark, run, "trefresh")
+    lake = f"{run}/raw"
+    warehouse.publish_raw_zone(read_table(spark, folder, "trips_raw"), lake)
+    inputs = dict(
+        updates=read_table(spark, folder, "trip_updates"),
+        members=read_table(spark, folder, "archive_members"),
+        lines=read_table(spark, folder, "trip_lines"),
+    )
+    report = refresh_trip_warehouse(spark, lake, db, **inputs)
+    stages = {r[0] for r in report.collect()}
+    assert stages == {"ingest", "upsert", "table", "view"}
+    first = _rows(spark.table(f"{db}.trips"))
+    views = {n: sorted(map(str, spark.table(f"{db}.{n}").collect())) for n in ("total_trips", "daily_trip_volume")}
+    refresh_trip_warehouse(spark, lake, db, **inputs)
+    assert _rows(spark.table(f"{db}.trips")) == first
+    assert {n: sorted(map(str, spark.table(f"{db}.{n}").collect())) for n in views} == views
+    no_members = inputs["members"].where("false")
+    refresh_trip_warehouse(spark, lake, db, updates=inputs["updates"], members=no_members, lines=inputs["lines"])
+    assert _rows(spark.table(f"{db}.trips")) == first

@@ -260,12 +260,11 @@ def bad_file_report(spark, data_dir):
 
 
 def ingest_trip_archives(spark, data_dir):
-    """Ingest every delivered archive into a fresh raw zone (twice, to show a rerun replaces) and read it back."""
+    """Ingest every delivered archive into a fresh raw zone and read it back."""
     run = new_run_folder(spark, "ingest")
     lake = f"{run}/raw"
     members, lines = read_table(spark, data_dir, "archive_members"), read_table(spark, data_dir, "trip_lines")
     run_ingest(members, lines, lake)
-    run_ingest(members, lines, lake)
     return read_lake(spark, lake, INGEST_COLUMNS)
 
 
@@ -330,7 +329,6 @@ def refresh_trip_warehouse(spark, data_dir):
         lines=read_table(spark, data_dir, "trip_lines"),
     )
     run_refresh(spark, lake, db, **inputs)
-    run_refresh(spark, lake, db, **inputs)
     return spark.table(f"{db}.trips").select(*TRIP_COLUMNS)
 
 
@@ -344,7 +342,8 @@ def quarantine_invalid_trips(spark, data_dir):
 
 
 # Streams. Each job starts its stream twice on one checkpoint: the second
-# start resumes where the first stopped and must find nothing left to apply.
+# start resumes where the first stopped and finds nothing left to apply, so
+# the returned sink is the state after a restart.
 
 
 def _run_twice(spark, start, *tables) -> None:

@@ -1,9 +1,9 @@
 """The station network: connected components and weighted PageRank.
 
 Both are iterative DataFrame jobs driven from the driver by a loop that only
-reads one scalar per round (a change count or an L1 delta). Each round's
-state is checkpointed into the shared checkpoint folder so the lineage stays
-one round deep and a lost executor recomputes at most one round.
+reads one scalar per round (a change flag or an L1 delta). Each round's state
+is written as a reliable checkpoint into the shared checkpoint folder, so the
+lineage stays one round deep and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -16,7 +16,25 @@ from velolake.session import checkpoint_root
 
 DAMPING = 0.85
 MAX_ROUNDS = 300
-RANK_TOLERANCE = 1e-13
+RANK_TOLERANCE = 1e-12
+
+
+class _Rounds:
+    """Holds the current round's state as a reliable checkpoint, so every round starts from stored data.
+
+    The round is persisted before checkpointing so that writing the
+    checkpoint reads the cached rows instead of computing the round again.
+    """
+
+    def __init__(self):
+        self.current = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        cached = df.persist()
+        stored = cached.checkpoint()
+        cached.unpersist()
+        self.current = stored
+        return stored
 
 
 def _links(trips: DataFrame) -> DataFrame:
@@ -39,16 +57,20 @@ def station_components(trips: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     edges = links.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     edges = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = nodes.select("v", F.col("v").alias("label")).checkpoint()
+    rounds = _Rounds()
+    labels = rounds.advance(nodes.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
         offers = edges.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
         best = offers.union(labels).groupBy("v").agg(F.min("label").alias("label"))
         hop = labels.select(F.col("v").alias("label"), F.col("label").alias("_jump"))
         jumped = best.join(hop, "label", "left").select("v", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.isEmpty():
+        step = jumped.join(labels.withColumnRenamed("label", "_old"), "v").select(
+            "v", "label", (F.col("label") != F.col("_old")).alias("_changed")
+        )
+        step = rounds.advance(step)
+        changed = step.where("_changed").limit(1).count() > 0
+        labels = step.select("v", "label")
+        if not changed:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
@@ -78,7 +100,8 @@ def station_flow_rank(
     sinks = nodes.join(out_weight.select(F.col("a").alias("v")), "v", "left_anti").select("v", F.lit(True).alias("_sink"))
     nodes = nodes.join(sinks, "v", "left").select("v", F.coalesce("_sink", F.lit(False)).alias("_sink")).checkpoint()
     base = (1.0 - damping) / n_nodes
-    ranks = nodes.select("v", "_sink", F.lit(1.0 / n_nodes).alias("r")).checkpoint()
+    rounds = _Rounds()
+    ranks = rounds.advance(nodes.select("v", "_sink", F.lit(1.0 / n_nodes).alias("r")))
     sink_mass = ranks.where("_sink").agg(F.sum("r")).first()[0] or 0.0
     for _ in range(max_rounds):
         contrib = (
@@ -94,8 +117,8 @@ def station_flow_rank(
                 "r",
                 (F.lit(base) + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.lit(sink_mass / n_nodes))).alias("_r"),
             )
-            .checkpoint()
         )
+        new = rounds.advance(new)
         stats = new.agg(F.sum(F.abs(F.col("_r") - F.col("r"))), F.sum(F.when(F.col("_sink"), F.col("_r")))).first()
         ranks = new.select("v", "_sink", F.col("_r").alias("r"))
         sink_mass = stats[1] or 0.0

@@ -44,3 +44,17 @@ def insert_overwrite_partitions(df: DataFrame, table: str) -> None:
     target = spark.table(table).columns
     with dynamic_partition_overwrite(spark):
         df.select(*target).write.insertInto(table, overwrite=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions than cores.
+
+    Used before CPU-heavy per-row work such as parsing CSV lines. A large
+    input already comes in many more file splits than there are cores, so
+    there this changes nothing; a small input held in one Parquet row group
+    would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -23,7 +23,7 @@ from velolake.functions.text import (
     strip_bom,
     strip_line_end,
 )
-from velolake.plans.sizing import broadcast_if_small
+from velolake.plans.sizing import broadcast_if_small, spread
 from velolake.schema import (
     COORDINATE_COLUMNS,
     EXTRA_COLUMNS,
@@ -114,11 +114,13 @@ class MemberScan:
 def scan_members(members: DataFrame, lines: DataFrame) -> MemberScan:
     considered = discover_csv_members(members)
     keys = broadcast_if_small(considered.select(*MEMBER_KEY, "source_file"))
-    member_lines = lines.select(*MEMBER_KEY, "line_no", "line").join(keys, MEMBER_KEY).drop(*MEMBER_KEY)
-    member_lines = member_lines.withColumn("line", strip_line_end(F.col("line")))
+    lines = lines.select(*MEMBER_KEY, "line_no", "line")
 
+    # Header lines are few (one per member): read them without spreading.
+    header_lines = lines.where(F.col("line_no") == 1).join(keys, MEMBER_KEY).drop(*MEMBER_KEY)
+    header_lines = header_lines.withColumn("line", strip_line_end(F.col("line")))
     header_names = F.transform(csv_fields(strip_bom(F.col("line"))), normalize_name)
-    headers = member_lines.where(F.col("line_no") == 1).select(
+    headers = header_lines.select(
         "source_file",
         csv_fields(strip_bom(F.col("line"))).alias("raw_names"),
         header_names.alias("names"),
@@ -129,8 +131,9 @@ def scan_members(members: DataFrame, lines: DataFrame) -> MemberScan:
     for c in STANDARD_COLUMNS + EXTRA_COLUMNS:
         headers = headers.withColumn(f"_pos_{c}", F.array_position("names", F.lit(c)).cast("int"))
 
-    fields = csv_fields(F.col("line"))
-    data = member_lines.where(F.col("line_no") > 1).select("source_file", "line_no", fields.alias("fields"))
+    data_lines = spread(lines.where(F.col("line_no") > 1)).join(keys, MEMBER_KEY).drop(*MEMBER_KEY)
+    fields = csv_fields(strip_line_end(F.col("line")))
+    data = data_lines.select("source_file", "line_no", fields.alias("fields"))
     hdr = broadcast_if_small(headers.drop("raw_names"))
     parsed = data.join(hdr, "source_file")
     beyond = F.slice("fields", F.col("n_fields") + 1, F.greatest(F.size("fields") - F.col("n_fields"), F.lit(0)))
