@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.operators.reports import filter_analysis_period
+from velolake.plans.sizing import materialize
 from velolake.session import checkpoint_root
 
 DAMPING = 0.85
@@ -20,21 +21,14 @@ RANK_TOLERANCE = 1e-12
 
 
 class _Rounds:
-    """Holds the current round's state as a reliable checkpoint, so every round starts from stored data.
-
-    The round is persisted before checkpointing so that writing the
-    checkpoint reads the cached rows instead of computing the round again.
-    """
+    """Holds the current round's state as a reliable checkpoint, so every round starts from stored data."""
 
     def __init__(self):
         self.current = None
 
     def advance(self, df: DataFrame) -> DataFrame:
-        cached = df.persist()
-        stored = cached.checkpoint()
-        cached.unpersist()
-        self.current = stored
-        return stored
+        self.current = materialize(df)
+        return self.current
 
 
 def _links(trips: DataFrame) -> DataFrame:
@@ -56,7 +50,7 @@ def station_components(trips: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     )
     edges = links.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    edges = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    edges = materialize(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     rounds = _Rounds()
     labels = rounds.advance(nodes.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
@@ -90,15 +84,15 @@ def station_flow_rank(
     spark = trips.sparkSession
     checkpoint_root(spark)
     t = _links(filter_analysis_period(trips)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    nodes = t.select(F.explode(F.array("a", "b")).alias("v")).distinct().checkpoint()
+    nodes = materialize(t.select(F.explode(F.array("a", "b")).alias("v")).distinct())
     n_nodes = nodes.count()
     if n_nodes == 0:
         return spark.createDataFrame([], "station_id string, rank double")
     weights = t.where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
     out_weight = weights.groupBy("a").agg(F.sum("w").alias("_W"))
-    edges = weights.join(out_weight, "a").select("a", "b", (F.col("w") / F.col("_W")).alias("p")).checkpoint()
+    edges = materialize(weights.join(out_weight, "a").select("a", "b", (F.col("w") / F.col("_W")).alias("p")))
     sinks = nodes.join(out_weight.select(F.col("a").alias("v")), "v", "left_anti").select("v", F.lit(True).alias("_sink"))
-    nodes = nodes.join(sinks, "v", "left").select("v", F.coalesce("_sink", F.lit(False)).alias("_sink")).checkpoint()
+    nodes = materialize(nodes.join(sinks, "v", "left").select("v", F.coalesce("_sink", F.lit(False)).alias("_sink")))
     base = (1.0 - damping) / n_nodes
     rounds = _Rounds()
     ranks = rounds.advance(nodes.select("v", "_sink", F.lit(1.0 / n_nodes).alias("r")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from velolake.plans.sizing import materialize
 from velolake.plans.warehouse import publish_raw_zone
 from velolake.schema import INGEST_COLUMNS
 from velolake.sources.archives import scan_members
@@ -20,7 +21,7 @@ def ingest_trip_archives(members: DataFrame, lines: DataFrame, lake_path: str, c
     the archive or sits in a folder are never considered.
     """
     scan = scan_members(members, lines)
-    scan.report = scan.report.checkpoint()
+    scan.report = materialize(scan.report)
     rows = scan.rows()
     publish_raw_zone(rows, lake_path, columns)
     return scan.report

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.plans.ingest import ingest_trip_archives
-from velolake.plans.sizing import broadcast_if_small
+from velolake.plans.sizing import broadcast_if_small, materialize
 from velolake.plans.warehouse import create_external_trip_table, latest_versions, load_partitioned_trips, upsert_raw_zone
 from velolake.schema import LAKE_COLUMNS
 
@@ -82,7 +82,7 @@ def refresh_trip_warehouse(
     """
     report = ingest_trip_archives(members, lines, lake_path, LAKE_COLUMNS)
     newest = latest_versions(updates)
-    replaced = newest.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count")).checkpoint()
+    replaced = materialize(newest.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count")))
     upsert_raw_zone(updates, lake_path)
     external = create_external_trip_table(spark, f"{database}.trips_lake", lake_path, partitioned_by_file=True)
     rebuilt = load_partitioned_trips(external, f"{database}.{table}")

@@ -58,3 +58,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the checkpoint folder, computed once.
+
+    The rows are cached while the checkpoint is written, so the write reads
+    them instead of computing the plan a second time; the result's lineage
+    starts at the stored files.
+    """
+    cached = df.persist()
+    stored = cached.checkpoint()
+    cached.unpersist()
+    return stored

@@ -23,7 +23,7 @@ from velolake.functions.text import (
     strip_bom,
     strip_line_end,
 )
-from velolake.plans.sizing import broadcast_if_small, spread
+from velolake.plans.sizing import broadcast_if_small, materialize, spread
 from velolake.schema import (
     COORDINATE_COLUMNS,
     EXTRA_COLUMNS,
@@ -112,7 +112,13 @@ class MemberScan:
 
 
 def scan_members(members: DataFrame, lines: DataFrame) -> MemberScan:
-    considered = discover_csv_members(members)
+    """Plan one ingest: current members, their headers, their parsed data lines and the load report.
+
+    The member list and the header table (one row each per member) are
+    checkpointed, so every later step reads them instead of re-scanning the
+    listing and the lines.
+    """
+    considered = materialize(discover_csv_members(members))
     keys = broadcast_if_small(considered.select(*MEMBER_KEY, "source_file"))
     lines = lines.select(*MEMBER_KEY, "line_no", "line")
 
@@ -130,6 +136,7 @@ def scan_members(members: DataFrame, lines: DataFrame) -> MemberScan:
     )
     for c in STANDARD_COLUMNS + EXTRA_COLUMNS:
         headers = headers.withColumn(f"_pos_{c}", F.array_position("names", F.lit(c)).cast("int"))
+    headers = materialize(headers)
 
     data_lines = spread(lines.where(F.col("line_no") > 1)).join(keys, MEMBER_KEY).drop(*MEMBER_KEY)
     fields = csv_fields(strip_line_end(F.col("line")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velolake.plans.sizing import broadcast_if_small
+from velolake.plans.sizing import broadcast_if_small, materialize
 from velolake.plans.warehouse import latest_versions, publish_raw_zone
 from velolake.schema import INGEST_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
 from velolake.sources.archives import discover_csv_members, scan_members
@@ -67,9 +67,11 @@ def stream_upsert_latest_delivery(stream: DataFrame, lake_path: str, versions_ta
         newest = latest_versions(batch)
         offered = newest.select("source_file", "delivered_at").distinct()
         applied = session.table(versions_table).groupBy("source_file").agg(F.max("delivered_at").alias("_applied"))
-        fresh = offered.join(broadcast_if_small(applied), "source_file", "left").where(
-            F.col("_applied").isNull() | (F.col("delivered_at") > F.col("_applied"))
-        ).select("source_file", "delivered_at").checkpoint()
+        fresh = materialize(
+            offered.join(broadcast_if_small(applied), "source_file", "left")
+            .where(F.col("_applied").isNull() | (F.col("delivered_at") > F.col("_applied")))
+            .select("source_file", "delivered_at")
+        )
         if fresh.isEmpty():
             return
         rows = newest.join(broadcast_if_small(fresh), ["source_file", "delivered_at"], "left_semi")
@@ -114,17 +116,16 @@ def stream_ingest_trip_files(
         applied = session.table(versions_table).groupBy("source_file").agg(
             F.max(F.struct("landed_at", "delivery_id")).alias("_applied")
         )
-        fresh = (
+        fresh = materialize(
             offered.join(broadcast_if_small(applied), "source_file", "left")
             .where(F.col("_applied").isNull() | (F.struct("landed_at", "delivery_id") > F.col("_applied")))
             .select("source_file", "archive_name", "member_path", "delivery_id", "landed_at")
-            .checkpoint()
         )
         if fresh.isEmpty():
             return
         entries = batch.join(broadcast_if_small(fresh.select("delivery_id", "member_path")), ["delivery_id", "member_path"], "left_semi")
         scan = scan_members(entries, lines)
-        scan.report = scan.report.checkpoint()
+        scan.report = materialize(scan.report)
         overwrite_partitions(scan.rows(), raw_table)
         failed = [r[0] for r in scan.report.where(F.col("status") == "failed").select("source_file").collect()]
         for source_file in failed:

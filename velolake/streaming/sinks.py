@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.plans.sizing import insert_overwrite_partitions
+from velolake.plans.sizing import insert_overwrite_partitions, materialize
 
 
 def create_table_like(spark: SparkSession, table: str, schema, partition_col: str) -> None:
@@ -29,13 +29,13 @@ def merge_by_key(updates: DataFrame, table: str, keys: list[str], partition_col:
     """
     spark = updates.sparkSession
     spark.catalog.refreshTable(table)
-    updates = updates.checkpoint()
+    updates = materialize(updates)
     parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not parts:
         return
     current = spark.table(table).where(F.col(partition_col).isin(*parts))
     kept = current.join(updates.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
+    merged = materialize(kept.unionByName(updates.select(*current.columns)))
     overwrite_partitions(merged, table)
 
 
