@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.operators.reports import filter_analysis_period
-from velolake.plans.sizing import materialize
+from velolake.plans.sizing import BROADCAST_MAX_ROWS, materialize
 from velolake.session import checkpoint_root
 
 DAMPING = 0.85
@@ -53,12 +53,16 @@ def station_components(trips: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     edges = materialize(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     rounds = _Rounds()
     labels = rounds.advance(nodes.select("v", F.col("v").alias("label")))
+    # One label per station: when the station count is within the broadcast
+    # limit, each round joins the edges against a broadcast copy of the labels.
+    small = labels.count() <= BROADCAST_MAX_ROWS
+    side = (lambda df: F.broadcast(df)) if small else (lambda df: df)
     for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
+        offers = edges.join(side(labels.withColumnRenamed("v", "a")), "a").select(F.col("b").alias("v"), "label")
         best = offers.union(labels).groupBy("v").agg(F.min("label").alias("label"))
         hop = labels.select(F.col("v").alias("label"), F.col("label").alias("_jump"))
-        jumped = best.join(hop, "label", "left").select("v", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-        step = jumped.join(labels.withColumnRenamed("label", "_old"), "v").select(
+        jumped = best.join(side(hop), "label", "left").select("v", F.least("label", F.coalesce("_jump", "label")).alias("label"))
+        step = jumped.join(side(labels.withColumnRenamed("label", "_old")), "v").select(
             "v", "label", (F.col("label") != F.col("_old")).alias("_changed")
         )
         step = rounds.advance(step)
@@ -97,9 +101,12 @@ def station_flow_rank(
     rounds = _Rounds()
     ranks = rounds.advance(nodes.select("v", "_sink", F.lit(1.0 / n_nodes).alias("r")))
     sink_mass = ranks.where("_sink").agg(F.sum("r")).first()[0] or 0.0
+    # The rank vector has one row per station; within the broadcast limit it
+    # is broadcast to the edges, leaving one shuffle (the sum per target) a round.
+    side = (lambda df: F.broadcast(df)) if n_nodes <= BROADCAST_MAX_ROWS else (lambda df: df)
     for _ in range(max_rounds):
         contrib = (
-            edges.join(ranks.select(F.col("v").alias("a"), "r"), "a")
+            edges.join(side(ranks.select(F.col("v").alias("a"), "r")), "a")
             .groupBy("b")
             .agg(F.sum(F.col("r") * F.col("p")).alias("_c"))
         )
