@@ -65,6 +65,8 @@ CASES = {
     "discover_csv_members": archives.DISCOVER_CSV_MEMBERS_SQL,
     "expand_archive_members": archives.EXPAND_ARCHIVE_MEMBERS_SQL,
     "member_line_stats": archives.MEMBER_LINE_STATS_SQL,
+    "rider_type_duration_mix": volume.RIDER_TYPE_DURATION_MIX_SQL,
+    "station_weekly_summary": durations.STATION_WEEKLY_SUMMARY_SQL,
 }
 
 

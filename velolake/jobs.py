@@ -112,6 +112,14 @@ def trip_distance_histogram(spark, data_dir):
     return volume.trip_distance_histogram(trips(spark, data_dir))
 
 
+def rider_type_duration_mix(spark, data_dir):
+    return volume.rider_type_duration_mix(trips(spark, data_dir))
+
+
+def station_weekly_summary(spark, data_dir):
+    return durations.station_weekly_summary(trips(spark, data_dir))
+
+
 def station_directory(spark, data_dir):
     return stations.station_directory(trips(spark, data_dir))
 

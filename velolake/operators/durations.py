@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.functions.trips import distance_m, duration_ms, speed_kmh
+from velolake.functions.trips import distance_m, duration_ms, ratio, speed_kmh
 from velolake.operators.quantiles import exact_percentiles
 from velolake.operators.reports import filter_analysis_period
 from velolake.operators.sql_common import DISTANCE_M, DURATION_MS, PERIOD_TRIPS
@@ -86,3 +86,44 @@ SELECT * FROM (
   WHERE d > 0 AND m IS NOT NULL) y
 WHERE speed_kmh > 40
 """
+
+
+def station_weekly_summary(trips: DataFrame) -> DataFrame:
+    """Per start station and ISO week (its Monday) of the period: trips, member share and median positive duration.
+
+    The median is the exact nearest-rank median over trips with a positive
+    duration (null when the week has none).
+    """
+    t = filter_analysis_period(trips).where(F.col("start_station_id").isNotNull()).select(
+        "start_station_id",
+        F.date_trunc("week", F.col("started_at_date")).cast("date").alias("week_start"),
+        "member_casual",
+        duration_ms().alias("duration_ms"),
+    )
+    keys = ["start_station_id", "week_start"]
+    counts = t.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count(F.when(F.col("member_casual") == "member", 1)).alias("_members"),
+    )
+    med = exact_percentiles(t.where(F.col("duration_ms") > 0), keys, "duration_ms", {"median_ms": 50})
+    return counts.join(med.drop("n"), keys, "left").select(
+        *keys, "trip_count", ratio("_members", "trip_count").alias("member_share"), "median_ms"
+    )
+
+
+STATION_WEEKLY_SUMMARY_SQL = f"""
+WITH t AS (SELECT start_station_id, CAST(date_trunc('week', started_at_date) AS DATE) AS week_start,
+                  member_casual, {DURATION_MS} AS d
+           FROM {PERIOD_TRIPS} x WHERE start_station_id IS NOT NULL),
+c AS (SELECT start_station_id, week_start, count(*) AS trip_count,
+             CAST(count(CASE WHEN member_casual = 'member' THEN 1 END) AS DOUBLE) / count(*) AS member_share
+      FROM t GROUP BY ALL),
+r AS (SELECT start_station_id, week_start, d,
+             row_number() OVER (PARTITION BY start_station_id, week_start ORDER BY d) AS rn,
+             count(*) OVER (PARTITION BY start_station_id, week_start) AS n
+      FROM t WHERE d > 0),
+m AS (SELECT start_station_id, week_start, max(CASE WHEN rn = (n * 50 + 99) // 100 THEN d END) AS median_ms
+      FROM r GROUP BY ALL)
+SELECT c.start_station_id, c.week_start, c.trip_count, c.member_share, m.median_ms
+FROM c LEFT JOIN m USING (start_station_id, week_start)
+"""

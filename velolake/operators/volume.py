@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.trips import (
     days_of_type,
     distance_m,
+    duration_category,
     duration_ms,
     is_weekend,
     iso_day_of_week,
@@ -200,3 +201,23 @@ TRIP_DISTANCE_HISTOGRAM_SQL = f"""
 SELECT CAST(500 * floor(m / 500) AS BIGINT) AS bin_start_m, count(*) AS trip_count
 FROM (SELECT {DISTANCE_M} AS m FROM {PERIOD_TRIPS} t) x WHERE m IS NOT NULL GROUP BY 1
 """
+
+
+def rider_type_duration_mix(trips: DataFrame) -> DataFrame:
+    """Per rider type and duration category: trips in the period and their share of that rider type's trips."""
+    t = filter_analysis_period(trips).select("member_casual", duration_category(duration_ms()).alias("duration_category"))
+    agg = t.groupBy("member_casual", "duration_category").agg(_rows().alias("trip_count"))
+    # The window runs over the aggregated rows of one rider type (at most four).
+    total = F.sum("trip_count").over(Window.partitionBy("member_casual"))
+    return agg.withColumn("share", ratio(F.col("trip_count"), total))
+
+
+RIDER_TYPE_DURATION_MIX_SQL = f"""
+SELECT member_casual, duration_category, count(*) AS trip_count,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY member_casual) AS share
+FROM (SELECT member_casual,
+             CASE WHEN d IS NULL OR d <= 0 THEN 'unknown' WHEN d < 600000 THEN 'short'
+                  WHEN d < 1800000 THEN 'medium' ELSE 'long' END AS duration_category
+      FROM (SELECT member_casual, {DURATION_MS} AS d FROM {PERIOD_TRIPS} t) x) y
+GROUP BY member_casual, duration_category
+"""
