@@ -40,10 +40,20 @@ def _is_rejected_path(path: Column) -> Column:
     return path.startswith("/") | F.array_contains(F.split(path, "/"), "..")
 
 
-def _newest_flag() -> Column:
-    """True for the newest delivery of each (archive_name, member_path): latest landed_at, then larger delivery_id."""
-    version = F.struct("landed_at", "delivery_id")
-    return version == F.max(version).over(Window.partitionBy("archive_name", "member_path"))
+def _with_newest_flag(m: DataFrame) -> DataFrame:
+    """Adds ``_newest``: true for the newest delivery of each (archive_name, member_path).
+
+    Newest is the latest landed_at, then the larger delivery_id. The newest
+    version is found by an aggregate (combined map-side, so a member delivered
+    very many times is no hot spot) and joined back on the full version key.
+    """
+    newest = m.groupBy("archive_name", "member_path").agg(F.max(F.struct("landed_at", "delivery_id")).alias("_v"))
+    newest = newest.select(
+        "archive_name", "member_path", F.col("_v.landed_at").alias("landed_at"), F.col("_v.delivery_id").alias("delivery_id"),
+        F.lit(True).alias("_newest"),
+    )
+    keys = ["archive_name", "member_path", "landed_at", "delivery_id"]
+    return m.join(newest, keys, "left").withColumn("_newest", F.coalesce("_newest", F.lit(False)))
 
 
 def expand_archive_members(members: DataFrame) -> DataFrame:
@@ -56,7 +66,7 @@ def expand_archive_members(members: DataFrame) -> DataFrame:
     different archives never collide.
     """
     m = members.select("delivery_id", "archive_name", "member_path", "is_directory", "landed_at", "uncompressed_bytes")
-    m = m.withColumn("_newest", _newest_flag())
+    m = _with_newest_flag(m)
     status = (
         F.when(F.col("is_directory"), F.lit("directory"))
         .when(_is_rejected_path(F.col("member_path")), F.lit("rejected"))
@@ -75,7 +85,7 @@ def discover_csv_members(members: DataFrame) -> DataFrame:
     m = members.where(
         ~F.col("is_directory") & ~F.col("member_path").contains("/") & F.col("member_path").endswith(".csv")
     ).select("delivery_id", "archive_name", "member_path", "uncompressed_bytes", "landed_at")
-    m = m.withColumn("_newest", _newest_flag()).where("_newest")
+    m = _with_newest_flag(m).where("_newest")
     return m.select(
         F.concat_ws("/", "archive_name", "member_path").alias("source_file"),
         "archive_name",
