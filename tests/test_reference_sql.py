@@ -57,6 +57,7 @@ CASES = {
     "load_partitioned_trips": warehouse.PARTITIONED_TRIPS_SQL,
     "create_clustered_trip_table": warehouse.PARTITIONED_TRIPS_SQL,
     "upsert_raw_zone": warehouse.UPSERTED_LAKE_SQL,
+    "delivery_diff": warehouse.DELIVERY_DIFF_SQL,
     "incremental_partition_refresh": warehouse.REFRESHED_PARTITIONED_TRIPS_SQL,
     "publish_report_views": refresh.REPORT_VIEW_COUNTS_SQL,
     "stream_daily_volume": stream_volume.STREAM_DAILY_VOLUME_SQL,

@@ -310,6 +310,10 @@ def upsert_raw_zone(spark, data_dir):
     return read_lake(spark, lake)
 
 
+def delivery_diff(spark, data_dir):
+    return warehouse.delivery_diff(trips(spark, data_dir), read_table(spark, data_dir, "trip_updates"))
+
+
 def incremental_partition_refresh(spark, data_dir):
     run = new_run_folder(spark, "incremental")
     db = new_database(spark, run, "incremental")

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.plans.sizing import broadcast_if_small, insert_overwrite_partitions
+from velolake.plans.sizing import broadcast_if_small, insert_overwrite_partitions, materialize
 from velolake.schema import LAKE_COLUMNS, LAKE_SCHEMA, TRIP_COLUMNS
 from velolake.sources.lake import read_lake
 
@@ -115,6 +115,63 @@ def latest_versions(updates: DataFrame) -> DataFrame:
     return updates.join(broadcast_if_small(newest), ["source_file", "delivered_at"], "left_semi")
 
 
+def delivery_diff(lake: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per re-delivered file version: rows before and after, dates dropped and added, rides dropped.
+
+    Versions of a file are numbered by delivered_at; version 0 is the file's
+    rows in the lake. Each version is compared with the one numbered just
+    before it. Dates and rides are reduced to distinct (file, version, value)
+    keys first, and the comparisons are joins on those unique keys, so a file
+    holding a third of all rows is no hot spot.
+    """
+    versions = updates.select("source_file", "delivered_at").distinct()
+    # Numbering runs over the few versions of one file, not over rows.
+    numbered = versions.withColumn("seq", F.row_number().over(Window.partitionBy("source_file").orderBy("delivered_at")))
+    numbered = broadcast_if_small(numbered)
+    files = broadcast_if_small(versions.select("source_file").distinct())
+    base = lake.join(files, "source_file", "left_semi").select("source_file", F.lit(0).alias("seq"), "started_at_date", "ride_id")
+    newer = updates.join(numbered, ["source_file", "delivered_at"]).select("source_file", "seq", "started_at_date", "ride_id")
+    # Narrow rows (file, version, date, ride) are stored once and read by all three comparisons.
+    rows = materialize(base.unionByName(newer))
+    key = ["source_file", "seq"]
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    dates = rows.where(F.col("started_at_date").isNotNull()).select(*key, "started_at_date").distinct()
+    rides = rows.where(F.col("ride_id").isNotNull()).select(*key, "ride_id").distinct()
+
+    def shifted(df):
+        return df.withColumn("seq", F.col("seq") + 1)
+
+    date_cmp = (
+        shifted(dates).withColumn("_prev", F.lit(1))
+        .join(dates.withColumn("_new", F.lit(1)), [*key, "started_at_date"], "full_outer")
+        .groupBy(*key)
+        .agg(
+            F.count(F.when(F.col("_new").isNull(), 1)).alias("dates_dropped"),
+            F.count(F.when(F.col("_prev").isNull(), 1)).alias("dates_added"),
+        )
+    )
+    ride_cmp = shifted(rides).join(rides, [*key, "ride_id"], "left_anti").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("rides_dropped")
+    )
+    prev_counts = shifted(counts).withColumnRenamed("n", "previous_rows")
+    out = (
+        numbered.join(prev_counts, key, "left")
+        .join(counts.withColumnRenamed("n", "new_rows"), key, "left")
+        .join(date_cmp, key, "left")
+        .join(ride_cmp, key, "left")
+    )
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "source_file",
+        "delivered_at",
+        F.coalesce("previous_rows", zero).alias("previous_rows"),
+        F.coalesce("new_rows", zero).alias("new_rows"),
+        F.coalesce("dates_dropped", zero).alias("dates_dropped"),
+        F.coalesce("dates_added", zero).alias("dates_added"),
+        F.coalesce("rides_dropped", zero).alias("rides_dropped"),
+    )
+
+
 def upsert_raw_zone(updates: DataFrame, lake_path: str) -> None:
     """Replace every re-delivered file of the raw zone wholly by its newest version.
 
@@ -183,3 +240,25 @@ FROM trip_updates u JOIN latest l ON u.source_file = l.source_file AND u.deliver
 """
 
 REFRESHED_PARTITIONED_TRIPS_SQL = f"SELECT {_TRIP_COLS} FROM ({UPSERTED_LAKE_SQL}) x"
+
+DELIVERY_DIFF_SQL = """
+WITH v AS (SELECT DISTINCT source_file, delivered_at FROM trip_updates),
+s AS (SELECT source_file, delivered_at, row_number() OVER (PARTITION BY source_file ORDER BY delivered_at) AS seq FROM v),
+r AS (SELECT source_file, 0 AS seq, started_at_date, ride_id FROM trips_raw WHERE source_file IN (SELECT source_file FROM v)
+      UNION ALL
+      SELECT u.source_file, s.seq, u.started_at_date, u.ride_id FROM trip_updates u JOIN s USING (source_file, delivered_at)),
+n AS (SELECT source_file, seq, count(*) AS c FROM r GROUP BY ALL),
+d AS (SELECT DISTINCT source_file, seq, started_at_date FROM r WHERE started_at_date IS NOT NULL),
+i AS (SELECT DISTINCT source_file, seq, ride_id FROM r WHERE ride_id IS NOT NULL)
+SELECT s.source_file, s.delivered_at,
+  coalesce(p.c, 0) AS previous_rows, coalesce(q.c, 0) AS new_rows,
+  (SELECT count(*) FROM d a WHERE a.source_file = s.source_file AND a.seq = s.seq - 1
+     AND NOT EXISTS (SELECT 1 FROM d b WHERE b.source_file = a.source_file AND b.seq = s.seq AND b.started_at_date = a.started_at_date)) AS dates_dropped,
+  (SELECT count(*) FROM d a WHERE a.source_file = s.source_file AND a.seq = s.seq
+     AND NOT EXISTS (SELECT 1 FROM d b WHERE b.source_file = a.source_file AND b.seq = s.seq - 1 AND b.started_at_date = a.started_at_date)) AS dates_added,
+  (SELECT count(*) FROM i a WHERE a.source_file = s.source_file AND a.seq = s.seq - 1
+     AND NOT EXISTS (SELECT 1 FROM i b WHERE b.source_file = a.source_file AND b.seq = s.seq AND b.ride_id = a.ride_id)) AS rides_dropped
+FROM s
+LEFT JOIN n p ON p.source_file = s.source_file AND p.seq = s.seq - 1
+LEFT JOIN n q ON q.source_file = s.source_file AND q.seq = s.seq
+"""
