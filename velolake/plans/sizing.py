@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -61,13 +62,16 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` in the checkpoint folder, computed once.
+    """``df`` written once as Parquet under the checkpoint folder and read back.
 
-    The rows are cached while the checkpoint is written, so the write reads
-    them instead of computing the plan a second time; the result's lineage
-    starts at the stored files.
+    The write runs under adaptive execution (small shuffles are coalesced),
+    the plan is computed once, and the result's lineage starts at the stored
+    files in shared storage, so a lost executor never recomputes what came
+    before. Each call writes a fresh folder of its own.
     """
-    cached = df.persist()
-    stored = cached.checkpoint()
-    cached.unpersist()
-    return stored
+    from velolake.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/velolake-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
