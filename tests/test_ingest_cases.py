@@ -119,3 +119,26 @@ def test_expand_marks_entries(spark):
         (1, "a/../b.csv"): ("rejected", None),
         (1, "..x.csv"): ("extracted", f"{a}/..x.csv"),
     }
+
+
+def test_table_ingest_drops_member_whose_newest_version_is_bad(spark):
+    from velolake.plans.ingest import ingest_into_table
+    from velolake.schema import INGEST_SCHEMA
+    from velolake.session import new_database, new_run_folder
+    from velolake.streaming.sinks import create_table_like
+
+    run = new_run_folder(spark, "t-ingest-table")
+    db = new_database(spark, run, "tingest")
+    table = f"{db}.raw"
+    create_table_like(spark, table, INGEST_SCHEMA, "source_file")
+    a = "202502-tripdata-r04.zip"
+    first = {(1, "it's.csv"): [HEADER, ROW.format(n=1, d=3)], (1, "m2.csv"): [HEADER, ROW.format(n=2, d=3)]}
+    ingest_into_table(_members(spark, [(1, a, "it's.csv"), (1, a, "m2.csv")]), _lines(spark, first), table)
+    assert sorted(r.ride_id for r in spark.table(table).collect()) == ["R1", "R2"]
+    second = dict(first)
+    second[(2, "it's.csv")] = [HEADER, ROW.format(n=3, d=4) + ",surplus"]
+    members = _members(spark, [(1, a, "it's.csv"), (1, a, "m2.csv"), (2, a, "it's.csv")])
+    report = {r.source_file: r.reason for r in ingest_into_table(members, _lines(spark, second), table).collect()}
+    assert report[f"{a}/it's.csv"] == "surplus_value"
+    spark.catalog.refreshTable(table)
+    assert sorted(r.ride_id for r in spark.table(table).collect()) == ["R2"]

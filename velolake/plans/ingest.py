@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from velolake.plans.sizing import materialize
+from velolake.plans.sizing import insert_overwrite_partitions, materialize
 from velolake.plans.warehouse import publish_raw_zone
 from velolake.schema import INGEST_COLUMNS
 from velolake.sources.archives import scan_members
@@ -25,3 +26,29 @@ def ingest_trip_archives(members: DataFrame, lines: DataFrame, lake_path: str, c
     rows = scan.rows()
     publish_raw_zone(rows, lake_path, columns)
     return scan.report
+
+
+def ingest_into_table(members: DataFrame, lines: DataFrame, raw_table: str) -> DataFrame:
+    """Like ``ingest_trip_archives``, into a managed catalog table partitioned by source_file.
+
+    Good members replace their partitions. A member whose newest version is
+    bad gives no rows, so its partition is dropped: rows of an older version
+    loaded by an earlier run do not survive. Returns the bad-file report.
+    """
+    spark = members.sparkSession
+    scan = scan_members(members, lines)
+    scan.report = materialize(scan.report)
+    insert_overwrite_partitions(scan.rows(), raw_table)
+    drop_partitions(spark, raw_table, "source_file", scan.report.where(F.col("status") == "failed").select("source_file"))
+    return scan.report
+
+
+def drop_partitions(spark, table: str, column: str, values: DataFrame) -> None:
+    """Drop the partitions of ``table`` named by the one-column DataFrame ``values``.
+
+    The values are members of one ingest (bounded by the listing), so they
+    come to the driver to issue the DDL.
+    """
+    for (value,) in values.distinct().collect():
+        quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{quoted}')")

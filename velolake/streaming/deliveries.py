@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velolake.plans.ingest import ingest_into_table
 from velolake.plans.sizing import broadcast_if_small, materialize
 from velolake.plans.warehouse import latest_versions, publish_raw_zone
 from velolake.schema import INGEST_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
-from velolake.sources.archives import discover_csv_members, scan_members
-from velolake.streaming.sinks import create_table_like, overwrite_partitions
+from velolake.sources.archives import discover_csv_members
+from velolake.streaming.sinks import create_table_like
 
 UPDATE_SCHEMA = T.StructType(LAKE_SCHEMA.fields + [T.StructField("delivered_at", T.TimestampNTZType())])
 
@@ -124,14 +125,8 @@ def stream_ingest_trip_files(
         if fresh.isEmpty():
             return
         entries = batch.join(broadcast_if_small(fresh.select("delivery_id", "member_path")), ["delivery_id", "member_path"], "left_semi")
-        scan = scan_members(entries, lines)
-        scan.report = materialize(scan.report)
-        overwrite_partitions(scan.rows(), raw_table)
-        failed = [r[0] for r in scan.report.where(F.col("status") == "failed").select("source_file").collect()]
-        for source_file in failed:
-            quoted = source_file.replace("\\", "\\\\").replace("'", "\\'")
-            session.sql(f"ALTER TABLE {raw_table} DROP IF EXISTS PARTITION (source_file = '{quoted}')")
-        report = scan.report.join(fresh.select("source_file", "delivery_id"), "source_file")
+        member_report = ingest_into_table(entries, lines, raw_table)
+        report = member_report.join(fresh.select("source_file", "delivery_id"), "source_file")
         report.select("delivery_id", "source_file", "status", "row_count", "reason").write.mode("append").saveAsTable(report_table)
         fresh.select("source_file", "landed_at", "delivery_id").write.mode("append").saveAsTable(versions_table)
 
