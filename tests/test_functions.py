@@ -111,3 +111,12 @@ def test_distance_matches_haversine(spark):
 def test_iso_day_of_week(spark):
     days = [dt.date(2024, 12, 30), dt.date(2025, 1, 4), dt.date(2025, 1, 5)]
     assert _one(spark, iso_day_of_week(F.col("v")), days, "v date") == [1, 6, 7]
+
+
+def test_sort_columns_keeps_rows(spark):
+    from velolake.sources.lake import sort_columns
+
+    df = spark.createDataFrame([(1, "x", 2.0)], "started_at int, `end lat` string, ride_id double")
+    out = sort_columns(df)
+    assert out.columns == ["end lat", "ride_id", "started_at"]
+    assert tuple(out.first()) == ("x", 2.0, 1)

@@ -34,3 +34,8 @@ def read_lake(spark: SparkSession, path: str, columns=LAKE_COLUMNS) -> DataFrame
 def trip_columns(df: DataFrame) -> DataFrame:
     """The fourteen trip columns in stored order (drops source_file and extras)."""
     return df.select(*TRIP_COLUMNS)
+
+
+def sort_columns(df: DataFrame) -> DataFrame:
+    """The same rows with columns ordered by name (code-point order), as the converter stores them."""
+    return df.select(*[df[f"`{c}`"] for c in sorted(df.columns)])
