@@ -125,7 +125,12 @@ def stream_ingest_trip_files(
         if fresh.isEmpty():
             return
         entries = batch.join(broadcast_if_small(fresh.select("delivery_id", "member_path")), ["delivery_id", "member_path"], "left_semi")
-        member_report = ingest_into_table(entries, lines, raw_table)
+        # A batch names few deliveries: filtering the lines on their ids as
+        # literals pushes the filter into the Parquet scan, so row groups of
+        # other deliveries are skipped instead of read every batch.
+        ids = [r[0] for r in fresh.select("delivery_id").distinct().collect()]
+        batch_lines = lines.where(F.col("delivery_id").isin(*ids))
+        member_report = ingest_into_table(entries, batch_lines, raw_table)
         report = member_report.join(fresh.select("source_file", "delivery_id"), "source_file")
         report.select("delivery_id", "source_file", "status", "row_count", "reason").write.mode("append").saveAsTable(report_table)
         fresh.select("source_file", "landed_at", "delivery_id").write.mode("append").saveAsTable(versions_table)
