@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.plans.sizing import insert_overwrite_partitions, materialize
+from velolake.plans.sizing import broadcast_if_small, insert_overwrite_partitions, materialize
 from velolake.plans.warehouse import publish_raw_zone
 from velolake.schema import INGEST_COLUMNS
-from velolake.sources.archives import scan_members
+from velolake.sources.archives import discover_csv_members, scan_members
 
 
 def ingest_trip_archives(members: DataFrame, lines: DataFrame, lake_path: str, columns=INGEST_COLUMNS) -> DataFrame:
@@ -52,3 +52,67 @@ def drop_partitions(spark, table: str, column: str, values: DataFrame) -> None:
     for (value,) in values.distinct().collect():
         quoted = value.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{quoted}')")
+
+
+MEMBER_VERSIONS_DDL = "source_file string, landed_at timestamp_ntz, delivery_id bigint"
+FILE_VERSIONS_DDL = "source_file string, delivered_at timestamp_ntz"
+
+
+def ensure_table(spark, table: str, ddl: str) -> None:
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet")
+
+
+def fresh_member_versions(members: DataFrame, versions_table: str) -> DataFrame:
+    """Newest version of each CSV member in ``members`` that is newer than the one logged as applied.
+
+    One row per member: source_file, archive_name, member_path, delivery_id,
+    landed_at. Stored once (small: one row per member).
+    """
+    spark = members.sparkSession
+    ensure_table(spark, versions_table, MEMBER_VERSIONS_DDL)
+    spark.catalog.refreshTable(versions_table)
+    offered = discover_csv_members(members)
+    applied = spark.table(versions_table).groupBy("source_file").agg(
+        F.max(F.struct("landed_at", "delivery_id")).alias("_applied")
+    )
+    return materialize(
+        offered.join(broadcast_if_small(applied), "source_file", "left")
+        .where(F.col("_applied").isNull() | (F.struct("landed_at", "delivery_id") > F.col("_applied")))
+        .select("source_file", "archive_name", "member_path", "delivery_id", "landed_at")
+    )
+
+
+def log_member_versions(fresh: DataFrame, versions_table: str) -> None:
+    fresh.select("source_file", "landed_at", "delivery_id").write.mode("append").saveAsTable(versions_table)
+
+
+def fresh_file_versions(updates: DataFrame, versions_table: str) -> DataFrame:
+    """(source_file, delivered_at) of the newest version of each file, where newer than the logged one."""
+    spark = updates.sparkSession
+    ensure_table(spark, versions_table, FILE_VERSIONS_DDL)
+    spark.catalog.refreshTable(versions_table)
+    newest = updates.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
+    applied = spark.table(versions_table).groupBy("source_file").agg(F.max("delivered_at").alias("_applied"))
+    return materialize(
+        newest.join(broadcast_if_small(applied), "source_file", "left")
+        .where(F.col("_applied").isNull() | (F.col("delivered_at") > F.col("_applied")))
+        .select("source_file", "delivered_at")
+    )
+
+
+def log_file_versions(fresh: DataFrame, versions_table: str) -> None:
+    fresh.select("source_file", "delivered_at").write.mode("append").saveAsTable(versions_table)
+
+
+def ingest_new_members(members: DataFrame, lines: DataFrame, lake_path: str, versions_table: str, columns=INGEST_COLUMNS):
+    """Ingest only members whose newest version is not applied yet; log them after the write.
+
+    Returns the bad-file report of the members ingested now (empty when
+    nothing is new, in which case the lake is left as it is).
+    """
+    fresh = fresh_member_versions(members, versions_table)
+    entries = members.join(broadcast_if_small(fresh.select("delivery_id", "member_path")), ["delivery_id", "member_path"], "left_semi")
+    report = ingest_trip_archives(entries, lines, lake_path, columns)
+    log_member_versions(fresh, versions_table)
+    return report

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.plans.ingest import ingest_trip_archives
+from velolake.plans.ingest import fresh_file_versions, ingest_new_members, log_file_versions
 from velolake.plans.sizing import broadcast_if_small, materialize
-from velolake.plans.warehouse import create_external_trip_table, latest_versions, load_partitioned_trips, upsert_raw_zone
+from velolake.plans.warehouse import create_external_trip_table, load_partitioned_trips, publish_raw_zone
 from velolake.schema import LAKE_COLUMNS
 
 _PERIOD = "started_at_date BETWEEN DATE'2024-12-30' AND DATE'2025-01-31'"
@@ -74,16 +74,20 @@ def refresh_trip_warehouse(
     lines: DataFrame,
     table: str = "trips",
 ) -> DataFrame:
-    """Ingest archives, apply re-deliveries, rebuild the partitioned table and publish the views.
+    """Ingest new archive members, apply new re-deliveries, rebuild the partitioned table and publish the views.
 
-    Every step replaces what it writes, so a second run with the same inputs
-    leaves the lake, the table and the views as they were. Returns a run
-    report: one row per ingested member, re-delivered file, table and view.
+    Members and file versions already applied are logged in ``database``, so a
+    run ingests and upserts only what is new; every write replaces what it
+    covers, so a second run with the same inputs leaves the lake, the table
+    and the views as they were. Returns a run report: one row per member
+    ingested now, file version applied now, the table and each view.
     """
-    report = ingest_trip_archives(members, lines, lake_path, LAKE_COLUMNS)
-    newest = latest_versions(updates)
+    report = ingest_new_members(members, lines, lake_path, f"{database}.applied_members", LAKE_COLUMNS)
+    fresh = fresh_file_versions(updates, f"{database}.applied_files")
+    newest = updates.join(broadcast_if_small(fresh), ["source_file", "delivered_at"], "left_semi")
     replaced = materialize(newest.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count")))
-    upsert_raw_zone(updates, lake_path)
+    publish_raw_zone(newest.select(*LAKE_COLUMNS), lake_path)
+    log_file_versions(fresh, f"{database}.applied_files")
     external = create_external_trip_table(spark, f"{database}.trips_lake", lake_path, partitioned_by_file=True)
     rebuilt = load_partitioned_trips(external, f"{database}.{table}")
     views = publish_report_views(spark, f"{database}.{table}", database)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velolake.plans.ingest import ingest_into_table
+from velolake.plans.ingest import (
+    fresh_file_versions,
+    fresh_member_versions,
+    ingest_into_table,
+    log_file_versions,
+    log_member_versions,
+)
 from velolake.plans.sizing import broadcast_if_small, materialize
 from velolake.plans.warehouse import latest_versions, publish_raw_zone
 from velolake.schema import INGEST_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
@@ -63,21 +69,12 @@ def stream_upsert_latest_delivery(stream: DataFrame, lake_path: str, versions_ta
     _versions_table(spark, versions_table, "source_file string, delivered_at timestamp_ntz")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        session.catalog.refreshTable(versions_table)
-        newest = latest_versions(batch)
-        offered = newest.select("source_file", "delivered_at").distinct()
-        applied = session.table(versions_table).groupBy("source_file").agg(F.max("delivered_at").alias("_applied"))
-        fresh = materialize(
-            offered.join(broadcast_if_small(applied), "source_file", "left")
-            .where(F.col("_applied").isNull() | (F.col("delivered_at") > F.col("_applied")))
-            .select("source_file", "delivered_at")
-        )
+        fresh = fresh_file_versions(batch, versions_table)
         if fresh.isEmpty():
             return
-        rows = newest.join(broadcast_if_small(fresh), ["source_file", "delivered_at"], "left_semi")
+        rows = batch.join(broadcast_if_small(fresh), ["source_file", "delivered_at"], "left_semi")
         publish_raw_zone(rows.select(*LAKE_COLUMNS), lake_path)
-        fresh.write.mode("append").saveAsTable(versions_table)
+        log_file_versions(fresh, versions_table)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -110,18 +107,8 @@ def stream_ingest_trip_files(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        for t in (versions_table, raw_table):
-            session.catalog.refreshTable(t)
-        offered = discover_csv_members(batch)
-        applied = session.table(versions_table).groupBy("source_file").agg(
-            F.max(F.struct("landed_at", "delivery_id")).alias("_applied")
-        )
-        fresh = materialize(
-            offered.join(broadcast_if_small(applied), "source_file", "left")
-            .where(F.col("_applied").isNull() | (F.struct("landed_at", "delivery_id") > F.col("_applied")))
-            .select("source_file", "archive_name", "member_path", "delivery_id", "landed_at")
-        )
+        batch.sparkSession.catalog.refreshTable(raw_table)
+        fresh = fresh_member_versions(batch, versions_table)
         if fresh.isEmpty():
             return
         entries = batch.join(broadcast_if_small(fresh.select("delivery_id", "member_path")), ["delivery_id", "member_path"], "left_semi")
@@ -133,7 +120,7 @@ def stream_ingest_trip_files(
         member_report = ingest_into_table(entries, batch_lines, raw_table)
         report = member_report.join(fresh.select("source_file", "delivery_id"), "source_file")
         report.select("delivery_id", "source_file", "status", "row_count", "reason").write.mode("append").saveAsTable(report_table)
-        fresh.select("source_file", "landed_at", "delivery_id").write.mode("append").saveAsTable(versions_table)
+        log_member_versions(fresh, versions_table)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
