@@ -120,3 +120,14 @@ def test_sort_columns_keeps_rows(spark):
     out = sort_columns(df)
     assert out.columns == ["end lat", "ride_id", "started_at"]
     assert tuple(out.first()) == ("x", 2.0, 1)
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from conftest import data_dir
+
+    from velolake.__main__ import job_names, main
+
+    names = job_names()
+    assert "daily_trip_volume" in names and "refresh_trip_warehouse" in names and "trips" not in names
+    assert main(["total_trips", data_dir("sf0.001"), "--show", "1"]) == 0
+    assert "trip_count" in capsys.readouterr().out
