@@ -29,14 +29,9 @@ def data_dir(name: str) -> str:
 def spark():
     from velolake.session import build_session
 
-    checkpoints = tempfile.mkdtemp(prefix="velolake-test-")
-    session = build_session(
-        "local[4]",
-        "velolake-tests",
-        {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g"},
-    )
+    session = build_session("local[4]", "velolake-tests", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="velolake-test-"))
     yield session
 
 
