@@ -36,9 +36,14 @@ def unquote(field: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """All fields of a CSV line, unquoted, as array<string> (an empty line is one empty field)."""
+    """All fields of a CSV line, unquoted, as array<string> (an empty line is one empty field).
+
+    A line without any double quote is split on commas directly (generated
+    code, no regex). Only lines with quotes take the field pattern and the
+    per-field unquoting.
+    """
     raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), F.lit(1))
-    return F.transform(raw, unquote)
+    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, ",", -1))
 
 
 def normalize_name(name: Column) -> Column:

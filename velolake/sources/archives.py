@@ -154,7 +154,7 @@ def scan_members(members: DataFrame, lines: DataFrame) -> MemberScan:
     hdr = broadcast_if_small(headers.drop("raw_names"))
     parsed = data.join(hdr, "source_file")
     beyond = F.slice("fields", F.col("n_fields") + 1, F.greatest(F.size("fields") - F.col("n_fields"), F.lit(0)))
-    parsed = parsed.withColumn("surplus", F.exists(beyond, lambda x: x != F.lit("")))
+    parsed = parsed.withColumn("surplus", F.size(F.array_remove(beyond, F.lit(""))) > 0)
 
     per_member = parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_data_lines"), F.max(F.col("surplus").cast("int")).alias("_surplus")
