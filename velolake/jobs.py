@@ -279,12 +279,6 @@ def ingest_trip_archives(spark, data_dir):
 # Warehouse tables.
 
 
-def create_external_trip_table(spark, data_dir):
-    run = new_run_folder(spark, "external")
-    db = new_database(spark, run, "external")
-    return warehouse.create_external_trip_table(spark, f"{db}.trips_external", table_path(data_dir, "trips_raw"))
-
-
 def _external(spark, data_dir, label):
     run = new_run_folder(spark, label)
     db = new_database(spark, run, label)
@@ -292,6 +286,11 @@ def _external(spark, data_dir, label):
     return run, db, ext
 
 
+def create_external_trip_table(spark, data_dir):
+    _, _, ext = _external(spark, data_dir, "external")
+    return ext
+
+
 def load_partitioned_trips(spark, data_dir):
     _, db, ext = _external(spark, data_dir, "partitioned")
     return warehouse.load_partitioned_trips(ext, f"{db}.trips")
