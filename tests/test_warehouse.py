@@ -172,7 +172,8 @@ def test_refresh_rerun_changes_nothing_and_no_members_keeps_tables(spark, folder
     assert stages == {"ingest", "upsert", "table", "view"}
     first = _rows(spark.table(f"{db}.trips"))
     views = {n: sorted(map(str, spark.table(f"{db}.{n}").collect())) for n in ("total_trips", "daily_trip_volume")}
-    refresh_trip_warehouse(spark, lake, db, **inputs)
+    again = {(r.stage, r.status) for r in refresh_trip_warehouse(spark, lake, db, **inputs).collect()}
+    assert ("table", "unchanged") in again and not any(stage in ("ingest", "upsert") for stage, _ in again)
     assert _rows(spark.table(f"{db}.trips")) == first
     assert {n: sorted(map(str, spark.table(f"{db}.{n}").collect())) for n in views} == views
     no_members = inputs["members"].where("false")

@@ -79,8 +79,9 @@ def refresh_trip_warehouse(
     Members and file versions already applied are logged in ``database``, so a
     run ingests and upserts only what is new; every write replaces what it
     covers, so a second run with the same inputs leaves the lake, the table
-    and the views as they were. Returns a run report: one row per member
-    ingested now, file version applied now, the table and each view.
+    and the views as they were; when nothing is new the table is not rebuilt
+    at all. Returns a run report: one row per member ingested now, file
+    version applied now, the table and each view.
     """
     report = ingest_new_members(members, lines, lake_path, f"{database}.applied_members", LAKE_COLUMNS)
     fresh = fresh_file_versions(updates, f"{database}.applied_files")
@@ -88,14 +89,24 @@ def refresh_trip_warehouse(
     replaced = materialize(newest.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count")))
     publish_raw_zone(newest.select(*LAKE_COLUMNS), lake_path)
     log_file_versions(fresh, f"{database}.applied_files")
-    external = create_external_trip_table(spark, f"{database}.trips_lake", lake_path, partitioned_by_file=True)
-    rebuilt = load_partitioned_trips(external, f"{database}.{table}")
-    views = publish_report_views(spark, f"{database}.{table}", database)
+    target = f"{database}.{table}"
+    # With nothing new ingested or applied, the lake is as the table was built
+    # from, so the rebuild (the costly step) is skipped and the table stays.
+    changed = not spark.catalog.tableExists(target) or not report.isEmpty() or not fresh.isEmpty()
+    if changed:
+        external = create_external_trip_table(spark, f"{database}.trips_lake", lake_path, partitioned_by_file=True)
+        rebuilt = load_partitioned_trips(external, target)
+    else:
+        rebuilt = spark.table(target)
+    views = publish_report_views(spark, target, database)
     parts = [
         report.select(F.lit("ingest").alias("stage"), F.col("source_file").alias("name"), "status", "row_count"),
         broadcast_if_small(replaced).select(F.lit("upsert").alias("stage"), F.col("source_file").alias("name"), F.lit("replaced").alias("status"), "row_count"),
         rebuilt.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("table").alias("stage"), F.lit(f"{database}.{table}").alias("name"), F.lit("rebuilt").alias("status"), "row_count"
+            F.lit("table").alias("stage"),
+            F.lit(target).alias("name"),
+            F.lit("rebuilt" if changed else "unchanged").alias("status"),
+            "row_count",
         ),
         views.select(F.lit("view").alias("stage"), F.col("view_name").alias("name"), F.lit("published").alias("status"), "row_count"),
     ]
