@@ -55,10 +55,13 @@ def spread(df: DataFrame) -> DataFrame:
     there this changes nothing; a small input held in one Parquet row group
     would otherwise be parsed by a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
