@@ -26,12 +26,16 @@ def stream_daily_volume(stream: DataFrame, table: str, checkpoint: str, availabl
 
     No watermark: a row for any date, however late, updates that date. The
     state holds one counter per date, so it stays small; each micro-batch
-    rewrites the few-row result table wholly, which is idempotent on replay.
+    replaces the few rows of the result table, which is idempotent on replay.
     """
     counts = filter_analysis_period(stream).groupBy("started_at_date").agg(F.count(F.lit(1)).alias("trip_count"))
+    spark = stream.sparkSession
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} (started_at_date date, trip_count bigint) USING parquet")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").saveAsTable(table)
+        # The table keeps its definition; each batch replaces its rows.
+        batch.select("started_at_date", "trip_count").write.insertInto(table, overwrite=True)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
