@@ -105,19 +105,21 @@ def station_flow_rank(
     # is broadcast to the edges, leaving one shuffle (the sum per target) a round.
     side = (lambda df: F.broadcast(df)) if n_nodes <= BROADCAST_MAX_ROWS else (lambda df: df)
     for _ in range(max_rounds):
-        contrib = (
-            edges.join(side(ranks.select(F.col("v").alias("a"), "r")), "a")
-            .groupBy("b")
-            .agg(F.sum(F.col("r") * F.col("p")).alias("_c"))
+        # One aggregate per round: each edge sends r * p to its target, each
+        # station sends itself a zero share with its sink flag and old rank,
+        # so stations without incoming weight keep a row and no join is needed.
+        shares = edges.join(side(ranks.select(F.col("v").alias("a"), "r")), "a").select(
+            F.col("b").alias("v"), (F.col("r") * F.col("p")).alias("_c"), F.lit(False).alias("_sink"), F.lit(0.0).alias("r")
         )
-        new = (
-            ranks.join(contrib.withColumnRenamed("b", "v"), "v", "left")
-            .select(
-                "v",
-                "_sink",
-                "r",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.lit(sink_mass / n_nodes))).alias("_r"),
-            )
+        own = ranks.select("v", F.lit(0.0).alias("_c"), "_sink", "r")
+        summed = shares.unionByName(own).groupBy("v").agg(
+            F.sum("_c").alias("_c"), F.max("_sink").alias("_sink"), F.sum("r").alias("r")
+        )
+        new = summed.select(
+            "v",
+            "_sink",
+            "r",
+            (F.lit(base) + F.lit(damping) * (F.col("_c") + F.lit(sink_mass / n_nodes))).alias("_r"),
         )
         new = rounds.advance(new)
         stats = new.agg(F.sum(F.abs(F.col("_r") - F.col("r"))), F.sum(F.when(F.col("_sink"), F.col("_r")))).first()
