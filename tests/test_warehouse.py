@@ -179,3 +179,25 @@ def test_refresh_rerun_changes_nothing_and_no_members_keeps_tables(spark, folder
     no_members = inputs["members"].where("false")
     refresh_trip_warehouse(spark, lake, db, updates=inputs["updates"], members=no_members, lines=inputs["lines"])
     assert _rows(spark.table(f"{db}.trips")) == first
+
+
+def test_date_by_date_refresh_equals_full_rebuild(spark, folder):
+    from velolake.plans.refresh import refresh_trip_warehouse
+
+    run = new_run_folder(spark, "t-refresh-inc")
+    db = new_database(spark, run, "trefinc")
+    lake = f"{run}/raw"
+    warehouse.publish_raw_zone(read_table(spark, folder, "trips_raw"), lake)
+    updates = read_table(spark, folder, "trip_updates")
+    members = read_table(spark, folder, "archive_members")
+    lines = read_table(spark, folder, "trip_lines")
+    first_delivery = members.agg(F.min("delivery_id")).first()[0]
+    refresh_trip_warehouse(
+        spark, lake, db, updates=updates.where("false"), members=members.where(F.col("delivery_id") == first_delivery), lines=lines
+    )
+    loc = _location(spark, f"{db}.trips")
+    before = {d: sorted(os.listdir(os.path.join(loc, d))) for d in os.listdir(loc) if d.startswith("started_at_date=")}
+    refresh_trip_warehouse(spark, lake, db, updates=updates, members=members, lines=lines, incremental=True)
+    assert _rows(spark.table(f"{db}.trips")) == _rows(read_lake(spark, lake))
+    after = {d: sorted(os.listdir(os.path.join(loc, d))) for d in os.listdir(loc) if d.startswith("started_at_date=")}
+    assert any(after.get(d) == files for d, files in before.items())

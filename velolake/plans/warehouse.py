@@ -194,31 +194,45 @@ def _date_filter(dates) -> F.Column:
     return cond
 
 
-def incremental_partition_refresh(spark: SparkSession, table: str, lake_path: str, updates: DataFrame) -> list:
-    """Apply re-deliveries to the raw zone and rewrite only the table dates they touch.
+def dates_of_files(lake: DataFrame, files: DataFrame) -> list:
+    """Distinct start dates (null included) of the lake rows of ``files``; bounded by calendar days."""
+    rows = lake.join(broadcast_if_small(files.select("source_file").distinct()), "source_file", "left_semi")
+    return [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
 
-    A date is touched when the replaced or the replacing version of a file has
-    rows on it. Touched dates are rebuilt from the lake (the date filter is
-    pushed into the Parquet scan, so files of other months are skipped);
-    touched dates left without rows are dropped. Returns the touched dates.
+
+def rewrite_dates(spark: SparkSession, table: str, lake_path: str, dates: list) -> None:
+    """Rebuild the given date partitions of ``table`` from the lake; drop those left without rows.
+
+    The date filter is pushed into the Parquet scan of the lake, so files
+    whose statistics show other dates are skipped. Other dates keep their
+    stored files.
     """
-    new_rows = latest_versions(updates)
-    files = broadcast_if_small(new_rows.select("source_file").distinct())
-    old_dates = read_lake(spark, lake_path).join(files, "source_file", "left_semi").select(PARTITION_COLUMN)
-    touched_df = old_dates.union(new_rows.select(PARTITION_COLUMN)).distinct()
-    # Bounded by calendar days, so the set may come to the driver for the DDL below.
-    touched = [r[0] for r in touched_df.collect()]
-    upsert_raw_zone(updates, lake_path)
+    if not dates:
+        return
     spark.catalog.refreshTable(table)
-    if not touched:
-        return touched
-    rebuilt = read_lake(spark, lake_path).where(_date_filter(touched)).select(*TRIP_COLUMNS)
+    rebuilt = read_lake(spark, lake_path).where(_date_filter(dates)).select(*TRIP_COLUMNS)
     insert_overwrite_partitions(rebuilt.hint("rebalance", PARTITION_COLUMN), table)
-    present = {r[0] for r in spark.table(table).where(_date_filter(touched)).select(PARTITION_COLUMN).distinct().collect()}
+    present = {r[0] for r in spark.table(table).where(_date_filter(dates)).select(PARTITION_COLUMN).distinct().collect()}
     rebuilt_dates = {r[0] for r in rebuilt.select(PARTITION_COLUMN).distinct().collect()}
-    for d in sorted((set(touched) & present) - rebuilt_dates, key=lambda x: (x is not None, x or dt.date.min)):
+    for d in sorted((set(dates) & present) - rebuilt_dates, key=lambda x: (x is not None, x or dt.date.min)):
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {_date_literal(d)})")
     spark.catalog.refreshTable(table)
+
+
+def incremental_partition_refresh(spark: SparkSession, table: str, lake_path: str, updates: DataFrame) -> list:
+    """Apply re-deliveries to the raw zone and rewrite only the table dates they touch.
+
+    A date is touched when the replaced or the replacing version of a file has
+    rows on it; touched dates are rebuilt from the lake and those left without
+    rows are dropped. Returns the touched dates.
+    """
+    new_rows = latest_versions(updates)
+    files = new_rows.select("source_file").distinct()
+    old = dates_of_files(read_lake(spark, lake_path), files)
+    new = [r[0] for r in new_rows.select(PARTITION_COLUMN).distinct().collect()]
+    touched = list(set(old) | set(new))
+    upsert_raw_zone(updates, lake_path)
+    rewrite_dates(spark, table, lake_path, touched)
     return touched
 
 
