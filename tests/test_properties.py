@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 
 import pytest
@@ -68,3 +69,56 @@ def test_member_parsing_plan_has_no_python(spark):
     df = jobs.bad_file_report(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2090, 12, 31)),
+            st.sampled_from(["space", "T", "fraction", "us"]),
+        ),
+        min_size=40,
+        max_size=60,
+    )
+)
+def test_trip_times_parse_back_exactly(spark, stamps):
+    from velolake.functions.text import parse_trip_time
+
+    def render(ts, form):
+        if form == "us":
+            return ts.strftime("%m/%d/%Y %H:%M"), ts.replace(second=0, microsecond=0)
+        if form == "fraction":
+            return ts.strftime("%Y-%m-%d %H:%M:%S.%f"), ts
+        sep = " " if form == "space" else "T"
+        return ts.strftime(f"%Y-%m-%d{sep}%H:%M:%S"), ts.replace(microsecond=0)
+
+    # Plus an impossible date and a leap day.
+    cases = [render(ts, form) for ts, form in stamps] + [("2025-02-29 08:00:00", None), ("2024-02-29 08:00:00", dt.datetime(2024, 2, 29, 8))]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "i int, t string")
+    got = {r.i: r.p for r in df.select("i", parse_trip_time(F.col("t")).alias("p")).collect()}
+    for i, (_, want) in enumerate(cases):
+        assert got[i] == want, cases[i]
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    st.lists(st.integers(min_value=-5, max_value=5000), min_size=1, max_size=300),
+    st.lists(st.integers(min_value=1, max_value=3_000_000), min_size=1, max_size=40),
+)
+def test_exact_percentiles_match_sorting(spark, hot, small):
+    from velolake.operators.quantiles import exact_percentiles
+
+    # One hot group with many repeated small values, one sparse group, and a null group key.
+    rows = [("hot", v) for v in hot] + [("sparse", v) for v in small] + [(None, v) for v in small[:5]]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r.g: (r.n, r.p50, r.p90, r.p99) for r in exact_percentiles(df, ["g"], "v", {"p50": 50, "p90": 90, "p99": 99}).collect()}
+
+    def nearest_rank(values, pct):
+        values = sorted(values)
+        k = (len(values) * pct + 99) // 100
+        return values[k - 1]
+
+    for g in ("hot", "sparse", None):
+        values = [v for key, v in rows if key == g]
+        assert got[g] == (len(values), nearest_rank(values, 50), nearest_rank(values, 90), nearest_rank(values, 99))
