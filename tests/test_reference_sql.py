@@ -68,6 +68,7 @@ CASES = {
     "member_line_stats": archives.MEMBER_LINE_STATS_SQL,
     "rider_type_duration_mix": volume.RIDER_TYPE_DURATION_MIX_SQL,
     "station_weekly_summary": durations.STATION_WEEKLY_SUMMARY_SQL,
+    "stream_quarantine_trips": quality.QUARANTINE_INVALID_TRIPS_SQL,
 }
 
 

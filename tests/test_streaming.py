@@ -74,10 +74,11 @@ def test_upsert_stream_ignores_older_versions(spark, folder):
     warehouse.publish_raw_zone(trips, lake)
     newest = warehouse.latest_versions(updates)
     older = updates.join(newest.select("source_file", "delivered_at").distinct(), ["source_file", "delivered_at"], "left_anti")
-    newest.write.parquet(landing)
+    # Several files per version, so one version spans several micro-batches.
+    newest.repartition(3).write.parquet(landing)
 
     def run_stream():
-        finish(spark, deliveries.stream_upsert_latest_delivery(deliveries.updates_stream(spark, landing, max_files=1), lake, f"{db}.versions", ck))
+        finish(spark, deliveries.stream_upsert_latest_delivery(deliveries.updates_stream(spark, landing, max_files=1), lake, f"{db}.staged", ck))
 
     run_stream()
     once = _sorted(read_lake(spark, lake))
@@ -131,3 +132,29 @@ def test_ingest_stream_replaces_and_drops_members(spark):
     assert sorted(r.ride_id for r in spark.table(f"{db}.raw").select(*INGEST_COLUMNS).collect()) == ["B", "D"]
     report = {(r.delivery_id, r.source_file): r.status for r in spark.table(f"{db}.report").distinct().collect()}
     assert report[(2, f"{a}/m1.csv")] == "failed" and report[(1, f"{a}/m1.csv")] == "ok"
+
+
+def test_quarantine_stream_restarts(spark, folder):
+    from velolake.operators.quality import quarantine_invalid_trips
+
+    run = new_run_folder(spark, "ts-quar")
+    db = new_database(spark, run, "tsquar")
+    landing, ck = f"{run}/landing", f"{run}/ck"
+    clean, held = f"{db}.clean", f"{db}.held"
+    trips = read_table(spark, folder, "trips_raw")
+    early, late = _phases(trips)
+
+    def run_stream():
+        finish(spark, sv.stream_quarantine_trips(sv.lake_stream(spark, landing, max_files=1), clean, held, ck), clean, held)
+
+    # Several input files per phase, so one source file spans several micro-batches.
+    early = early.repartition(3)
+    early.write.parquet(landing)
+    run_stream()
+    late.write.mode("append").parquet(landing)
+    run_stream()
+    run_stream()
+    got = spark.table(clean).select(*LAKE_COLUMNS).withColumn("reason", F.lit(None).cast("string")).unionByName(
+        spark.table(held).select(*LAKE_COLUMNS, "reason")
+    )
+    assert _sorted(got) == _sorted(quarantine_invalid_trips(trips))

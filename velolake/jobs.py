@@ -400,7 +400,7 @@ def stream_upsert_latest_delivery(spark, data_dir):
         lambda: deliveries.stream_upsert_latest_delivery(
             deliveries.updates_stream(spark, data_dir, "trip_updates.parquet"),
             lake,
-            f"{db}.applied_versions",
+            f"{db}.staged_updates",
             f"{run}/checkpoint",
         )
     )
@@ -424,3 +424,19 @@ def stream_ingest_trip_files(spark, data_dir):
         f"{db}.raw_zone",
     )
     return spark.table(f"{db}.raw_zone").select(*INGEST_COLUMNS)
+
+
+def stream_quarantine_trips(spark, data_dir):
+    run = new_run_folder(spark, "stream-quarantine")
+    db = new_database(spark, run, "stream_quarantine")
+    clean, held = f"{db}.trips_clean", f"{db}.trips_quarantine"
+    _run_twice(
+        spark,
+        lambda: stream_volume.stream_quarantine_trips(
+            stream_volume.lake_stream(spark, data_dir, "trips_raw.parquet"), clean, held, f"{run}/checkpoint"
+        ),
+        clean,
+        held,
+    )
+    kept = spark.table(clean).select(*LAKE_COLUMNS).withColumn("reason", F.lit(None).cast("string"))
+    return kept.unionByName(spark.table(held).select(*LAKE_COLUMNS, "reason"))

@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velolake.plans.ingest import (
-    fresh_file_versions,
-    fresh_member_versions,
-    ingest_into_table,
-    log_file_versions,
-    log_member_versions,
-)
-from velolake.plans.sizing import broadcast_if_small
-from velolake.plans.warehouse import publish_raw_zone
+from velolake.plans.ingest import fresh_member_versions, ingest_into_table, log_member_versions
+from velolake.plans.sizing import broadcast_if_small, insert_overwrite_partitions
+from velolake.plans.warehouse import latest_versions, publish_raw_zone
 from velolake.schema import INGEST_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
 from velolake.streaming.sinks import create_table_like
 
@@ -56,24 +50,32 @@ def _versions_table(spark: SparkSession, table: str, schema_sql: str) -> None:
         spark.sql(f"CREATE TABLE {table} ({schema_sql}) USING parquet")
 
 
-def stream_upsert_latest_delivery(stream: DataFrame, lake_path: str, versions_table: str, checkpoint: str, available_now: bool = True):
+def stream_upsert_latest_delivery(stream: DataFrame, lake_path: str, staging_table: str, checkpoint: str, available_now: bool = True):
     """Apply re-delivered file versions to the raw zone as they arrive, newest version per file only.
 
-    A version is applied when it is newer than every version applied before
-    (kept in ``versions_table``); its rows replace the file's partition
-    wholly. The lake is written before the version is logged, so replaying a
-    batch rewrites the same partitions and then logs once.
+    Each micro-batch first stages its rows in ``staging_table``, partitioned
+    by (source_file, micro_batch) and replaced by a replay of the same batch.
+    Then every file the batch touched is rebuilt from the newest version among
+    all its staged rows, which replaces the file's partition wholly. A version
+    split over several arriving files is complete once its last part has
+    arrived; a version older than one already staged never wins.
     """
     spark = stream.sparkSession
-    _versions_table(spark, versions_table, "source_file string, delivered_at timestamp_ntz")
+    schema = T.StructType(UPDATE_SCHEMA.fields + [T.StructField("micro_batch", T.LongType())])
+    if not spark.catalog.tableExists(staging_table):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {staging_table} ({cols}) USING parquet PARTITIONED BY (source_file, micro_batch)")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_file_versions(batch, versions_table)
-        if fresh.isEmpty():
+        session = batch.sparkSession
+        insert_overwrite_partitions(batch.withColumn("micro_batch", F.lit(batch_id).cast("bigint")), staging_table)
+        # Files named by one batch are bounded by the batch, so they may come to the driver.
+        files = [r[0] for r in batch.select("source_file").distinct().collect()]
+        if not files:
             return
-        rows = batch.join(broadcast_if_small(fresh), ["source_file", "delivered_at"], "left_semi")
-        publish_raw_zone(rows.select(*LAKE_COLUMNS), lake_path)
-        log_file_versions(fresh, versions_table)
+        session.catalog.refreshTable(staging_table)
+        staged = session.table(staging_table).where(F.col("source_file").isin(*files))
+        publish_raw_zone(latest_versions(staged).select(*LAKE_COLUMNS), lake_path)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

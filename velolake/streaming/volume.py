@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velolake.operators.quality import quarantine_invalid_trips
 from velolake.operators.reports import filter_analysis_period
-from velolake.schema import LAKE_SCHEMA
+from velolake.plans.sizing import insert_overwrite_partitions
+from velolake.schema import LAKE_COLUMNS, LAKE_SCHEMA, struct_of
 from velolake.streaming.sinks import create_table_like, merge_by_key
 
 
@@ -94,3 +96,28 @@ STREAM_STATION_WINDOW_COUNTS_SQL = """
 SELECT start_station_id, time_bucket(INTERVAL 15 MINUTE, started_at) AS window_start, count(*) AS trip_count
 FROM trips_raw WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL GROUP BY ALL
 """
+
+
+def stream_quarantine_trips(stream: DataFrame, clean_table: str, quarantine_table: str, checkpoint: str, available_now: bool = True):
+    """Split arriving lake rows into usable trips and quarantined rows with the first failing reason.
+
+    Both tables are partitioned by the micro-batch that wrote the rows: a
+    replayed batch reads the same input files and replaces exactly its own
+    partition, so a restart neither loses nor repeats rows, however the input
+    files split a source file.
+    """
+    spark = stream.sparkSession
+    batch_col = T.StructField("micro_batch", T.LongType())
+    create_table_like(spark, clean_table, T.StructType(struct_of(LAKE_COLUMNS).fields + [batch_col]), "micro_batch")
+    held_schema = T.StructType(struct_of(LAKE_COLUMNS).fields + [T.StructField("reason", T.StringType()), batch_col])
+    create_table_like(spark, quarantine_table, held_schema, "micro_batch")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = quarantine_invalid_trips(batch).withColumn("micro_batch", F.lit(batch_id).cast("bigint")).persist()
+        insert_overwrite_partitions(checked.where(F.col("reason").isNull()).drop("reason"), clean_table)
+        insert_overwrite_partitions(checked.where(F.col("reason").isNotNull()), quarantine_table)
+        checked.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
