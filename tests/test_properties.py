@@ -122,3 +122,19 @@ def test_exact_percentiles_match_sorting(spark, hot, small):
     for g in ("hot", "sparse", None):
         values = [v for key, v in rows if key == g]
         assert got[g] == (len(values), nearest_rank(values, 50), nearest_rank(values, 90), nearest_rank(values, 99))
+
+
+def test_broadcast_only_within_the_checked_size(spark):
+    from velolake.plans.sizing import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 20000).withColumnRenamed("id", "k")
+        small = spark.range(0, 50).withColumnRenamed("id", "k")
+        within = big.join(broadcast_if_small(small, max_rows=100), "k")._jdf.queryExecution().executedPlan().toString()
+        beyond = big.join(broadcast_if_small(small, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in within
+        assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
+        assert big.join(broadcast_if_small(small, max_rows=10), "k").count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
