@@ -113,7 +113,7 @@ def encode(documents: DataFrame, ranks_file: str, text: str = "text", key: str =
         return pd.DataFrame({key: keys, "n_tokens": [len(x) // 4 for x in out], "token_ids": out})
 
     kind = documents.schema[key].dataType.simpleString()
-    return exchange(documents.select(key, text), split, answer, join, f"{key} {kind}, n_tokens long, token_ids binary")
+    return exchange(documents.select(key, text), split, answer, join, f"{key} {kind}, n_tokens long, token_ids binary", again=True)
 
 
 def decode(encoded: DataFrame, ranks_file: str, ids: str = "token_ids") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 # Bytes of text in one block. A block and its distinct keys fit a Python worker's memory.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 14_000_000
 
 _PARCEL = "home long, block long, part int, data binary"
 
@@ -81,6 +81,7 @@ def exchange(
     join: Callable[[object, dict[int, object]], pd.DataFrame],
     schema: str,
     limit: int = BLOCK_BYTES,
+    again: bool = False,
 ) -> DataFrame:
     """Send the keys of each block of ``df`` home, answer them there and finish each block with the answers.
 
@@ -88,17 +89,22 @@ def exchange(
     ``answer(keys of every block)`` gives one answer per block, and
     ``join(kept, answers by home group)`` gives the block's result rows in ``schema``.
     Blocks are numbered by partition and order, so ``df`` must come from a source
-    that a repeated task reads in the same order, such as stored files.
+    that a repeated task reads in the same order, such as stored files. What a block
+    keeps travels along with the keys; with ``again`` the blocks are split a second
+    time instead, which takes more computing and less disk.
     """
 
-    def send(batches):
+    def send(batches, own=True, keyed=True):
         task = TaskContext.get().partitionId() if TaskContext.get() else 0
         for i, rows in enumerate(text_blocks(batches, limit)):
             block = (task << 24) + i
             kept, keys = split(rows)
             del rows
-            out = [(-1 - block, block, -1, pack(kept))] + [(home, block, home, pack(k)) for home, k in keys.items()]
+            out = [(-1 - block, block, -1, pack(kept))] if own else []
+            out += [(home, block, home, pack(k)) for home, k in keys.items()] if keyed else []
             del kept, keys
+            if not out:
+                continue
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
                 names=["home", "block", "part", "data"],
@@ -110,12 +116,18 @@ def exchange(
             pdf["data"] = [pack(a) for a in answer([unpack(d) for d in pdf["data"]])]
         return pdf
 
-    def back(pdf: pd.DataFrame) -> pd.DataFrame:
+    def back(pdf: pd.DataFrame, more: pd.DataFrame | None = None) -> pd.DataFrame:
         parts = dict(zip(pdf["part"], pdf["data"], strict=True))
+        if more is not None:
+            parts[-1] = more["data"].iloc[0]
         del pdf
         kept = unpack(parts.pop(-1))
         return join(kept, {home: unpack(d) for home, d in parts.items()})
 
+    if again:
+        answered = df.mapInArrow(lambda b: send(b, own=False), _PARCEL).groupBy("home").applyInPandas(at_home, _PARCEL)
+        kept = df.mapInArrow(lambda b: send(b, keyed=False), _PARCEL)
+        return answered.groupBy("block").cogroup(kept.groupBy("block")).applyInPandas(lambda a, k: back(a, k), schema)
     parcels = df.mapInArrow(send, _PARCEL)
     answered = parcels.groupBy("home").applyInPandas(at_home, _PARCEL)
     return answered.groupBy("block").applyInPandas(back, schema)
