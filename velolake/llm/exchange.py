@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 # Bytes of text in one block. A block and its distinct keys fit a Python worker's memory.
-BLOCK_BYTES = 14_000_000
+BLOCK_BYTES = 8_000_000
 
 _PARCEL = "home long, block long, part int, data binary"
 
