@@ -130,4 +130,4 @@ def exchange(
         return answered.groupBy("block").cogroup(kept.groupBy("block")).applyInPandas(lambda a, k: back(a, k), schema)
     parcels = df.mapInArrow(send, _PARCEL)
     answered = parcels.groupBy("home").applyInPandas(at_home, _PARCEL)
-    return answered.groupBy("block").applyInPandas(back, schema)
+    return answered.groupBy("block").applyInPandas(lambda a: back(a), schema)
