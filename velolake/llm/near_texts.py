@@ -251,6 +251,13 @@ def near_text_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
     mixed = members.groupBy("key").agg(F.count(F.lit(1)).alias("_many"), F.min("_group").alias("_low"), F.max("_group").alias("_high"))
     # A key of two members has had its only comparison.
     unsettled = materialize(members.join(mixed.where("_low < _high and _many > 2").select("key", "_many"), "key"))
-    links = links.union(_linked_members(unsettled, _sets(documents, unsettled, size), percent))
+    few = unsettled.where(F.col("_many") <= FREQUENT)
+    other = few.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("_n"), F.col("_group").alias("_other"))
+    rest = few.join(other, "key").where("doc_id > b and _group <> _other")
+    rest = rest.where(f"100 * least(n_shingles, _n) >= {percent} * greatest(n_shingles, _n)").select(F.col("doc_id").alias("a"), "b").distinct()
+    rest = materialize(rest.join(pairs, ["a", "b"], "left_anti"))
+    links = links.union(_linked_pairs(rest, _sets(documents, rest.select(F.explode(F.array("a", "b")).alias("doc_id")), size), percent))
+    crowds = unsettled.where(F.col("_many") > FREQUENT)
+    links = materialize(links.union(_linked_members(crowds, _sets(documents, crowds, size), percent)))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     return index.join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
