@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from velolake.schema import NULL_TOKENS
 
-# One CSV field: either a double-quoted field (with "" for a quote inside) or
-# a run of non-comma characters, starting at the line start or after a comma.
-# Every field is found by one left-to-right scan of the line.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: either a double-quoted field (with "" for a quote inside) and
+# what follows its closing quote, or a run of non-comma characters, starting at
+# the line start or after a comma. Quoted text is matched possessively, so that
+# a field of any length needs no stack. Every field is found by one
+# left-to-right scan of the line.
+CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+QUOTED_PATTERN = r'^"((?:[^"]++|"")*+)"'
 
 # Timestamp texts accepted from CSV members: ISO date and time with an optional
 # fraction of up to six digits (space or T between), or month-first US form.
@@ -20,7 +23,7 @@ US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_bom(line: Column) -> Column:
@@ -29,10 +32,10 @@ def strip_bom(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Text of one CSV field: outer double quotes removed and "" turned into "."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - F.lit(2)), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    """Text of one CSV field: the quoted part without its quotes and with "" turned into ", then any text after it."""
+    inner = F.regexp_extract(field, QUOTED_PATTERN, 1)
+    rest = field.substr(F.length(inner) + F.lit(3), F.length(field))
+    return F.when(field.rlike(QUOTED_PATTERN), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def csv_fields(line: Column) -> Column:
@@ -48,7 +51,7 @@ def csv_fields(line: Column) -> Column:
 
 def normalize_name(name: Column) -> Column:
     """Header name to lake column name: trimmed, lower-cased, each space and hyphen made '_'."""
-    trimmed = F.regexp_replace(name, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(name, r"(?U)^\s+|\s+\z", "")
     return F.translate(F.lower(trimmed), " -", "__")
 
 

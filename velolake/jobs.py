@@ -19,7 +19,7 @@ from velolake.plans.refresh import refresh_trip_warehouse as run_refresh
 from velolake.schema import INGEST_COLUMNS, LAKE_COLUMNS, TRIP_COLUMNS
 from velolake.session import new_database, new_run_folder
 from velolake.sources import archives
-from velolake.sources.lake import read_lake, read_table, table_path
+from velolake.sources.lake import read_lake, read_table, stream_path, table_path
 from velolake.streaming import deliveries
 from velolake.streaming.sinks import finish
 from velolake.streaming import volume as stream_volume
@@ -369,7 +369,7 @@ def stream_daily_volume(spark, data_dir):
     _run_twice(
         spark,
         lambda: stream_volume.stream_daily_volume(
-            stream_volume.lake_stream(spark, data_dir, "trips_raw.parquet"), table, f"{run}/checkpoint"
+            stream_volume.lake_stream(spark, stream_path(data_dir, "trips_raw")), table, f"{run}/checkpoint"
         ),
         table,
     )
@@ -383,7 +383,7 @@ def stream_station_window_counts(spark, data_dir):
     _run_twice(
         spark,
         lambda: stream_volume.stream_station_window_counts(
-            stream_volume.lake_stream(spark, data_dir, "trips_raw.parquet"), table, f"{run}/checkpoint"
+            stream_volume.lake_stream(spark, stream_path(data_dir, "trips_raw")), table, f"{run}/checkpoint"
         ),
         table,
     )
@@ -398,7 +398,7 @@ def stream_upsert_latest_delivery(spark, data_dir):
     _run_twice(
         spark,
         lambda: deliveries.stream_upsert_latest_delivery(
-            deliveries.updates_stream(spark, data_dir, "trip_updates.parquet"),
+            deliveries.updates_stream(spark, stream_path(data_dir, "trip_updates")),
             lake,
             f"{db}.staged_updates",
             f"{run}/checkpoint",
@@ -410,12 +410,11 @@ def stream_upsert_latest_delivery(spark, data_dir):
 def stream_ingest_trip_files(spark, data_dir):
     run = new_run_folder(spark, "stream-ingest")
     db = new_database(spark, run, "stream_ingest")
-    lines = read_table(spark, data_dir, "trip_lines")
     _run_twice(
         spark,
         lambda: deliveries.stream_ingest_trip_files(
-            deliveries.members_stream(spark, data_dir, "archive_members.parquet"),
-            lines,
+            deliveries.members_stream(spark, stream_path(data_dir, "archive_members")),
+            lambda: read_table(spark, data_dir, "trip_lines"),
             f"{db}.raw_zone",
             f"{db}.applied_members",
             f"{db}.member_reports",
@@ -433,7 +432,7 @@ def stream_quarantine_trips(spark, data_dir):
     _run_twice(
         spark,
         lambda: stream_volume.stream_quarantine_trips(
-            stream_volume.lake_stream(spark, data_dir, "trips_raw.parquet"), clean, held, f"{run}/checkpoint"
+            stream_volume.lake_stream(spark, stream_path(data_dir, "trips_raw")), clean, held, f"{run}/checkpoint"
         ),
         clean,
         held,

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.operators.components import connected_components
 from velolake.operators.reports import filter_analysis_period
 from velolake.plans.sizing import BROADCAST_MAX_ROWS, materialize
 from velolake.session import checkpoint_root
 
 DAMPING = 0.85
-MAX_ROUNDS = 300
 RANK_TOLERANCE = 1e-12
 
 
@@ -35,49 +35,20 @@ def _links(trips: DataFrame) -> DataFrame:
     return trips.select(F.col("start_station_id").alias("a"), F.col("end_station_id").alias("b"))
 
 
-def station_components(trips: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Each station with the smallest station id of its connected component and the component size.
-
-    Min-label propagation with pointer jumping: every round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label, so labels travel along paths in logarithmically many rounds.
-    """
-    spark = trips.sparkSession
-    checkpoint_root(spark)
+def station_components(trips: DataFrame) -> DataFrame:
+    """Each station with the smallest station id of its connected component and the component size."""
+    checkpoint_root(trips.sparkSession)
     links = _links(trips)
-    nodes = (
-        links.select(F.explode(F.array("a", "b")).alias("v")).where(F.col("v").isNotNull()).distinct()
-    )
-    edges = links.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    edges = materialize(edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    rounds = _Rounds()
-    labels = rounds.advance(nodes.select("v", F.col("v").alias("label")))
-    # One label per station: when the station count is within the broadcast
-    # limit, each round joins the edges against a broadcast copy of the labels.
-    small = labels.count() <= BROADCAST_MAX_ROWS
-    side = (lambda df: F.broadcast(df)) if small else (lambda df: df)
-    for _ in range(max_rounds):
-        offers = edges.join(side(labels.withColumnRenamed("v", "a")), "a").select(F.col("b").alias("v"), "label")
-        best = offers.union(labels).groupBy("v").agg(F.min("label").alias("label"))
-        hop = labels.select(F.col("v").alias("label"), F.col("label").alias("_jump"))
-        jumped = best.join(side(hop), "label", "left").select("v", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-        step = jumped.join(side(labels.withColumnRenamed("label", "_old")), "v").select(
-            "v", "label", (F.col("label") != F.col("_old")).alias("_changed")
-        )
-        step = rounds.advance(step)
-        changed = step.where("_changed").limit(1).count() > 0
-        labels = step.select("v", "label")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("station_id"), F.col("label").alias("component_id"), "component_size"
+    known = links.select(F.coalesce("a", "b").alias("a"), F.coalesce("b", "a").alias("b"))
+    labels = connected_components(known)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("station_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 
 def station_flow_rank(
-    trips: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE, max_rounds: int = MAX_ROUNDS
+    trips: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE
 ) -> DataFrame:
     """Weighted PageRank of stations over the period's trips between two known stations.
 
@@ -104,7 +75,8 @@ def station_flow_rank(
     # The rank vector has one row per station; within the broadcast limit it
     # is broadcast to the edges, leaving one shuffle (the sum per target) a round.
     side = (lambda df: F.broadcast(df)) if n_nodes <= BROADCAST_MAX_ROWS else (lambda df: df)
-    for _ in range(max_rounds):
+    # Each round shrinks the change by the damping factor at least, so the loop ends.
+    while True:
         # One aggregate per round: each edge sends r * p to its target, each
         # station sends itself a zero share with its sink flag and old rank,
         # so stations without incoming weight keep a row and no join is needed.

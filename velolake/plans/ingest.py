@@ -32,14 +32,14 @@ def ingest_into_table(members: DataFrame, lines: DataFrame, raw_table: str) -> D
     """Like ``ingest_trip_archives``, into a managed catalog table partitioned by source_file.
 
     Good members replace their partitions. A member whose newest version is
-    bad gives no rows, so its partition is dropped: rows of an older version
+    bad or holds no data lines gives no rows, so its partition is dropped: rows of an older version
     loaded by an earlier run do not survive. Returns the bad-file report.
     """
     spark = members.sparkSession
     scan = scan_members(members, lines)
     scan.report = materialize(scan.report)
     insert_overwrite_partitions(scan.rows(), raw_table)
-    drop_partitions(spark, raw_table, "source_file", scan.report.where(F.col("status") == "failed").select("source_file"))
+    drop_partitions(spark, raw_table, "source_file", scan.report.where((F.col("status") == "failed") | (F.coalesce("row_count", F.lit(0)) == 0)).select("source_file"))
     return scan.report
 
 

@@ -17,6 +17,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern that a file stream accepts whether the table is one Parquet file or a folder of them."""
+    return os.path.join(data_dir, f"{name}.{{parquet}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the Parquet tables in a data folder, by name."""
     return spark.read.parquet(table_path(data_dir, name))

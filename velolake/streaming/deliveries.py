@@ -117,7 +117,8 @@ def stream_ingest_trip_files(
         # literals pushes the filter into the Parquet scan, so row groups of
         # other deliveries are skipped instead of read every batch.
         ids = [r[0] for r in fresh.select("delivery_id").distinct().collect()]
-        batch_lines = lines.where(F.col("delivery_id").isin(*ids))
+        # Lines that landed after the stream began are read too; a listing lands after its lines.
+        batch_lines = (lines() if callable(lines) else lines).where(F.col("delivery_id").isin(*ids))
         member_report = ingest_into_table(entries, batch_lines, raw_table)
         report = member_report.join(fresh.select("source_file", "delivery_id"), "source_file")
         report.select("delivery_id", "source_file", "status", "row_count", "reason").write.mode("append").saveAsTable(report_table)
