@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from velolake.llm.exchange import exchange, from_planes, home_count, planes
 
-# A chunk ends where the rolling hash of the last 16 bytes starts with CUT_BITS zero bits: every 32 bytes on average.
-CUT_BITS = 5
+# A chunk ends where the rolling hash of the last 16 bytes is the least within REACH bytes on either side: every 25 bytes on average.
+REACH = 12
 # Repeated chunks in a row that hold this many words are a passage.
-LEAST_WORDS = 20
+LEAST_WORDS = 25
 
 _random = np.random.default_rng(2024)
 GEAR = _random.integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -25,13 +25,18 @@ def cut(data: np.ndarray) -> np.ndarray:
 
     The gear hash doubles and adds a random number per byte, so a byte leaves it
     after 16 more; summing spans of 1, 2, 4 and 8 bytes gives it for all places at
-    once. An insertion moves only the cuts beside it.
+    once. An insertion moves only the cuts beside it. Words repeated over and over
+    are cut once a repeat, as equal hashes are all the least.
     """
     rolling = GEAR[data]
     for width in (1, 2, 4, 8):
         rolling = np.concatenate([rolling[:width], rolling[width:] + (rolling[:-width] << np.uint16(width))])
-    ends = np.flatnonzero(rolling >> np.uint16(16 - CUT_BITS) == 0) + 1
-    ends = ends[ends < len(data)]
+    least, width = rolling, 1
+    while width < 2 * REACH + 1:
+        step = min(width, 2 * REACH + 1 - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    ends = np.flatnonzero(rolling[REACH : REACH + len(least)] == least) + REACH + 1
+    ends = ends[np.diff(ends, prepend=0) > 1]  # not within one character repeated
     ends = ends[data[ends] & 0xC0 != 0x80]  # not inside a character
     return np.concatenate([[0], ends]).astype(np.int64)
 

@@ -26,7 +26,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that share passages of about twenty words or more with others."""
+    """The documents that share passages of about twenty-five words or more with others."""
     return passages.passage_report(_table(spark, data_dir, "documents"))
 
 
