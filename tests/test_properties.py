@@ -124,17 +124,27 @@ def test_exact_percentiles_match_sorting(spark, hot, small):
         assert got[g] == (len(values), nearest_rank(values, 50), nearest_rank(values, 90), nearest_rank(values, 99))
 
 
-def test_broadcast_only_within_the_checked_size(spark):
-    from velolake.plans.sizing import broadcast_if_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(0, 20000).withColumnRenamed("id", "k")
-        small = spark.range(0, 50).withColumnRenamed("id", "k")
-        within = big.join(broadcast_if_small(small, max_rows=100), "k")._jdf.queryExecution().executedPlan().toString()
-        beyond = big.join(broadcast_if_small(small, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in within
-        assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
-        assert big.join(broadcast_if_small(small, max_rows=10), "k").count() == 50
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_repeated_rides_tell_rows_apart_by_where_their_nulls_stand(spark):
+    from velolake.operators.quality import duplicate_ride_ids
+    from velolake.schema import LAKE_COLUMNS
+
+    kinds = {"started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "started_at_date": "date"}
+    ddl = ", ".join(f"{c} {kinds.get(c, 'double' if c.endswith(('lat', 'lng')) else 'string')}" for c in LAKE_COLUMNS)
+    made = [("r1", "a", None), ("r1", None, "a"), ("r1", None, "a"), ("r2", "a", "a"), (None, "a", "a"), (None, "a", "a")]
+    rows = [{"ride_id": r, "source_file": "f", "start_station_id": s, "end_station_id": e} for r, s, e in made]
+    df = spark.createDataFrame([tuple(r.get(c) for c in LAKE_COLUMNS) for r in rows], ddl)
+    assert [tuple(r) for r in duplicate_ride_ids(df).collect()] == [("r1", 3, 2, 1)]
+
+
+def test_flows_push_the_period_into_the_scan(spark, tmp_path):
+    from velolake.operators.flows import station_net_flow
+
+    path = str(tmp_path / "trips")
+    spark.sql(
+        "select 'a' start_station_id, 'b' end_station_id, d started_at_date, cast(d as timestamp_ntz) + interval 23 hours ended_at "
+        "from values (date'2024-12-29'), (date'2024-12-30'), (date'2025-01-31'), (date'2025-02-01') t(d)"
+    ).write.parquet(path)
+    flow = station_net_flow(spark.read.parquet(path))
+    plan = flow._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(started_at_date" in plan.split("PushedFilters")[1]
+    assert flow.count() == 4

@@ -29,8 +29,8 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trips_raw")
 
 
-def _scan(spark: SparkSession, data_dir: str) -> archives.MemberScan:
-    return archives.scan_members(read_table(spark, data_dir, "archive_members"), read_table(spark, data_dir, "trip_lines"))
+def _scan(spark: SparkSession, data_dir: str, store_lines: bool = False) -> archives.MemberScan:
+    return archives.scan_members(read_table(spark, data_dir, "archive_members"), read_table(spark, data_dir, "trip_lines"), store_lines)
 
 
 # Reports over the lake.
@@ -256,11 +256,11 @@ def schema_drift_by_file(spark, data_dir):
 
 
 def null_token_census(spark, data_dir):
-    return archives.null_token_census(_scan(spark, data_dir))
+    return archives.null_token_census(_scan(spark, data_dir, store_lines=True))
 
 
 def parse_trip_timestamps(spark, data_dir):
-    return archives.parse_trip_timestamps(_scan(spark, data_dir))
+    return archives.parse_trip_timestamps(_scan(spark, data_dir, store_lines=True))
 
 
 def bad_file_report(spark, data_dir):

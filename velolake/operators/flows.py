@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,12 @@ from velolake.schema import PERIOD_FIRST, PERIOD_LAST
 
 
 def flow_events(trips: DataFrame, first=PERIOD_FIRST, last=PERIOD_LAST) -> DataFrame:
-    """Each trip as up to two events: a departure on its start date, an arrival on its end date."""
+    """Each trip as up to two events: a departure on its start date, an arrival on its end date.
+
+    Trips that neither start nor end in the period are left out by the scan.
+    """
+    midnight = lambda day: F.lit(day.isoformat()).cast("timestamp_ntz")
+    ended = (F.col("ended_at") >= midnight(first)) & (F.col("ended_at") < midnight(last + dt.timedelta(days=1)))
     events = F.array(
         F.struct(
             F.col("start_station_id").alias("station_id"),
@@ -26,7 +33,8 @@ def flow_events(trips: DataFrame, first=PERIOD_FIRST, last=PERIOD_LAST) -> DataF
         ),
     )
     return (
-        trips.select(F.explode(events).alias("_e"))
+        trips.where(in_period("started_at_date", first, last) | ended)
+        .select(F.explode(events).alias("_e"))
         .select("_e.*")
         .where(F.col("station_id").isNotNull() & in_period("flow_date", first, last))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from velolake.operators.components import connected_components
 from velolake.operators.reports import filter_analysis_period
-from velolake.plans.sizing import BROADCAST_MAX_ROWS, materialize
+from velolake.plans.sizing import materialize
 from velolake.session import checkpoint_root
 
 DAMPING = 0.85
@@ -72,15 +72,12 @@ def station_flow_rank(
     rounds = _Rounds()
     ranks = rounds.advance(nodes.select("v", "_sink", F.lit(1.0 / n_nodes).alias("r")))
     sink_mass = ranks.where("_sink").agg(F.sum("r")).first()[0] or 0.0
-    # The rank vector has one row per station; within the broadcast limit it
-    # is broadcast to the edges, leaving one shuffle (the sum per target) a round.
-    side = (lambda df: F.broadcast(df)) if n_nodes <= BROADCAST_MAX_ROWS else (lambda df: df)
     # Each round shrinks the change by the damping factor at least, so the loop ends.
     while True:
         # One aggregate per round: each edge sends r * p to its target, each
         # station sends itself a zero share with its sink flag and old rank,
         # so stations without incoming weight keep a row and no join is needed.
-        shares = edges.join(side(ranks.select(F.col("v").alias("a"), "r")), "a").select(
+        shares = edges.join(ranks.select(F.col("v").alias("a"), "r"), "a").select(
             F.col("b").alias("v"), (F.col("r") * F.col("p")).alias("_c"), F.lit(False).alias("_sink"), F.lit(0.0).alias("r")
         )
         own = ranks.select("v", F.lit(0.0).alias("_c"), "_sink", "r")

@@ -77,9 +77,15 @@ def drop_duplicate_trips(lake: DataFrame) -> DataFrame:
 
 
 def duplicate_ride_ids(lake: DataFrame) -> DataFrame:
-    """Ride ids in two or more rows: rows, distinct rows and files among them."""
-    rows = lake.select(*LAKE_COLUMNS).where(F.col("ride_id").isNotNull())
-    distinct_rows = rows.groupBy(*LAKE_COLUMNS).agg(_rows().alias("_n"))
+    """Ride ids in two or more rows: rows, distinct rows and files among them.
+
+    Rows of one ride are told apart by two hashes (96 bits) instead of all their
+    columns, so only the id, the file and the hashes are shuffled.
+    """
+    # The hashes skip nulls, so where the nulls stand is hashed as well.
+    content = [*LAKE_COLUMNS, F.concat(*(F.when(F.col(c).isNull(), "0").otherwise("1") for c in LAKE_COLUMNS))]
+    rows = lake.where(F.col("ride_id").isNotNull()).select("ride_id", "source_file", F.xxhash64(*content).alias("_h"), F.hash(*content).alias("_g"))
+    distinct_rows = rows.groupBy("ride_id", "source_file", "_h", "_g").agg(_rows().alias("_n"))
     return (
         distinct_rows.groupBy("ride_id")
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.plans.sizing import broadcast_if_small, insert_overwrite_partitions, materialize
+from velolake.plans.sizing import insert_overwrite_partitions, materialize
 from velolake.plans.warehouse import publish_raw_zone
 from velolake.schema import INGEST_COLUMNS
 from velolake.sources.archives import discover_csv_members, scan_members
@@ -21,7 +21,7 @@ def ingest_trip_archives(members: DataFrame, lines: DataFrame, lake_path: str, c
     and partitions of other files stay untouched. Members whose path escapes
     the archive or sits in a folder are never considered.
     """
-    scan = scan_members(members, lines)
+    scan = scan_members(members, lines, store_lines=True)
     scan.report = materialize(scan.report)
     rows = scan.rows()
     publish_raw_zone(rows, lake_path, columns)
@@ -36,7 +36,7 @@ def ingest_into_table(members: DataFrame, lines: DataFrame, raw_table: str) -> D
     loaded by an earlier run do not survive. Returns the bad-file report.
     """
     spark = members.sparkSession
-    scan = scan_members(members, lines)
+    scan = scan_members(members, lines, store_lines=True)
     scan.report = materialize(scan.report)
     insert_overwrite_partitions(scan.rows(), raw_table)
     drop_partitions(spark, raw_table, "source_file", scan.report.where((F.col("status") == "failed") | (F.coalesce("row_count", F.lit(0)) == 0)).select("source_file"))
@@ -77,7 +77,7 @@ def fresh_member_versions(members: DataFrame, versions_table: str) -> DataFrame:
         F.max(F.struct("landed_at", "delivery_id")).alias("_applied")
     )
     return materialize(
-        offered.join(broadcast_if_small(applied), "source_file", "left")
+        offered.join(applied, "source_file", "left")
         .where(F.col("_applied").isNull() | (F.struct("landed_at", "delivery_id") > F.col("_applied")))
         .select("source_file", "archive_name", "member_path", "delivery_id", "landed_at")
     )
@@ -95,7 +95,7 @@ def fresh_file_versions(updates: DataFrame, versions_table: str) -> DataFrame:
     newest = updates.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
     applied = spark.table(versions_table).groupBy("source_file").agg(F.max("delivered_at").alias("_applied"))
     return materialize(
-        newest.join(broadcast_if_small(applied), "source_file", "left")
+        newest.join(applied, "source_file", "left")
         .where(F.col("_applied").isNull() | (F.col("delivered_at") > F.col("_applied")))
         .select("source_file", "delivered_at")
     )
@@ -116,7 +116,7 @@ def ingest_new_members(
     """
     if fresh is None:
         fresh = fresh_member_versions(members, versions_table)
-    entries = members.join(broadcast_if_small(fresh.select("delivery_id", "member_path")), ["delivery_id", "member_path"], "left_semi")
+    entries = members.join(fresh.select("delivery_id", "member_path"), ["delivery_id", "member_path"], "left_semi")
     report = ingest_trip_archives(entries, lines, lake_path, columns)
     log_member_versions(fresh, versions_table)
     return report

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.plans.ingest import fresh_file_versions, fresh_member_versions, ingest_new_members, log_file_versions
-from velolake.plans.sizing import broadcast_if_small, materialize
+from velolake.plans.sizing import materialize
 from velolake.plans.warehouse import (
     create_external_trip_table,
     dates_of_files,
@@ -99,7 +99,7 @@ def refresh_trip_warehouse(
     changed_files = fresh_members.select("source_file").unionByName(fresh.select("source_file"))
     old_dates = dates_of_files(read_lake(spark, lake_path), changed_files) if date_by_date else []
     report = ingest_new_members(members, lines, lake_path, f"{database}.applied_members", LAKE_COLUMNS, fresh_members)
-    newest = updates.join(broadcast_if_small(fresh), ["source_file", "delivered_at"], "left_semi")
+    newest = updates.join(fresh, ["source_file", "delivered_at"], "left_semi")
     replaced = materialize(newest.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count")))
     publish_raw_zone(newest.select(*LAKE_COLUMNS), lake_path)
     log_file_versions(fresh, f"{database}.applied_files")
@@ -118,7 +118,7 @@ def refresh_trip_warehouse(
     views = publish_report_views(spark, target, database)
     parts = [
         report.select(F.lit("ingest").alias("stage"), F.col("source_file").alias("name"), "status", "row_count"),
-        broadcast_if_small(replaced).select(F.lit("upsert").alias("stage"), F.col("source_file").alias("name"), F.lit("replaced").alias("status"), "row_count"),
+        replaced.select(F.lit("upsert").alias("stage"), F.col("source_file").alias("name"), F.lit("replaced").alias("status"), "row_count"),
         rebuilt.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit("table").alias("stage"),
             F.lit(target).alias("name"),

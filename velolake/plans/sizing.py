@@ -1,4 +1,4 @@
-"""Size checks that decide when a join side may be broadcast, and write-mode helpers."""
+"""Write-mode helpers, stored intermediate results and the spreading of narrow inputs."""
 
 from __future__ import annotations
 
@@ -6,21 +6,6 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows a side may hold to be broadcast. Member listings, header tables and
-# station lists stay far below this; beyond it the join stays a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
-    side turns out to be large; a large side is then joined by a shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 @contextmanager

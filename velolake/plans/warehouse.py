@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.plans.sizing import broadcast_if_small, insert_overwrite_partitions, materialize
+from velolake.plans.sizing import insert_overwrite_partitions, materialize
 from velolake.schema import LAKE_COLUMNS, LAKE_SCHEMA, TRIP_COLUMNS
 from velolake.sources.lake import read_lake
 
@@ -112,7 +112,7 @@ def create_clustered_trip_table(df: DataFrame, table: str, cluster_by=CLUSTER_CO
 def latest_versions(updates: DataFrame) -> DataFrame:
     """The rows of the newest delivered version of each re-delivered source file."""
     newest = updates.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
-    return updates.join(broadcast_if_small(newest), ["source_file", "delivered_at"], "left_semi")
+    return updates.join(newest, ["source_file", "delivered_at"], "left_semi")
 
 
 def delivery_diff(lake: DataFrame, updates: DataFrame) -> DataFrame:
@@ -127,8 +127,7 @@ def delivery_diff(lake: DataFrame, updates: DataFrame) -> DataFrame:
     versions = updates.select("source_file", "delivered_at").distinct()
     # Numbering runs over the few versions of one file, not over rows.
     numbered = versions.withColumn("seq", F.row_number().over(Window.partitionBy("source_file").orderBy("delivered_at")))
-    numbered = broadcast_if_small(numbered)
-    files = broadcast_if_small(versions.select("source_file").distinct())
+    files = versions.select("source_file").distinct()
     base = lake.join(files, "source_file", "left_semi").select("source_file", F.lit(0).alias("seq"), "started_at_date", "ride_id")
     newer = updates.join(numbered, ["source_file", "delivered_at"]).select("source_file", "seq", "started_at_date", "ride_id")
     # Narrow rows (file, version, date, ride) are stored once and read by all three comparisons.
@@ -196,7 +195,7 @@ def _date_filter(dates) -> F.Column:
 
 def dates_of_files(lake: DataFrame, files: DataFrame) -> list:
     """Distinct start dates (null included) of the lake rows of ``files``; bounded by calendar days."""
-    rows = lake.join(broadcast_if_small(files.select("source_file").distinct()), "source_file", "left_semi")
+    rows = lake.join(files.select("source_file").distinct(), "source_file", "left_semi")
     return [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
 
 

@@ -23,7 +23,7 @@ from velolake.functions.text import (
     strip_bom,
     strip_line_end,
 )
-from velolake.plans.sizing import broadcast_if_small, materialize, spread
+from velolake.plans.sizing import materialize, spread
 from velolake.schema import (
     COORDINATE_COLUMNS,
     EXTRA_COLUMNS,
@@ -113,7 +113,7 @@ class MemberScan:
     report: DataFrame
 
     def good_lines(self) -> DataFrame:
-        ok = broadcast_if_small(self.report.where(F.col("status") == "ok").select("source_file"))
+        ok = self.report.where(F.col("status") == "ok").select("source_file")
         return self.parsed.join(ok, "source_file", "left_semi")
 
     def rows(self) -> DataFrame:
@@ -121,15 +121,16 @@ class MemberScan:
         return trip_rows(self.good_lines())
 
 
-def scan_members(members: DataFrame, lines: DataFrame) -> MemberScan:
+def scan_members(members: DataFrame, lines: DataFrame, store_lines: bool = False) -> MemberScan:
     """Plan one ingest: current members, their headers, their parsed data lines and the load report.
 
     The member list and the header table (one row each per member) are
     checkpointed, so every later step reads them instead of re-scanning the
-    listing and the lines.
+    listing and the lines. With ``store_lines`` the split lines are stored too:
+    each line is then parsed once, however often the report and the rows are read.
     """
     considered = materialize(discover_csv_members(members))
-    keys = broadcast_if_small(considered.select(*MEMBER_KEY, "source_file"))
+    keys = considered.select(*MEMBER_KEY, "source_file")
     lines = lines.select(*MEMBER_KEY, "line_no", "line")
 
     # Header lines are few (one per member): read them without spreading.
@@ -151,7 +152,9 @@ def scan_members(members: DataFrame, lines: DataFrame) -> MemberScan:
     data_lines = spread(lines.where(F.col("line_no") > 1)).join(keys, MEMBER_KEY).drop(*MEMBER_KEY)
     fields = csv_fields(strip_line_end(F.col("line")))
     data = data_lines.select("source_file", "line_no", fields.alias("fields"))
-    hdr = broadcast_if_small(headers.drop("raw_names"))
+    if store_lines:
+        data = materialize(data)
+    hdr = headers.drop("raw_names")
     parsed = data.join(hdr, "source_file")
     beyond = F.slice("fields", F.col("n_fields") + 1, F.greatest(F.size("fields") - F.col("n_fields"), F.lit(0)))
     parsed = parsed.withColumn("surplus", F.size(F.array_remove(beyond, F.lit(""))) > 0)
@@ -216,7 +219,7 @@ def member_line_stats(lines: DataFrame, members: DataFrame) -> DataFrame:
         F.max("_len").cast("int").alias("max_chars"),
         F.sum(F.col("_c") * F.col("_cr")).cast("bigint").alias("crlf_lines"),
     )
-    names = broadcast_if_small(members.select(*MEMBER_KEY, "archive_name").distinct())
+    names = members.select(*MEMBER_KEY, "archive_name").distinct()
     return stats.join(names, MEMBER_KEY, "left").select(
         "delivery_id", "member_path", "archive_name", "lines", "repeated_lines", "max_chars", "crlf_lines"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake.plans.ingest import fresh_member_versions, ingest_into_table, log_member_versions
-from velolake.plans.sizing import broadcast_if_small, insert_overwrite_partitions
+from velolake.plans.sizing import insert_overwrite_partitions
 from velolake.plans.warehouse import latest_versions, publish_raw_zone
 from velolake.schema import INGEST_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
 from velolake.streaming.sinks import create_table_like
@@ -112,7 +112,7 @@ def stream_ingest_trip_files(
         fresh = fresh_member_versions(batch, versions_table)
         if fresh.isEmpty():
             return
-        entries = batch.join(broadcast_if_small(fresh.select("delivery_id", "member_path")), ["delivery_id", "member_path"], "left_semi")
+        entries = batch.join(fresh.select("delivery_id", "member_path"), ["delivery_id", "member_path"], "left_semi")
         # A batch names few deliveries: filtering the lines on their ids as
         # literals pushes the filter into the Parquet scan, so row groups of
         # other deliveries are skipped instead of read every batch.
