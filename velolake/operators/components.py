@@ -22,12 +22,20 @@ def _pull_smaller(links: DataFrame) -> DataFrame:
     return below.union(least.select("a", F.col("_m").alias("b"))).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour and no larger ones, or larger ones only."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("_up"), F.lit(0).alias("_down"))
+    ends = ends.union(links.select(F.col("b"), F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("_up").alias("_up"), F.max("_down").alias("_down"))
+    return nodes.where("_up > 1 or _up = 1 and _down = 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each node of the links (``a``, ``b``) with the smallest node that it reaches, as (``node``, ``component``).
 
     Every round links a node's neighbours to its smallest neighbour, first
-    upwards and then downwards, until the links no longer change; each component
-    is then a star around its smallest node. Rounds grow with the logarithm of a
+    upwards and then downwards, until each component is a star around its
+    smallest node. Rounds grow with the logarithm of a
     component's longest path, links never multiply, and there is no limit on
     rounds. Null ends and self-links are ignored, except that a self-link names a
     node that may stand alone.
@@ -35,10 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     known = links.select("a", "b").where("a is not null and b is not null")
     alone = known.where("a = b").select(F.col("a").alias("node")).distinct()
     stars = materialize(known.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    mark = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")))
-    before = None
-    while (now := tuple(stars.agg(mark).first()[0])) != before and now[0]:
-        before = now
+    while not _all_stars(stars):
         stars = materialize(_pull_smaller(_pull_larger(stars)))
     nodes = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
