@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duckdb_for
 
 from velolake import jobs
-from velolake.operators import durations, flows, quality, reports, stations, volume
+from velolake.operators import durations, fleet, flows, quality, reports, stations, volume
 from velolake.plans import refresh, warehouse
 from velolake.sources import archives
 from velolake.streaming import volume as stream_volume
@@ -69,6 +69,11 @@ CASES = {
     "rider_type_duration_mix": volume.RIDER_TYPE_DURATION_MIX_SQL,
     "station_weekly_summary": durations.STATION_WEEKLY_SUMMARY_SQL,
     "stream_quarantine_trips": quality.QUARANTINE_INVALID_TRIPS_SQL,
+    "bikes_in_use": fleet.BIKES_IN_USE_SQL,
+    "station_hourly_availability": fleet.STATION_HOURLY_AVAILABILITY_SQL,
+    "trip_summary_cube": fleet.TRIP_SUMMARY_CUBE_SQL,
+    "repair_station_ids": stations.REPAIR_STATION_IDS_SQL,
+    "warehouse_drift": warehouse.WAREHOUSE_DRIFT_SQL,
 }
 
 

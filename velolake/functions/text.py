@@ -64,12 +64,21 @@ def null_if_token(value: Column) -> Column:
     return F.when(is_null_token(value) | value.isNull(), F.lit(None).cast("string")).otherwise(value)
 
 
-def parse_trip_time(text: Column) -> Column:
+def parse_trip_time(text: Column, formats: tuple[str, ...] | None = None) -> Column:
     """Wall-clock timestamp_ntz of a CSV time text, or null when it fits no accepted form.
 
+    The ISO form is tried first, then the month-first form of the exports or,
+    where given, each of ``formats`` (Spark datetime patterns) in order.
+
     Impossible dates or times (2025-02-30, 24:00) give null; blanks around the
     text make it unparsable. No time zone is involved.
     """
+    if formats is not None:
+        parsed = F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+        for pattern in map(F.lit, formats):
+            # to_timestamp_ntz fails on other texts, so only texts that fit reach it.
+            parsed = F.coalesce(parsed, F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern)))
+        return parsed
     us = F.regexp_replace(text, US_TIME_PATTERN, "$3-$1-$2 $4:$5:00")
     return (
         F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.operators import approx, durations, flows, graph, quality, reports, stations, volume
+from velolake.operators import approx, durations, fleet, flows, graph, quality, reports, stations, volume
 from velolake.plans import warehouse
-from velolake.plans.ingest import ingest_trip_archives as run_ingest
+from velolake.plans.ingest import ingest_into_table
 from velolake.plans.refresh import publish_report_views as run_publish_views
 from velolake.plans.refresh import refresh_trip_warehouse as run_refresh
 from velolake.schema import INGEST_COLUMNS, LAKE_COLUMNS, TRIP_COLUMNS
@@ -156,6 +156,29 @@ def station_id_format_audit(spark, data_dir):
     return stations.station_id_format_audit(trips(spark, data_dir))
 
 
+def bikes_in_use(spark, data_dir):
+    return fleet.bikes_in_use(trips(spark, data_dir))
+
+
+def station_hourly_availability(spark, data_dir):
+    return fleet.station_hourly_availability(trips(spark, data_dir))
+
+
+def trip_summary_cube(spark, data_dir):
+    """The dashboard's summary, written as a table and read back."""
+    db = new_database(spark, new_run_folder(spark, "summary"), "summary")
+    fleet.trip_summary_cube(trips(spark, data_dir)).write.mode("overwrite").saveAsTable(f"{db}.trip_summary")
+    return spark.table(f"{db}.trip_summary")
+
+
+def bike_relocations(spark, data_dir):
+    return fleet.bike_relocations(_scan(spark, data_dir, store_lines=True).rows())
+
+
+def repair_station_ids(spark, data_dir):
+    return stations.repair_station_ids(trips(spark, data_dir)).select(*LAKE_COLUMNS)
+
+
 def station_net_flow(spark, data_dir):
     return flows.station_net_flow(trips(spark, data_dir))
 
@@ -267,13 +290,21 @@ def bad_file_report(spark, data_dir):
     return _scan(spark, data_dir).report
 
 
-def ingest_trip_archives(spark, data_dir):
-    """Ingest every delivered archive into a fresh raw zone and read it back."""
-    run = new_run_folder(spark, "ingest")
-    lake = f"{run}/raw"
+def _ingest(spark, data_dir, label, all_columns=False):
+    db = new_database(spark, new_run_folder(spark, label), label)
     members, lines = read_table(spark, data_dir, "archive_members"), read_table(spark, data_dir, "trip_lines")
-    run_ingest(members, lines, lake)
-    return read_lake(spark, lake, INGEST_COLUMNS)
+    ingest_into_table(members, lines, f"{db}.raw_zone", f"{db}.member_reports", all_columns)
+    return spark.table(f"{db}.raw_zone")
+
+
+def ingest_trip_archives(spark, data_dir):
+    """Ingest every delivered archive into a fresh raw zone, store the bad-file report and read the rows back."""
+    return _ingest(spark, data_dir, "ingest").select(*INGEST_COLUMNS)
+
+
+def ingest_all_columns(spark, data_dir):
+    """Like ``ingest_trip_archives``, keeping whatever columns a member adds."""
+    return _ingest(spark, data_dir, "ingest_all", all_columns=True).select(*LAKE_COLUMNS, "extra_columns")
 
 
 # Warehouse tables.
@@ -309,6 +340,12 @@ def upsert_raw_zone(spark, data_dir):
     return read_lake(spark, lake)
 
 
+def warehouse_drift(spark, data_dir):
+    """Rows that the warehouse table, built before the re-deliveries, holds wrongly or lacks."""
+    table = load_partitioned_trips(spark, data_dir)
+    return quality.table_drift(table, upsert_raw_zone(spark, data_dir))
+
+
 def delivery_diff(spark, data_dir):
     return warehouse.delivery_diff(trips(spark, data_dir), read_table(spark, data_dir, "trip_updates"))
 

@@ -146,6 +146,19 @@ SELECT {_ALL},
 FROM trips_raw
 """
 
+def table_drift(table: DataFrame, lake: DataFrame) -> DataFrame:
+    """Per start date: rows of each side, rows that only ``table`` holds and rows that it lacks; repeats count."""
+    side = lambda df, held, wanted: df.select(*TRIP_COLUMNS, F.lit(held).alias("_held"), F.lit(wanted).alias("_wanted"))
+    rows = side(table, 1, 0).union(side(lake, 0, 1)).groupBy(*TRIP_COLUMNS).agg(F.sum("_held").alias("_held"), F.sum("_wanted").alias("_wanted"))
+    more = F.col("_held") - F.col("_wanted")
+    return rows.groupBy("started_at_date").agg(
+        F.sum("_held").alias("table_rows"),
+        F.sum("_wanted").alias("lake_rows"),
+        F.sum(F.greatest(more, F.lit(0))).alias("stale_rows"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("missing_rows"),
+    )
+
+
 DATA_QUALITY_PROFILE_SQL = f"""
 SELECT source_file, column_name, row_count, null_count FROM (
   SELECT source_file, count(*) AS row_count,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from velolake.functions.trips import ratio
 from velolake.operators.reports import filter_analysis_period
 from velolake.operators.sql_common import PERIOD_TRIPS
+from velolake.plans.sizing import materialize
 
 def _rows():
     return F.count(F.lit(1))
@@ -166,6 +167,33 @@ def station_id_format_audit(trips: DataFrame) -> DataFrame:
     )
 
 
+def repair_station_ids(trips: DataFrame) -> DataFrame:
+    """Trips whose station ids are restored where a float round trip mangled them.
+
+    An id that looks like a printed float (5329.1, 42.0) becomes the one known id
+    of equal value that does not (5329.10, 0042); with none or several it stays.
+    """
+    ids = trips.select(F.explode(F.array_distinct(F.array("start_station_id", "end_station_id"))).alias("_id")).distinct()
+    whole, decimals = F.substring_index("_id", ".", 1), F.regexp_extract("_id", r"\.([0-9]+)\z", 1)
+    value = F.concat_ws(".", F.regexp_replace(whole, "^0+", ""), F.regexp_replace(decimals, r"0+\z", ""))
+    numeric = ids.where(F.col("_id").rlike(r"^[0-9]+(\.[0-9]+)?\z")).withColumn("_value", value)
+    printed = F.col("_id").rlike(r"^(0|[1-9][0-9]*)\.(0|[0-9]*[1-9])\z")
+    true_ids = numeric.where(~printed).groupBy("_value").agg(F.min("_id").alias("_true"), F.count(F.lit(1)).alias("_n")).where("_n = 1")
+    repairs = materialize(numeric.where(printed).join(true_ids, "_value").select("_id", "_true"))
+    for c in ("start_station_id", "end_station_id"):
+        trips = trips.join(repairs, F.col(c) == F.col("_id"), "left").withColumn(c, F.coalesce("_true", c)).drop("_id", "_true")
+    return trips
+
+
+REPAIR_STATION_IDS_SQL = r"""
+WITH ids AS (SELECT start_station_id AS id FROM trips_raw UNION SELECT end_station_id FROM trips_raw),
+n AS (SELECT id, CAST(id AS DECIMAL(38, 12)) AS v, regexp_full_match(id, '(0|[1-9][0-9]*)\.(0|[0-9]*[1-9])') AS printed
+      FROM ids WHERE regexp_full_match(id, '[0-9]+(\.[0-9]+)?')),
+r AS (SELECT p.id, min(t.id) AS good FROM n p JOIN n t ON p.v = t.v AND p.printed AND NOT t.printed GROUP BY p.id HAVING count(*) = 1)
+SELECT t.* REPLACE (coalesce(a.good, start_station_id) AS start_station_id, coalesce(b.good, end_station_id) AS end_station_id)
+FROM trips_raw t LEFT JOIN r a ON a.id = start_station_id LEFT JOIN r b ON b.id = end_station_id
+"""
+
 _OCCURRENCES_SQL = """
 (SELECT start_station_id AS station_id, start_station_name AS station_name, started_at, source_file
    FROM trips_raw WHERE start_station_id IS NOT NULL

@@ -28,17 +28,25 @@ def ingest_trip_archives(members: DataFrame, lines: DataFrame, lake_path: str, c
     return scan.report
 
 
-def ingest_into_table(members: DataFrame, lines: DataFrame, raw_table: str) -> DataFrame:
+def ingest_into_table(members: DataFrame, lines: DataFrame, raw_table: str, report_table: str | None = None, all_columns: bool = False) -> DataFrame:
     """Like ``ingest_trip_archives``, into a managed catalog table partitioned by source_file.
 
     Good members replace their partitions. A member whose newest version is
     bad or holds no data lines gives no rows, so its partition is dropped: rows of an older version
-    loaded by an earlier run do not survive. Returns the bad-file report.
+    loaded by an earlier run do not survive. The table is created where it is
+    missing. With ``all_columns`` the columns that a member adds are kept as
+    text in ``extra_columns``. Returns the bad-file report; ``report_table``
+    keeps that of the last ingest.
     """
     spark = members.sparkSession
     scan = scan_members(members, lines, store_lines=True)
     scan.report = materialize(scan.report)
-    insert_overwrite_partitions(scan.rows(), raw_table)
+    rows = scan.rows_with_all_columns() if all_columns else scan.rows()
+    if not spark.catalog.tableExists(raw_table):
+        spark.createDataFrame([], rows.schema).write.partitionBy("source_file").saveAsTable(raw_table)
+    insert_overwrite_partitions(rows.hint("rebalance", "source_file"), raw_table)
+    if report_table:
+        scan.report.write.mode("overwrite").saveAsTable(report_table)
     drop_partitions(spark, raw_table, "source_file", scan.report.where((F.col("status") == "failed") | (F.coalesce("row_count", F.lit(0)) == 0)).select("source_file"))
     return scan.report
 

@@ -275,3 +275,13 @@ FROM s
 LEFT JOIN n p ON p.source_file = s.source_file AND p.seq = s.seq - 1
 LEFT JOIN n q ON q.source_file = s.source_file AND q.seq = s.seq
 """
+
+WAREHOUSE_DRIFT_SQL = f"""
+WITH t AS ({PARTITIONED_TRIPS_SQL}), l AS ({REFRESHED_PARTITIONED_TRIPS_SQL}),
+sides AS (SELECT started_at_date, 1 AS t, 0 AS l, 0 AS s, 0 AS m FROM t
+          UNION ALL SELECT started_at_date, 0, 1, 0, 0 FROM l
+          UNION ALL SELECT started_at_date, 0, 0, 1, 0 FROM (SELECT * FROM t EXCEPT ALL SELECT * FROM l)
+          UNION ALL SELECT started_at_date, 0, 0, 0, 1 FROM (SELECT * FROM l EXCEPT ALL SELECT * FROM t))
+SELECT started_at_date, sum(t) AS table_rows, sum(l) AS lake_rows, sum(s) AS stale_rows, sum(m) AS missing_rows
+FROM sides GROUP BY started_at_date
+"""

@@ -120,6 +120,10 @@ class MemberScan:
         """Clean trip rows of every good member: one per data line, repeats kept."""
         return trip_rows(self.good_lines())
 
+    def rows_with_all_columns(self) -> DataFrame:
+        """Like ``rows``, with every non-standard column of a row's member as text in ``extra_columns``."""
+        return trip_rows(self.good_lines(), extra_columns()).drop(*EXTRA_COLUMNS)
+
 
 def scan_members(members: DataFrame, lines: DataFrame, store_lines: bool = False) -> MemberScan:
     """Plan one ingest: current members, their headers, their parsed data lines and the load report.
@@ -185,8 +189,14 @@ def field_of(name: str) -> Column:
     return null_if_token(F.when(pos > 0, F.try_element_at("fields", pos)))
 
 
-def trip_rows(parsed: DataFrame) -> DataFrame:
-    """Typed trip rows from parsed lines: times parsed, coordinates as doubles, the rest as text."""
+def extra_columns() -> Column:
+    """Names and texts of a parsed line's columns beyond the standard ones, by name; empty where there are none."""
+    fields = F.transform("names", lambda name, i: F.struct(name.alias("name"), null_if_token(F.try_element_at("fields", i + 1)).alias("value")))
+    return F.array_sort(F.filter(fields, lambda field: ~field["name"].isin(*STANDARD_COLUMNS))).alias("extra_columns")
+
+
+def trip_rows(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Typed trip rows from parsed lines: times parsed, coordinates as doubles, the rest as text; ``more`` columns follow."""
     out = []
     for c in INGEST_COLUMNS:
         if c == "source_file":
@@ -199,7 +209,7 @@ def trip_rows(parsed: DataFrame) -> DataFrame:
             out.append(field_of(c).try_cast("double").alias(c))
         else:
             out.append(field_of(c).alias(c))
-    return parsed.select(*out)
+    return parsed.select(*out, *more)
 
 
 def member_line_stats(lines: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from velolake.schema import LAKE_COLUMNS, TRIP_COLUMNS, struct_of
+from velolake.functions.text import parse_trip_time
+from velolake.schema import LAKE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS, struct_of
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,3 +46,12 @@ def trip_columns(df: DataFrame) -> DataFrame:
 def sort_columns(df: DataFrame) -> DataFrame:
     """The same rows with columns ordered by name (code-point order), as the converter stores them."""
     return df.select(*[df[f"`{c}`"] for c in sorted(df.columns)])
+
+
+def parse_time_columns(texts: DataFrame, formats: tuple[str, ...]) -> DataFrame:
+    """Start and end times parsed from text, each by the ISO form or the first of ``formats`` that fits it.
+
+    A text that fits none gives null and its row stays. The start date follows as ``started_at_date``.
+    """
+    parsed = texts.withColumns({c: parse_trip_time(F.col(c), formats) for c in TIME_COLUMNS})
+    return parsed.withColumn("started_at_date", F.to_date("started_at"))
