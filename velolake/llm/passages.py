@@ -51,12 +51,27 @@ def digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return summed ^ (summed >> np.uint64(29))
 
 
+def by_first_holder(start: int, end: int, first: np.ndarray, own: int, enough) -> list[tuple[int, int, int]]:
+    """The chunks from ``start`` to ``end`` as (start, end, holder), split where the ``first`` holder changes.
+
+    Neighbouring chunks of earlier documents that are not ``enough`` together go to ``own``.
+    """
+    edges = np.flatnonzero(np.diff((first < own).astype(np.int8), prepend=np.int8(0), append=np.int8(0)))
+    for a, b in zip(edges[::2], edges[1::2]):
+        if not enough(start + a, start + b):
+            first[a:b] = own
+    borders = [0, *(np.flatnonzero(np.diff(first)) + 1).tolist(), end - start]
+    return [(start + a, start + b, int(first[a])) for a, b in zip(borders, borders[1:])]
+
+
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents that share a passage with another one, with their ``passages``.
 
-    A passage is a run of chunks that other documents hold too, with ``least_words``
-    words or more, as (start, end, first_doc): byte offsets into the UTF-8 text, and
-    the smallest ``doc_id`` that holds its first chunk. The ends are those of whole
+    A run of chunks that other documents hold too, with ``least_words`` words or
+    more, gives a passage for each first holder in it, as (start, end, first_doc):
+    byte offsets into the UTF-8 text, and the smallest ``doc_id`` that holds all its
+    chunks. What earlier documents hold of a run counts as the document's own where it
+    is too short for a passage, so that a first copy keeps the phrases it shares. The ends are those of whole
     chunks, so a few words at either end of a repeat stay outside. Repeats within one
     document alone do not count. Null and empty texts have no passages; a repeated
     row is the same document.
@@ -122,10 +137,12 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
             end += len(lengths)
             edges = np.flatnonzero(np.diff(shared[mine].astype(np.int8), prepend=np.int8(0), append=np.int8(0)))
             starts, total = np.append(np.cumsum(lengths) - lengths, size), np.append(0, np.cumsum(words))
+            enough = lambda a, b: total[b] - total[a] >= least_words
             spans = [
-                {"start": int(starts[a]), "end": int(starts[b]), "first_doc": int(first[mine[a]])}
-                for a, b in zip(edges[::2], edges[1::2])
-                if total[b] - total[a] >= least_words
+                {"start": int(starts[a]), "end": int(starts[b]), "first_doc": holder}
+                for run in zip(edges[::2], edges[1::2])
+                if enough(*run)
+                for a, b, holder in by_first_holder(*run, first[mine[run[0] : run[1]]], key, enough)
             ]
             if spans:
                 out.append((key, spans))
