@@ -13,6 +13,8 @@ from velolake.llm.exchange import exchange, from_planes, home_count, planes
 REACH = 12
 # Repeated chunks in a row that hold this many words are a passage.
 LEAST_WORDS = 25
+# So do chunks of as many characters as these words have: some scripts put no blanks between words.
+WORD_CHARACTERS = 6
 
 _random = np.random.default_rng(2024)
 GEAR = _random.integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -68,7 +70,7 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     """The documents that share a passage with another one, with their ``passages``.
 
     A run of chunks that other documents hold too, with ``least_words`` words or
-    more, gives a passage for each first holder in it, as (start, end, first_doc):
+    more, or as many characters as such words have, gives a passage for each first holder in it, as (start, end, first_doc):
     byte offsets into the UTF-8 text, and the smallest ``doc_id`` that holds all its
     chunks. What earlier documents hold of a run counts as the document's own where it
     is too short for a passage, so that a first copy keeps the phrases it shares. The ends are those of whole
@@ -91,8 +93,9 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
             starts = cut(even)
             found = digests(even, starts)
             words = np.add.reduceat(even == 32, starts, dtype=np.int64)
+            characters = np.add.reduceat(even & 0xC0 != 0x80, starts, dtype=np.int64)
             starts = plain[starts]
-            info.append((key, len(data), planes(np.diff(starts, append=len(data))), planes(words)))
+            info.append((key, len(data), planes(np.diff(starts, append=len(data))), planes(words), planes(characters)))
             chunks.append(found)
             owners.append(np.full(len(found), len(key_of)))
             key_of.append(key)
@@ -131,13 +134,14 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
             where = from_planes(places[home])[from_planes(where)]
             shared[where], first[where] = True, low
         at, out, end = from_planes(at), [], 0
-        for key, size, lengths, words in info:
-            lengths, words = from_planes(lengths).astype(np.int64), from_planes(words).astype(np.int64)
+        for key, size, *counts in info:
+            lengths, words, characters = (from_planes(c).astype(np.int64) for c in counts)
             mine = at[end : end + len(lengths)]
             end += len(lengths)
             edges = np.flatnonzero(np.diff(shared[mine].astype(np.int8), prepend=np.int8(0), append=np.int8(0)))
-            starts, total = np.append(np.cumsum(lengths) - lengths, size), np.append(0, np.cumsum(words))
-            enough = lambda a, b: total[b] - total[a] >= least_words
+            starts = np.append(np.cumsum(lengths) - lengths, size)
+            words, characters = np.append(0, np.cumsum(words)), np.append(0, np.cumsum(characters))
+            enough = lambda a, b: words[b] - words[a] >= least_words or characters[b] - characters[a] >= least_words * WORD_CHARACTERS
             spans = [
                 {"start": int(starts[a]), "end": int(starts[b]), "first_doc": holder}
                 for run in zip(edges[::2], edges[1::2])
