@@ -17,17 +17,20 @@ SHAPES = {
 }
 _ASSIGN_HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-# A credential word, what may join it to its value, and the value.
+_WORD = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|bearer|login|pin)(?:[_-]?[0-9]+|[_-][a-z0-9]+)*"
+# A credential word, also as part of a longer name, what joins it to its value, and the value. The search resumes after the name,
+# as the value may be another credential word with the real value behind it.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|bearer|login|pin)\b"""
-    r"""["']?(?:\x20+(?:is|was))?\x20*(?:[:=]|=>|\x20)\x20*["']?([^\s"'<>,;]+)""",
+    _WORD + r"""(?![a-z0-9_])(?=["']?(?:\x20+(?:is|was))?[\x20\t]*(=>|:=|==|[:=]|[\x20\t])[\x20\t]*["']?([^\s"'<>,;]+))""",
     re.A | re.I,
 )
+_NAMED = re.compile(r"[a-z0-9_.-]*?" + _WORD + r"""["']?[:=]["']?[^\s"'<>,;]""", re.A | re.I)
 _CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "api", "credential", "bearer", "login", "pin")
 
 # Values that take at least this many guesses (as a power of ten) count as secrets.
 LEAST_LOG10_GUESSES = 10.0
-LEAST_VALUE_LENGTH = 8
+# Values that only a blank joins to the word are prose if they are shorter or letters alone.
+LEAST_PROSE_LENGTH = 8
 
 # Words that guessers try first, most common first.
 COMMON_WORDS = (
@@ -103,14 +106,20 @@ def text_secrets(text: str) -> list[tuple[str, int, int]]:
             continue
         found += [(m.start(), order, kind, m.end()) for m in pattern.finditer(text) if len(m[group]) >= least]
     if any(h in lower for h in _CONTEXT_HINTS):
-        taken = sorted((start, end) for start, _, _, end in found)
+        taken = [(start, end) for start, _, _, end in found]
         for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if end - start < LEAST_VALUE_LENGTH or any(a < end and start < b for a, b in taken):
+            start, end = m.span(2)
+            if m[1].isspace() and (end - start < LEAST_PROSE_LENGTH or m[2].strip(".:!?()").isalpha() or _NAMED.match(text, start, end)):
                 continue
-            # Letters alone are prose unless something else marks the value.
-            if not m[1].strip(".:!?()").isalpha() and log10_guesses(m[1]) >= LEAST_LOG10_GUESSES:
-                found.append((start, len(SHAPES), "guess", end))
+            inside = sorted((a, b) for a, b in taken if a < end and start < b)
+            # What a span covers in part is a secret as a whole.
+            if not inside and log10_guesses(m[2]) < LEAST_LOG10_GUESSES:
+                continue
+            for a, b in [*inside, (end, end)]:
+                if text[start:a].strip(".:?()[]{}"):
+                    found.append((start, len(SHAPES), "guess", a))
+                    taken.append((start, a))
+                start = max(start, b)
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
@@ -134,8 +143,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``secrets``: an array of (kind, start, end), in code points.
 
     Kinds ``assign``, ``access`` and ``hex`` are known shapes; ``guess`` is a value
-    beside a credential word that would take many guesses and that no shape
-    covers. A null or empty text has none; repeated rows give repeated results.
+    beside a credential word that would take many guesses, or what a shape leaves
+    of it. A null or empty text has none; repeated rows give repeated results.
     """
     return _with_secrets(
         documents.select("doc_id", "text"),
@@ -153,7 +162,8 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
         parts, end = [], 0
         for _, start, stop in found:
             if stop > end:
-                parts += [text[end:start], mask] if start >= end else []
+                # Spans that touch or overlap are one secret.
+                parts += [text[end:start], mask] if start > end or not parts else []
                 end = stop
         return {"_masked": "".join([*parts, text[end:]])}
 
