@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from velolake.plans.sizing import materialize
 
-# Share of trust that a link passes on, and the most links that it travels; what would go further is below half a percent.
-DAMPING, WALK = 0.5, 8
+# Share of trust that a link passes on, and the share of its rank that a host may still gain once ranks count as settled.
+DAMPING, SETTLED = 0.5, 1e-4
 # A host is blocked once distrust makes up more than this share of what reaches it.
 MOST_DISTRUST = 0.5
 _LINK = r"""(?i)\bhref\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
@@ -58,18 +58,21 @@ def host_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     Trust follows the links and starts from trusted seeds by their weight;
     distrust follows them backwards from blocked seeds, since who links to a
-    blocked host is suspect.
+    blocked host is suspect. Both travel until they reach no new host and all
+    ranks have settled, since a far host is judged by their ratio, however small they are.
     """
     both = links.select(F.lit("trust").alias("kind"), "a", "b", "weight").union(links.select(F.lit("distrust"), "b", "a", "weight"))
     out = both.groupBy("kind", "a").agg(F.sum("weight").alias("_all"))
     shares = materialize(both.join(out, ["kind", "a"]).select("kind", F.col("a").alias("host"), "b", (F.col("weight") / F.col("_all")).alias("share")))
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trust").cast("double"), F.lit("distrust"), F.col("distrust").cast("double"))).alias("kind", "n")).where("n > 0")
     total = start.groupBy("kind").agg(F.sum("n").alias("_n"))
-    start = materialize(start.join(total, "kind").select("kind", "host", (F.col("n") / F.col("_n") * (1 - DAMPING)).alias("rank")))
-    ranks = start
-    for _ in range(WALK):
-        passed = ranks.join(shares, ["kind", "host"]).select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        ranks = materialize(passed.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+    rank = F.col("n") / F.col("_n") * (1 - DAMPING)
+    ranks = materialize(start.join(total, "kind").select("kind", "host", rank.alias("rank"), rank.alias("gain")))
+    # A host reached for the first time has gained its whole rank.
+    while not ranks.where(F.col("gain") > SETTLED * F.col("rank")).isEmpty():
+        passed = ranks.where("gain > 0").join(shares, ["kind", "host"]).select("kind", F.col("b").alias("host"), F.lit(0.0).alias("rank"), (F.col("gain") * F.col("share") * DAMPING).alias("gain"))
+        summed = passed.union(ranks.withColumn("gain", F.lit(0.0))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("gain").alias("gain"))
+        ranks = materialize(summed.withColumn("rank", F.col("rank") + F.col("gain")))
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
