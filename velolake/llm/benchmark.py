@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from velolake.plans.sizing import materialize
 
 WINDOW = 5
-# Share of a question's windows that a document must hold, and share of its slots that must be filled consistently.
+# Share of a question's words that a document must hold, and share of its slots that must be filled consistently.
 LEAST_SHARE = 0.8
+# Or so many windows at one offset: a quoted part of 20 words.
+LEAST_WINDOWS = 16
+# A document is compared word by word once it holds this share of a question's windows at one offset.
+LIKELY_SHARE = 0.1
 UNITS = "mm cm m km mg g kg t ml l s sec seconds min minutes h hours days weeks months years miles feet inches pounds dollars euros cents percent % $ € £".split()
 _MARKS = ".,;:!?()[]\"'*"
 
 
 def words(text: Column) -> Column:
-    """The words of a text, as white space separates them."""
-    return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), "\n\t\r\f\v", "     "), " "), lambda w: w != "")
+    """The words of a text, as white space separates them; neighbouring capitalised words are one name."""
+    joined = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)(\p{Lu}[^\s.,;:!?]*)\s+(?=\p{Lu})", "$1_")
+    return F.filter(F.split(F.translate(joined, "\n\t\r\f\v", "     "), " "), lambda w: w != "")
 
 
 def template_word(word: Column) -> Column:
@@ -35,10 +40,10 @@ def template_word(word: Column) -> Column:
     )
 
 
-def template_windows(codes: Column) -> Column:
-    """A hash of each WINDOW neighbouring template words, given their hashes."""
-    last = F.size(codes) - WINDOW
-    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(WINDOW))))
+def template_windows(codes: Column, size: int = WINDOW) -> Column:
+    """A hash of each ``size`` neighbouring words, given their hashes."""
+    last = F.size(codes) - size
+    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(size))))
     return F.when(last >= 0, windows).otherwise(F.array().cast("array<long>"))
 
 
@@ -47,35 +52,59 @@ def _windows(rows: DataFrame, key: str, place: str) -> DataFrame:
     return codes.select(key, F.posexplode(template_windows(F.col("_codes"))).alias(place, "window"))
 
 
+def _short_leaks(documents: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Items of fewer than WINDOW words, each searched as one window of the words themselves: so few slots would fit any text."""
+    plain = lambda rows, key: rows.select(key, F.transform(words(F.col("text")), lambda w: F.xxhash64(F.lower(F.btrim(w, F.lit(_MARKS))))).alias("_codes"))
+    short = materialize(plain(items, "item_id").where(F.size("_codes").between(1, WINDOW - 1)))
+    found = None
+    for (size,) in short.select(F.size("_codes")).distinct().collect():
+        window = lambda rows, key: rows.select(key, F.explode(F.array_distinct(template_windows(F.col("_codes"), size))).alias("window"))
+        held = window(plain(documents, "doc_id"), "doc_id").join(window(short.where(F.size("_codes") == size), "item_id"), "window").select("doc_id", "item_id").distinct()
+        found = held if found is None else found.union(held)
+    if found is None:
+        return None
+    slots = F.size(F.filter(words(F.col("text")), lambda w: template_word(w).startswith("<")))
+    return found.join(items.select("item_id", slots.alias("n_slots")), "item_id").select("doc_id", "item_id", F.lit(1.0).alias("share"), "n_slots", F.lit(0).alias("n_changed"))
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """The documents that hold a benchmark item, as (``doc_id``, ``item_id``, ``share``, ``n_slots``, ``n_changed``).
 
     Texts become templates: numbers, names and units are typed slots. Windows of
-    five template words are joined by hash; a document that holds ``least_share`` of
-    an item's windows is compared slot by slot, at the offset where most windows
-    match. One value of the item must always stand for one value of the document,
-    else the likeness is chance. ``n_changed`` slots hold another value than the
-    item's: 0 is a plain copy. Items of fewer than five words have no window and are
-    not searched; null and empty texts hold nothing; repeated rows are one document.
+    five template words, joined by hash, find the likely documents and the offsets at
+    which an item may stand there; words put in or left out move the offset. A document
+    holds an item if ``least_share`` of its words stand at these offsets, or a part as
+    long as LEAST_WINDOWS windows. One value of the item must always stand for one value
+    of the document, else the likeness is chance. ``n_changed`` slots hold another value
+    than the item's: 0 is a plain copy. Items of fewer than five words must be held word
+    for word; null and empty texts hold nothing; repeated rows are one document.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates(["item_id"])
     asked = materialize(_windows(items, "item_id", "_at"))
     sizes = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("_size"))
     hits = _windows(documents, "doc_id", "_in").join(asked, "window")
     # Matches at one offset first: there are few per document and item.
-    lined = hits.groupBy("doc_id", "item_id", (F.col("_in") - F.col("_at")).alias("_shift")).agg(F.collect_set("_at").alias("_found"))
-    found = lined.groupBy("doc_id", "item_id").agg(
-        F.max_by("_shift", F.struct(F.size("_found"), -F.col("_shift"))).alias("_shift"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_found")))).alias("_held"),
-    )
-    likely = found.join(sizes, "item_id").withColumn("share", F.col("_held") / F.col("_size")).where(F.col("share") >= least_share)
-    likely = materialize(likely.select("doc_id", "item_id", "_shift", "share"))
-    texts = documents.join(likely.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("_doc")).dropDuplicates(["doc_id"])
-    pairs = likely.join(texts, "doc_id").join(items.select("item_id", words(F.col("text")).alias("_item")), "item_id")
-    there = F.transform("_item", lambda w, i: F.struct(F.btrim(w, F.lit(_MARKS)).alias("asked"), F.btrim(F.get("_doc", i + F.col("_shift")), F.lit(_MARKS)).alias("held"), template_word(w).alias("kind")))
-    slots = pairs.withColumn("_slots", F.filter(there, lambda s: s["kind"].startswith("<") & s["held"].isNotNull()))
+    lined = hits.groupBy("doc_id", "item_id", (F.col("_in") - F.col("_at")).alias("_shift")).agg(F.count_distinct("_at").alias("_found"))
+    best_first = F.reverse(F.array_sort(F.collect_list(F.struct("_found", (-F.col("_shift")).alias("_back")))))
+    likely = lined.groupBy("doc_id", "item_id").agg(best_first.alias("_lines")).join(sizes, "item_id")
+    likely = materialize(likely.where(F.col("_lines")[0]["_found"] >= LIKELY_SHARE * F.col("_size")))
+    parts = lambda rows, key, name: rows.select(key, F.transform(words(F.col("text")), lambda w: F.struct(F.btrim(w, F.lit(_MARKS)).alias("word"), template_word(w).alias("kind"))).alias(name))
+    texts = materialize(parts(documents.join(likely.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id", "_doc"))
+    pairs = likely.join(texts, "doc_id").join(materialize(parts(items, "item_id", "_item")), "item_id")
+    # Offsets further away belong to another copy.
+    near = F.filter("_lines", lambda s: F.abs(s["_back"] - F.col("_lines")[0]["_back"]) <= WINDOW + F.col("_size") / WINDOW)
+    pairs = materialize(pairs.select("doc_id", "item_id", "_doc", "_item", F.col("_lines")[0]["_found"].alias("_run"), F.transform(near, lambda s: (-s["_back"]).cast("int")).alias("_shifts")))
+
+    def held(word: Column, i: Column) -> Column:
+        there = F.transform("_shifts", lambda s: F.when(i + s >= 0, F.get("_doc", i + s)))
+        return F.struct(word["word"].alias("asked"), word["kind"].alias("kind"), F.get(F.filter(there, lambda d: d["kind"] == word["kind"]), F.lit(0))["word"].alias("held"))
+
+    aligned = materialize(pairs.select("doc_id", "item_id", "_run", F.size("_item").alias("_words"), F.filter(F.transform("_item", held), lambda s: s["held"].isNotNull()).alias("_held")))
+    slots = aligned.withColumn("share", F.size("_held") / F.col("_words")).withColumn("_slots", F.filter("_held", lambda s: s["kind"].startswith("<")))
     names = F.size(F.array_distinct(F.transform("_slots", lambda s: s["asked"])))
     ways = F.size(F.array_distinct(F.transform("_slots", lambda s: F.struct(s["asked"], s["held"]))))
-    return slots.where(names >= least_share * ways).select(
+    long = slots.where(((F.col("share") >= least_share) | (F.col("_run") >= LEAST_WINDOWS)) & (names >= least_share * ways)).select(
         "doc_id", "item_id", "share", F.size("_slots").alias("n_slots"), F.size(F.filter("_slots", lambda s: s["asked"] != s["held"])).alias("n_changed")
     )
+    short = _short_leaks(documents, items)
+    return long if short is None else long.union(short)
