@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.llm import benchmark, bpe, language, mixing, near_texts, near_vectors, passages, secrets, urls
+from velolake.llm import benchmark, bpe, language, mixing, near_texts, near_vectors, passages, secrets, sentence_pieces, urls
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -35,6 +35,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.token_digests(_table(spark, data_dir, "documents"), ranks_file())
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as counts and digests."""
+    return sentence_pieces.piece_digests(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     return language.language_predictions(_table(spark, data_dir, "documents"))

@@ -17,7 +17,7 @@ SHAPES = {
 }
 _ASSIGN_HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-_WORD = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|bearer|login|pin)(?:[_-]?[0-9]+|[_-][a-z0-9]+)*"
+_WORD = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|credentials?|bearer|login|pin)(?:[_-][a-z0-9]++|[0-9]++)*+"
 # A credential word, also as part of a longer name, what joins it to its value, and the value. The search resumes after the name,
 # as the value may be another credential word with the real value behind it.
 CONTEXT = re.compile(
@@ -123,20 +123,17 @@ def text_secrets(text: str) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def _with_secrets(documents: DataFrame, schema: str, make) -> DataFrame:
-    """``documents`` with the columns that ``make(text, secrets)`` gives, for every text whole."""
+def _with_secrets(documents: DataFrame, make, kind: pa.DataType, schema: str, name: str) -> DataFrame:
+    """``documents`` with the column ``text`` replaced by ``name``, which holds ``make(text, secrets)`` for every text whole."""
+    at = documents.columns.index("text")
 
     def scan(batches):
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("_text"))
-            rows = [make(t, text_secrets(t or "")) for t in (x.as_py() for x in texts)]
-            added = pa.array(rows, pa.struct(fields))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added.flatten()], names=[*batch.schema.names[:-1], *(f.name for f in fields)])
+            made = pa.array([make(t, text_secrets(t or "")) for t in (x.as_py() for x in batch.column(at))], kind)
+            yield batch.set_column(at, name, made)
 
-    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    fields = [pa.field("secrets", span)] if schema.startswith("secrets") else [pa.field("_masked", pa.string())]
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.withColumn("_text", F.col("text")).mapInArrow(scan, f"{kept}, {schema}")
+    fields = [f"`{name}` {schema}" if f.name == "text" else f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
+    return documents.mapInArrow(scan, ", ".join(fields))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -146,11 +143,12 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     beside a credential word that would take many guesses, or what a shape leaves
     of it. A null or empty text has none; repeated rows give repeated results.
     """
+    spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     return _with_secrets(
         documents.select("doc_id", "text"),
-        "secrets array<struct<kind string, start int, end int>>",
-        lambda text, found: {"secrets": [{"kind": k, "start": a, "end": b} for k, a, b in found]},
-    ).select("doc_id", "secrets")
+        lambda text, found: [{"kind": k, "start": a, "end": b} for k, a, b in found],
+        spans, "array<struct<kind: string, start: int, end: int>>", "secrets",
+    )
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
@@ -158,16 +156,16 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     def masked(text, found):
         if not found:
-            return {"_masked": text}
+            return text
         parts, end = [], 0
         for _, start, stop in found:
             if stop > end:
                 # Spans that touch or overlap are one secret.
                 parts += [text[end:start], mask] if start > end or not parts else []
                 end = stop
-        return {"_masked": "".join([*parts, text[end:]])}
+        return "".join([*parts, text[end:]])
 
-    return _with_secrets(documents, "_masked string", masked).withColumn("text", F.col("_masked")).drop("_masked")
+    return _with_secrets(documents, masked, pa.string(), "string", "text")
 
 
 def secret_counts(documents: DataFrame) -> DataFrame:
