@@ -12,10 +12,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.exchange import text_blocks
+from velolake.llm.exchange import BLOCK_BYTES, text_blocks
 
 BLANK = "▁"  # stands for a blank in pieces
 NO_PAIR = np.int64(1) << 60
+MERGED_AT_ONCE = 200_000  # characters of distinct words in one flat array, which bounds its memory
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -185,7 +186,12 @@ def encode_texts(texts: list[str | None], table: MergeTable) -> list[np.ndarray]
     index: defaultdict[str, int] = defaultdict()
     index.default_factory = index.__len__
     orders = [array("q", map(index.__getitem__, _WORD.findall(BLANK + t.replace(" ", BLANK)))) if t else array("q") for t in texts]
-    ids, counts = merge_words(list(index), table)
+    words = list(index)
+    group = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // MERGED_AT_ONCE
+    cuts = np.flatnonzero(np.diff(group)) + 1
+    found = [merge_words(words[a:b], table) for a, b in zip([0, *cuts], [*cuts, len(words)], strict=True)]
+    ids, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+    del words, index, found
     starts, out = np.cumsum(counts) - counts, []
     for order in orders:
         words = np.frombuffer(order, np.int64)
@@ -209,7 +215,7 @@ def encode(documents: DataFrame, model_file: str, text: str = "text", key: str =
 
     def run(batches):
         table = MergeTable(model.value)
-        for rows in text_blocks(batches):
+        for rows in text_blocks(batches, BLOCK_BYTES // 2):
             ids = encode_texts([t for _, t in rows], table)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
