@@ -142,3 +142,31 @@ def test_table_ingest_drops_member_whose_newest_version_is_bad(spark):
     assert report[f"{a}/it's.csv"] == "surplus_value"
     spark.catalog.refreshTable(table)
     assert sorted(r.ride_id for r in spark.table(table).collect()) == ["R2"]
+
+
+@pytest.mark.parametrize("second", [[HEADER], [HEADER, ROW.format(n=3, d=4) + ",surplus"]])
+def test_refresh_drops_rows_whose_newest_version_has_none(spark, second):
+    from velolake.plans.refresh import refresh_trip_warehouse
+    from velolake.plans.warehouse import create_raw_zone
+    from velolake.schema import LAKE_SCHEMA, TRIP_COLUMNS
+    from velolake.session import new_database, new_run_folder
+
+    db = new_database(spark, new_run_folder(spark, "t-refresh-drop"), "trefreshdrop")
+    create_raw_zone(spark.createDataFrame([], LAKE_SCHEMA), f"{db}.raw")
+    updates = spark.createDataFrame([], "delivered_at timestamp_ntz").join(spark.createDataFrame([], LAKE_SCHEMA))
+    a = "202502-tripdata-r05.zip"
+    lines = {(1, "m1.csv"): [HEADER, ROW.format(n=1, d=3)], (1, "m2.csv"): [HEADER, ROW.format(n=2, d=3)]}
+    entries = [(1, a, "m1.csv"), (1, a, "m2.csv")]
+    refresh_trip_warehouse(spark, f"{db}.raw", db, updates, _members(spark, entries), _lines(spark, lines))
+    assert sorted(r.ride_id for r in spark.table(f"{db}.trips").collect()) == ["R1", "R2"]
+    lines[(2, "m1.csv")] = second
+    refresh_trip_warehouse(spark, f"{db}.raw", db, updates, _members(spark, [*entries, (2, a, "m1.csv")]), _lines(spark, lines))
+    assert sorted(r.ride_id for r in spark.table(f"{db}.trips").select(*TRIP_COLUMNS).collect()) == ["R2"]
+
+
+def test_only_plain_numbers_are_coordinates(spark, lake):
+    texts = {"40.7": 40.7, "-74": -74.0, "4.07e1": 40.7, ".5": 0.5, "40.7d": None, "40.7f": None, "Infinity": None, "0x10": None, " 40.7": None}
+    lines = _lines(spark, {(1, "m.csv"): ["ride_id,start_lat", *(f"R{i},{t}" for i, t in enumerate(texts))]})
+    ingest_trip_archives(_members(spark, [(1, "202502-tripdata-r06.zip", "m.csv")]), lines, lake)
+    got = {r.ride_id: r.start_lat for r in read_lake(spark, lake, INGEST_COLUMNS).collect()}
+    assert got == {f"R{i}": v for i, v in enumerate(texts.values())}

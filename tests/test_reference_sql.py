@@ -73,6 +73,7 @@ CASES = {
     "station_hourly_availability": fleet.STATION_HOURLY_AVAILABILITY_SQL,
     "trip_summary_cube": fleet.TRIP_SUMMARY_CUBE_SQL,
     "repair_station_ids": stations.REPAIR_STATION_IDS_SQL,
+    "restore_trip_table": warehouse.RESTORED_TRIPS_SQL,
     "warehouse_drift": warehouse.WAREHOUSE_DRIFT_SQL,
 }
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from velolake import jobs
 from velolake.operators import reports
-from velolake.plans import warehouse
+from velolake.plans import versions, warehouse
 from velolake.plans.refresh import publish_report_views
 from velolake.schema import TRIP_COLUMNS
 from velolake.session import new_database, new_run_folder
@@ -31,6 +31,12 @@ def _location(spark, table):
     return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1].replace("file:", "")
 
 
+def _files_by_date(spark, table):
+    """The data files of each date, null among them."""
+    folders = versions.partition_folders(spark, versions.current_version(spark, table))
+    return {d: sorted(f for f in os.listdir(path.replace("file:", "")) if f.endswith(".parquet")) for d, path in folders.items()}
+
+
 def test_partitioned_table_layout_and_rerun(spark, folder):
     run = new_run_folder(spark, "t-part")
     db = new_database(spark, run, "tpart")
@@ -38,7 +44,7 @@ def test_partitioned_table_layout_and_rerun(spark, folder):
     first = _rows(warehouse.load_partitioned_trips(ext, f"{db}.trips"))
     second = _rows(warehouse.load_partitioned_trips(ext, f"{db}.trips"))
     assert first == second
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.trips").collect()}
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {versions.current_version(spark, f'{db}.trips')}").collect()}
     dates = {r[0] for r in read_table(spark, folder, "trips_raw").select("started_at_date").distinct().collect()}
     assert len(parts) == len(dates)
     assert "started_at_date=__HIVE_DEFAULT_PARTITION__" in parts
@@ -60,9 +66,9 @@ def test_full_rebuild_drops_vanished_dates(spark, folder):
     trips = read_table(spark, folder, "trips_raw")
     warehouse.load_partitioned_trips(trips, f"{db}.trips")
     warehouse.load_partitioned_trips(trips.where("started_at_date <> DATE'2025-01-05'"), f"{db}.trips")
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.trips").collect()}
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {versions.current_version(spark, f'{db}.trips')}").collect()}
     assert "started_at_date=2025-01-05" not in parts
-    assert not os.path.exists(os.path.join(_location(spark, f"{db}.trips"), "started_at_date=2025-01-05"))
+    assert "2025-01-05" not in _files_by_date(spark, f"{db}.trips")
 
 
 def test_clustered_files_are_sorted(spark, folder):
@@ -71,7 +77,7 @@ def test_clustered_files_are_sorted(spark, folder):
     loc = None
     for db in spark.catalog.listDatabases():
         if db.name.startswith("velolake_clustered_"):
-            loc = _location(spark, f"{db.name}.trips_clustered")
+            loc = _location(spark, versions.current_version(spark, f"{db.name}.trips_clustered"))
     assert loc is not None
     checked = 0
     for root, _, files in os.walk(loc):
@@ -121,11 +127,11 @@ def test_incremental_refresh_equals_full_rebuild_and_keeps_untouched_files(spark
     trips, updates = read_table(spark, folder, "trips_raw"), read_table(spark, folder, "trip_updates")
     warehouse.publish_raw_zone(trips, lake)
     warehouse.load_partitioned_trips(read_lake(spark, lake), f"{db}.trips")
-    loc = _location(spark, f"{db}.trips")
-    before = {d: sorted(os.listdir(os.path.join(loc, d))) for d in os.listdir(loc) if d.startswith("started_at_date=")}
+    before = _files_by_date(spark, f"{db}.trips")
     touched = warehouse.incremental_partition_refresh(spark, f"{db}.trips", lake, updates)
-    after = {d: sorted(os.listdir(os.path.join(loc, d))) for d in os.listdir(loc) if d.startswith("started_at_date=")}
-    names = {("started_at_date=__HIVE_DEFAULT_PARTITION__" if d is None else f"started_at_date={d}") for d in touched}
+    after = _files_by_date(spark, f"{db}.trips")
+    names = {None if d is None else str(d) for d in touched}
+    assert set(before) - names
     for d, files in before.items():
         if d not in names:
             assert after.get(d) == files
@@ -160,8 +166,8 @@ def test_refresh_rerun_changes_nothing_and_no_members_keeps_tables(spark, folder
 
     run = new_run_folder(spark, "t-refresh")
     db = new_database(spark, run, "trefresh")
-    lake = f"{run}/raw"
-    warehouse.publish_raw_zone(read_table(spark, folder, "trips_raw"), lake)
+    lake = f"{db}.raw_zone"
+    warehouse.create_raw_zone(read_table(spark, folder, "trips_raw"), lake)
     inputs = dict(
         updates=read_table(spark, folder, "trip_updates"),
         members=read_table(spark, folder, "archive_members"),
@@ -186,8 +192,8 @@ def test_date_by_date_refresh_equals_full_rebuild(spark, folder):
 
     run = new_run_folder(spark, "t-refresh-inc")
     db = new_database(spark, run, "trefinc")
-    lake = f"{run}/raw"
-    warehouse.publish_raw_zone(read_table(spark, folder, "trips_raw"), lake)
+    lake = f"{db}.raw_zone"
+    warehouse.create_raw_zone(read_table(spark, folder, "trips_raw"), lake)
     updates = read_table(spark, folder, "trip_updates")
     members = read_table(spark, folder, "archive_members")
     lines = read_table(spark, folder, "trip_lines")
@@ -195,9 +201,8 @@ def test_date_by_date_refresh_equals_full_rebuild(spark, folder):
     refresh_trip_warehouse(
         spark, lake, db, updates=updates.where("false"), members=members.where(F.col("delivery_id") == first_delivery), lines=lines
     )
-    loc = _location(spark, f"{db}.trips")
-    before = {d: sorted(os.listdir(os.path.join(loc, d))) for d in os.listdir(loc) if d.startswith("started_at_date=")}
+    before = _files_by_date(spark, f"{db}.trips")
     refresh_trip_warehouse(spark, lake, db, updates=updates, members=members, lines=lines, incremental=True)
-    assert _rows(spark.table(f"{db}.trips")) == _rows(read_lake(spark, lake))
-    after = {d: sorted(os.listdir(os.path.join(loc, d))) for d in os.listdir(loc) if d.startswith("started_at_date=")}
+    assert _rows(spark.table(f"{db}.trips")) == _rows(spark.table(lake))
+    after = _files_by_date(spark, f"{db}.trips")
     assert any(after.get(d) == files for d, files in before.items())

@@ -20,6 +20,9 @@ QUOTED_PATTERN = r'^"((?:[^"]++|"")*+)"'
 ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
+# Plain decimal numbers; a cast alone would also take forms such as 40.7d.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
@@ -84,3 +87,22 @@ def parse_trip_time(text: Column, formats: tuple[str, ...] | None = None) -> Col
         F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
         .when(text.rlike(US_TIME_PATTERN), us.try_cast("timestamp_ntz"))
     )
+
+
+def parse_number(text: Column) -> Column:
+    """The text as a double, or null when it is no plain decimal number."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
+def fits_type(text: Column) -> dict[str, Column]:
+    """Whether a text can be stored as each type and read back with the same value.
+
+    Numbers with leading zeros or more digits than the type holds do not fit, so
+    that codes such as 007 stay text.
+    """
+    digits = F.length(F.regexp_replace(F.regexp_replace(text, "[eE].*", ""), "[^0-9]", ""))
+    return {
+        "bigint": text.rlike(r"^(0|-?[1-9][0-9]*)\z") & text.try_cast("bigint").isNotNull(),
+        "double": text.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z") & (digits <= 17),
+        "boolean": F.lower(text).isin("true", "false"),
+    }

@@ -8,11 +8,13 @@ folder inside the session's checkpoint folder, so runs never share state.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.operators import approx, durations, fleet, flows, graph, quality, reports, stations, volume
-from velolake.plans import warehouse
+from velolake.plans import versions, warehouse
 from velolake.plans.ingest import ingest_into_table
 from velolake.plans.refresh import publish_report_views as run_publish_views
 from velolake.plans.refresh import refresh_trip_warehouse as run_refresh
@@ -340,6 +342,13 @@ def upsert_raw_zone(spark, data_dir):
     return read_lake(spark, lake)
 
 
+def restore_trip_table(spark, data_dir):
+    """The warehouse table after all re-deliveries, put back to how it stood when 2025-02-08 began."""
+    db = new_database(spark, new_run_folder(spark, "restore"), "restore")
+    warehouse.publish_deliveries(f"{db}.trips", trips(spark, data_dir), read_table(spark, data_dir, "trip_updates"))
+    return versions.restore(spark, f"{db}.trips", dt.datetime(2025, 2, 8)).select(*TRIP_COLUMNS)
+
+
 def warehouse_drift(spark, data_dir):
     """Rows that the warehouse table, built before the re-deliveries, holds wrongly or lacks."""
     table = load_partitioned_trips(spark, data_dir)
@@ -367,16 +376,14 @@ def publish_report_views(spark, data_dir):
 
 
 def refresh_trip_warehouse(spark, data_dir):
-    run = new_run_folder(spark, "refresh")
-    db = new_database(spark, run, "refresh")
-    lake = f"{run}/raw"
-    warehouse.publish_raw_zone(trips(spark, data_dir), lake)
+    db = new_database(spark, new_run_folder(spark, "refresh"), "refresh")
+    warehouse.create_raw_zone(trips(spark, data_dir), f"{db}.raw_zone")
     inputs = dict(
         updates=read_table(spark, data_dir, "trip_updates"),
         members=read_table(spark, data_dir, "archive_members"),
         lines=read_table(spark, data_dir, "trip_lines"),
     )
-    run_refresh(spark, lake, db, **inputs)
+    run_refresh(spark, f"{db}.raw_zone", db, **inputs)
     return spark.table(f"{db}.trips").select(*TRIP_COLUMNS)
 
 

@@ -113,18 +113,16 @@ def log_file_versions(fresh: DataFrame, versions_table: str) -> None:
     fresh.select("source_file", "delivered_at").write.mode("append").saveAsTable(versions_table)
 
 
-def ingest_new_members(
-    members: DataFrame, lines: DataFrame, lake_path: str, versions_table: str, columns=INGEST_COLUMNS, fresh=None
-):
+def ingest_new_members(members: DataFrame, lines: DataFrame, raw_table: str, versions_table: str, fresh=None):
     """Ingest only members whose newest version is not applied yet; log them after the write.
 
     ``fresh`` may pass in the result of ``fresh_member_versions`` when the
     caller has it already. Returns the bad-file report of the members
-    ingested now (empty when nothing is new; the lake is then left as it is).
+    ingested now (empty when nothing is new; the raw zone is then left as it is).
     """
     if fresh is None:
         fresh = fresh_member_versions(members, versions_table)
     entries = members.join(fresh.select("delivery_id", "member_path"), ["delivery_id", "member_path"], "left_semi")
-    report = ingest_trip_archives(entries, lines, lake_path, columns)
+    report = ingest_into_table(entries, lines, raw_table)
     log_member_versions(fresh, versions_table)
     return report

@@ -8,16 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.plans.ingest import fresh_file_versions, fresh_member_versions, ingest_new_members, log_file_versions
-from velolake.plans.sizing import materialize
-from velolake.plans.warehouse import (
-    create_external_trip_table,
-    dates_of_files,
-    load_partitioned_trips,
-    publish_raw_zone,
-    rewrite_dates,
-)
+from velolake.plans.sizing import insert_overwrite_partitions, materialize
+from velolake.plans.warehouse import dates_of_files, load_partitioned_trips, rewrite_dates
 from velolake.schema import LAKE_COLUMNS
-from velolake.sources.lake import read_lake
 
 _PERIOD = "started_at_date BETWEEN DATE'2024-12-30' AND DATE'2025-01-31'"
 _DURATION = "timestampdiff(MILLISECOND, started_at, ended_at)"
@@ -74,7 +67,7 @@ def publish_report_views(spark: SparkSession, table: str, database: str) -> Data
 
 def refresh_trip_warehouse(
     spark: SparkSession,
-    lake_path: str,
+    raw_table: str,
     database: str,
     updates: DataFrame,
     members: DataFrame,
@@ -84,35 +77,38 @@ def refresh_trip_warehouse(
 ) -> DataFrame:
     """Ingest new archive members, apply new re-deliveries, rebuild the partitioned table and publish the views.
 
+    ``raw_table`` is the raw zone, a catalog table partitioned by source_file. A
+    member whose newest version is bad or without rows leaves no rows in it.
+
     Members and file versions already applied are logged in ``database``, so a
     run ingests and upserts only what is new; every write replaces what it
     covers, so a second run with the same inputs leaves the lake, the table
     and the views as they were; when nothing is new the table is not rebuilt
     at all. With ``incremental`` and an existing table, only the dates that
-    changed files had or have are rewritten, instead of the whole table. Returns a run report: one row per member ingested now, file
-    version applied now, the table and each view.
+    changed files had or have are rewritten, instead of the whole table. Returns a
+    run report: one row per member ingested now, file version applied now, the
+    table and each view.
     """
     target = f"{database}.{table}"
     date_by_date = incremental and spark.catalog.tableExists(target)
     fresh_members = fresh_member_versions(members, f"{database}.applied_members")
     fresh = fresh_file_versions(updates, f"{database}.applied_files")
     changed_files = fresh_members.select("source_file").unionByName(fresh.select("source_file"))
-    old_dates = dates_of_files(read_lake(spark, lake_path), changed_files) if date_by_date else []
-    report = ingest_new_members(members, lines, lake_path, f"{database}.applied_members", LAKE_COLUMNS, fresh_members)
+    old_dates = dates_of_files(spark.table(raw_table), changed_files) if date_by_date else []
+    report = ingest_new_members(members, lines, raw_table, f"{database}.applied_members", fresh_members)
     newest = updates.join(fresh, ["source_file", "delivered_at"], "left_semi")
     replaced = materialize(newest.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count")))
-    publish_raw_zone(newest.select(*LAKE_COLUMNS), lake_path)
+    insert_overwrite_partitions(newest.select(*LAKE_COLUMNS).hint("rebalance", "source_file"), raw_table)
     log_file_versions(fresh, f"{database}.applied_files")
     # With nothing new ingested or applied, the lake is as the table was built
     # from, so the rebuild (the costly step) is skipped and the table stays.
     changed = not spark.catalog.tableExists(target) or not report.isEmpty() or not fresh.isEmpty()
     if changed and date_by_date:
-        new_dates = dates_of_files(read_lake(spark, lake_path), changed_files)
-        rewrite_dates(spark, target, lake_path, list(set(old_dates) | set(new_dates)))
+        new_dates = dates_of_files(spark.table(raw_table), changed_files)
+        rewrite_dates(target, spark.table(raw_table), list(set(old_dates) | set(new_dates)))
         rebuilt = spark.table(target)
     elif changed:
-        external = create_external_trip_table(spark, f"{database}.trips_lake", lake_path, partitioned_by_file=True)
-        rebuilt = load_partitioned_trips(external, target)
+        rebuilt = load_partitioned_trips(spark.table(raw_table), target)
     else:
         rebuilt = spark.table(target)
     views = publish_report_views(spark, target, database)

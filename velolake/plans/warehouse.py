@@ -4,8 +4,9 @@ Raw zone: Parquet partitioned by source_file. Writing a file's rows replaces
 that file's partition only (dynamic partition overwrite), so re-deliveries
 and reruns replace rather than append, and other files stay untouched.
 
-Warehouse: a managed table partitioned by started_at_date, rebuilt wholly by
-a static overwrite, or refreshed date by date after re-deliveries.
+Warehouse: a table partitioned by started_at_date, rebuilt wholly or refreshed
+date by date after re-deliveries. Either way its readers see the old state until
+the new one is complete (see ``versions``), and every earlier state can be restored.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.plans.sizing import insert_overwrite_partitions, materialize
+from velolake.plans.sizing import materialize
+from velolake.plans.versions import FIRST_MOMENT, publish
 from velolake.schema import LAKE_COLUMNS, LAKE_SCHEMA, TRIP_COLUMNS
 from velolake.sources.lake import read_lake
 
@@ -40,6 +42,11 @@ def publish_raw_zone(df: DataFrame, lake_path: str, columns=LAKE_COLUMNS) -> Non
     )
 
 
+def create_raw_zone(df: DataFrame, table: str) -> None:
+    """Start a raw zone as a managed catalog table partitioned by source_file, from which files can also be dropped."""
+    df.select(*LAKE_COLUMNS).hint("rebalance", "source_file").write.partitionBy("source_file").saveAsTable(table)
+
+
 def _ddl_columns(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -71,23 +78,15 @@ def refresh_external_table(spark: SparkSession, table: str, partitioned_by_file:
     spark.catalog.refreshTable(table)
 
 
-def load_partitioned_trips(df: DataFrame, table: str) -> DataFrame:
-    """Rebuild ``table`` from the lake rows in ``df``, partitioned by start date, replacing it wholly.
+def load_partitioned_trips(df: DataFrame, table: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Replace ``table`` by the lake rows in ``df``, partitioned by start date, in one step.
 
-    Overwriting a saved table drops and re-creates it, so dates absent from
-    the input disappear; rows without a start date go to the default (null)
-    partition. No overwrite option is stored with the table, so later
-    date-by-date refreshes can replace single partitions. The rebalance hint spreads a busy
-    date over several tasks while keeping small dates in one file.
+    Dates absent from the input have no partition afterwards; rows without a start
+    date go to the default (null) partition. The rebalance hint spreads a busy date
+    over several tasks while keeping small dates in one file.
     """
-    (
-        df.select(*TRIP_COLUMNS)
-        .hint("rebalance", PARTITION_COLUMN)
-        .write.mode("overwrite")
-        .partitionBy(PARTITION_COLUMN)
-        .saveAsTable(table)
-    )
-    return df.sparkSession.table(table).select(*TRIP_COLUMNS)
+    rows = df.select(*TRIP_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+    return publish(rows, table, PARTITION_COLUMN, as_of=as_of).select(*TRIP_COLUMNS)
 
 
 def create_clustered_trip_table(df: DataFrame, table: str, cluster_by=CLUSTER_COLUMNS) -> DataFrame:
@@ -97,16 +96,9 @@ def create_clustered_trip_table(df: DataFrame, table: str, cluster_by=CLUSTER_CO
     key range, so a busy date spans several non-overlapping sorted files and
     Parquet min/max statistics can skip by station.
     """
-    keys = [PARTITION_COLUMN, *cluster_by]
-    (
-        df.select(*TRIP_COLUMNS)
-        .repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
-        .write.mode("overwrite")
-        .partitionBy(PARTITION_COLUMN)
-        .saveAsTable(table)
-    )
-    return df.sparkSession.table(table).select(*TRIP_COLUMNS)
+    keys = [F.col(k).asc_nulls_first() for k in (PARTITION_COLUMN, *cluster_by)]
+    rows = df.select(*TRIP_COLUMNS).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return publish(rows, table, PARTITION_COLUMN).select(*TRIP_COLUMNS)
 
 
 def latest_versions(updates: DataFrame) -> DataFrame:
@@ -181,10 +173,6 @@ def upsert_raw_zone(updates: DataFrame, lake_path: str) -> None:
     publish_raw_zone(latest_versions(updates).select(*LAKE_COLUMNS), lake_path)
 
 
-def _date_literal(d) -> str:
-    return "NULL" if d is None else f"DATE'{d.isoformat()}'"
-
-
 def _date_filter(dates) -> F.Column:
     known = [d for d in dates if d is not None]
     cond = F.col(PARTITION_COLUMN).isin(*[F.lit(d) for d in known]) if known else F.lit(False)
@@ -199,23 +187,15 @@ def dates_of_files(lake: DataFrame, files: DataFrame) -> list:
     return [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
 
 
-def rewrite_dates(spark: SparkSession, table: str, lake_path: str, dates: list) -> None:
-    """Rebuild the given date partitions of ``table`` from the lake; drop those left without rows.
+def rewrite_dates(table: str, lake: DataFrame, dates: list, as_of: dt.datetime | None = None) -> None:
+    """Bring the given dates of ``table`` to what the lake rows in ``lake`` say, in one step; other dates keep their files.
 
     The date filter is pushed into the Parquet scan of the lake, so files
-    whose statistics show other dates are skipped. Other dates keep their
-    stored files.
+    whose statistics show other dates are skipped.
     """
-    if not dates:
-        return
-    spark.catalog.refreshTable(table)
-    rebuilt = read_lake(spark, lake_path).where(_date_filter(dates)).select(*TRIP_COLUMNS)
-    insert_overwrite_partitions(rebuilt.hint("rebalance", PARTITION_COLUMN), table)
-    present = {r[0] for r in spark.table(table).where(_date_filter(dates)).select(PARTITION_COLUMN).distinct().collect()}
-    rebuilt_dates = {r[0] for r in rebuilt.select(PARTITION_COLUMN).distinct().collect()}
-    for d in sorted((set(dates) & present) - rebuilt_dates, key=lambda x: (x is not None, x or dt.date.min)):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {_date_literal(d)})")
-    spark.catalog.refreshTable(table)
+    if dates:
+        rows = lake.where(_date_filter(dates)).select(*TRIP_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+        publish(rows, table, PARTITION_COLUMN, dates, as_of)
 
 
 def incremental_partition_refresh(spark: SparkSession, table: str, lake_path: str, updates: DataFrame) -> list:
@@ -231,10 +211,32 @@ def incremental_partition_refresh(spark: SparkSession, table: str, lake_path: st
     new = [r[0] for r in new_rows.select(PARTITION_COLUMN).distinct().collect()]
     touched = list(set(old) | set(new))
     upsert_raw_zone(updates, lake_path)
-    rewrite_dates(spark, table, lake_path, touched)
+    rewrite_dates(table, read_lake(spark, lake_path), touched)
     return touched
 
 
+def lake_at(lake: DataFrame, updates: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The lake's rows as they stood at ``moment``: of each file the newest version delivered until then, else its first rows."""
+    known = latest_versions(updates.where(F.col("delivered_at") <= F.lit(moment)))
+    first = lake.join(known.select("source_file").distinct(), "source_file", "left_anti")
+    return first.select(*LAKE_COLUMNS).unionByName(known.select(*LAKE_COLUMNS))
+
+
+def publish_deliveries(table: str, lake: DataFrame, updates: DataFrame) -> None:
+    """Build ``table`` from the lake and bring it up to date delivery by delivery, one version for each moment.
+
+    Each version rewrites only the dates that the delivered files had or have.
+    Moments are few: one for each time that files were delivered again.
+    """
+    load_partitioned_trips(lake, table, FIRST_MOMENT)
+    before = lake
+    for (moment,) in updates.select("delivered_at").distinct().orderBy("delivered_at").collect():
+        now = lake_at(lake, updates, moment)
+        files = updates.where(F.col("delivered_at") == F.lit(moment)).select("source_file")
+        rewrite_dates(table, now, list(set(dates_of_files(before, files)) | set(dates_of_files(now, files))), moment)
+        before = now
+
+
 # Reference SQL (DuckDB dialect, tables under their names) of what the tables hold.
 
 _TRIP_COLS = ", ".join(TRIP_COLUMNS)
@@ -252,6 +254,16 @@ SELECT {", ".join("u." + c for c in LAKE_COLUMNS)}
 FROM trip_updates u JOIN latest l ON u.source_file = l.source_file AND u.delivered_at = l.delivered_at
 """
 
+# The lake as it stood at 2025-02-08 00:00:00.
+RESTORED_TRIPS_SQL = f"""
+WITH known AS (SELECT * FROM trip_updates WHERE delivered_at <= TIMESTAMP '2025-02-08 00:00:00'),
+latest AS (SELECT source_file, max(delivered_at) AS delivered_at FROM known GROUP BY source_file)
+SELECT {_TRIP_COLS} FROM trips_raw WHERE source_file NOT IN (SELECT source_file FROM latest)
+UNION ALL
+SELECT {", ".join("k." + c for c in TRIP_COLUMNS)}
+FROM known k JOIN latest l ON k.source_file = l.source_file AND k.delivered_at = l.delivered_at
+"""
+
 REFRESHED_PARTITIONED_TRIPS_SQL = f"SELECT {_TRIP_COLS} FROM ({UPSERTED_LAKE_SQL}) x"
 
 DELIVERY_DIFF_SQL = """

@@ -19,6 +19,7 @@ from velolake.functions.text import (
     is_null_token,
     normalize_name,
     null_if_token,
+    parse_number,
     parse_trip_time,
     strip_bom,
     strip_line_end,
@@ -120,6 +121,11 @@ class MemberScan:
         """Clean trip rows of every good member: one per data line, repeats kept."""
         return trip_rows(self.good_lines())
 
+    def texts(self) -> DataFrame:
+        """Every data line of every good member as ``texts``: a map from column name to text, null markers as null."""
+        entries = F.transform("names", lambda name, i: F.struct(name, null_if_token(F.try_element_at("fields", i + 1))))
+        return self.good_lines().select("source_file", F.map_from_entries(entries).alias("texts"))
+
     def rows_with_all_columns(self) -> DataFrame:
         """Like ``rows``, with every non-standard column of a row's member as text in ``extra_columns``."""
         return trip_rows(self.good_lines(), extra_columns()).drop(*EXTRA_COLUMNS)
@@ -206,7 +212,7 @@ def trip_rows(parsed: DataFrame, *more: Column) -> DataFrame:
         elif c in TIME_COLUMNS:
             out.append(parse_trip_time(field_of(c)).alias(c))
         elif c in COORDINATE_COLUMNS:
-            out.append(field_of(c).try_cast("double").alias(c))
+            out.append(parse_number(field_of(c)).alias(c))
         else:
             out.append(field_of(c).alias(c))
     return parsed.select(*out, *more)
