@@ -118,3 +118,14 @@ def test_refresh_is_upsert_plus_ingest(spark, folder, expected):
     got = collections.Counter(_key(r.asDict(), cols) for r in df.collect())
     norm = lambda c: collections.Counter({tuple(x.replace("NaT", "").replace("nan", "").replace("None", "") for x in k): v for k, v in c.items()})
     assert norm(got) == norm(want)
+
+
+def test_load_log_covers_every_version_and_agrees_with_the_ingest(spark, folder):
+    log = jobs.archive_load_log(spark, folder).toPandas()
+    members = pd.read_parquet(f"{folder}/archive_members.parquet")
+    csv = members[~members.is_directory & ~members.member_path.str.contains("/", regex=False) & members.member_path.str.endswith(".csv")]
+    assert len(log) == len(csv) and not log.duplicated(["delivery_id", "member_path"]).any()
+    report = jobs.bad_file_report(spark, folder).toPandas().set_index("source_file")
+    current = log[log.is_current].set_index("source_file")
+    assert current.row_count.sort_index().equals(report.row_count.sort_index()) and current.status.sort_index().equals(report.status.sort_index())
+    assert current.row_count.sum() == jobs.ingest_trip_archives(spark, folder).count()

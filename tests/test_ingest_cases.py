@@ -170,3 +170,31 @@ def test_only_plain_numbers_are_coordinates(spark, lake):
     ingest_trip_archives(_members(spark, [(1, "202502-tripdata-r06.zip", "m.csv")]), lines, lake)
     got = {r.ride_id: r.start_lat for r in read_lake(spark, lake, INGEST_COLUMNS).collect()}
     assert got == {f"R{i}": v for i, v in enumerate(texts.values())}
+
+
+def test_load_log_follows_versions_and_repeats_nothing(spark):
+    from velolake.plans.ingest import load_with_log
+    from velolake.session import new_database, new_run_folder
+
+    db = new_database(spark, new_run_folder(spark, "t-log"), "tlog")
+    a = "202502-tripdata-r08.zip"
+    lines = {
+        (1, "m1.csv"): [HEADER, ROW.format(n=1, d=3), ROW.format(n=2, d=3)], (1, "m2.csv"): [HEADER, ROW.format(n=3, d=3)],
+        (2, "m1.csv"): [HEADER, ROW.format(n=4, d=4)], (3, "m1.csv"): [HEADER], (3, "m2.csv"): [HEADER, ROW.format(n=5, d=4) + ",surplus"],
+        (4, "m1.csv"): [HEADER, ROW.format(n=6, d=4)],
+    }
+
+    def load(*deliveries):
+        entries = [(d, a, p) for d, p in lines if d in deliveries] + [(d, a, "notes.txt") for d in deliveries]
+        log = load_with_log(_members(spark, entries), _lines(spark, lines), f"{db}.raw", f"{db}.log").collect()
+        assert len(log) == len({(r.delivery_id, r.member_path) for r in log})
+        spark.catalog.refreshTable(f"{db}.raw")
+        return {(r.delivery_id, r.member_path): (r.status, r.row_count, r.replaced_rows, r.is_current) for r in log}, sorted(r.ride_id for r in spark.table(f"{db}.raw").collect())
+
+    log, rides = load(1, 2)
+    assert log == {(1, "m1.csv"): ("ok", 2, 0, False), (1, "m2.csv"): ("ok", 1, 0, True), (2, "m1.csv"): ("ok", 1, 2, True)} and rides == ["R3", "R4"]
+    assert load(1, 2) == (log, rides)
+    # The fourth delivery arrives before the third, which then is no longer the latest of m1.csv.
+    assert load(4)[1] == ["R3", "R6"]
+    log, rides = load(1, 2, 3, 4)
+    assert rides == ["R6"] and log[3, "m1.csv"] == ("ok", 0, 1, False) and log[3, "m2.csv"] == ("failed", 0, 1, True) and log[4, "m1.csv"] == ("ok", 1, 0, True)

@@ -74,6 +74,7 @@ CASES = {
     "trip_summary_cube": fleet.TRIP_SUMMARY_CUBE_SQL,
     "repair_station_ids": stations.REPAIR_STATION_IDS_SQL,
     "restore_trip_table": warehouse.RESTORED_TRIPS_SQL,
+    "curate_trip_facts": warehouse.CURATED_TRIPS_SQL,
     "warehouse_drift": warehouse.WAREHOUSE_DRIFT_SQL,
 }
 

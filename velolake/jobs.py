@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.operators import approx, durations, fleet, flows, graph, quality, reports, stations, volume
+from velolake.operators import approx, durations, fleet, flows, graph, planning, quality, reports, stations, volume
 from velolake.plans import versions, warehouse
-from velolake.plans.ingest import ingest_into_table
+from velolake.plans.ingest import ingest_into_table, load_with_log
 from velolake.plans.refresh import publish_report_views as run_publish_views
 from velolake.plans.refresh import refresh_trip_warehouse as run_refresh
 from velolake.schema import INGEST_COLUMNS, LAKE_COLUMNS, TRIP_COLUMNS
@@ -189,6 +189,19 @@ def rebalancing_stock(spark, data_dir):
     return flows.rebalancing_stock(trips(spark, data_dir))
 
 
+def rebalancing_plan(spark, data_dir):
+    return planning.rebalancing_plan(trips(spark, data_dir))
+
+
+def station_usage_clusters(spark, data_dir):
+    return planning.station_usage_clusters(trips(spark, data_dir))
+
+
+def station_demand_forecast(spark, data_dir):
+    """Departures in the last week of the analysis period, as forecast just before it."""
+    return planning.station_demand_forecast(trips(spark, data_dir), dt.date(2025, 1, 25))
+
+
 def duration_percentiles(spark, data_dir):
     return durations.duration_percentiles(trips(spark, data_dir))
 
@@ -309,6 +322,13 @@ def ingest_all_columns(spark, data_dir):
     return _ingest(spark, data_dir, "ingest_all", all_columns=True).select(*LAKE_COLUMNS, "extra_columns")
 
 
+def archive_load_log(spark, data_dir):
+    """Load every delivery into a fresh raw zone and read the log of all member versions."""
+    db = new_database(spark, new_run_folder(spark, "load_log"), "load_log")
+    log = load_with_log(read_table(spark, data_dir, "archive_members"), read_table(spark, data_dir, "trip_lines"), f"{db}.raw_zone", f"{db}.load_log")
+    return log.select("delivery_id", "member_path", "source_file", "landed_at", "status", "reason", "row_count", "replaced_rows", "is_current")
+
+
 # Warehouse tables.
 
 
@@ -349,6 +369,12 @@ def restore_trip_table(spark, data_dir):
     return versions.restore(spark, f"{db}.trips", dt.datetime(2025, 2, 8)).select(*TRIP_COLUMNS)
 
 
+def curate_trip_facts(spark, data_dir):
+    db = new_database(spark, new_run_folder(spark, "curate"), "curate")
+    lake = warehouse.lake_at(trips(spark, data_dir), read_table(spark, data_dir, "trip_updates"), dt.datetime.max)
+    return warehouse.curate_trip_facts(lake, f"{db}.trip_facts", f"{db}.invalid_trips")
+
+
 def warehouse_drift(spark, data_dir):
     """Rows that the warehouse table, built before the re-deliveries, holds wrongly or lacks."""
     table = load_partitioned_trips(spark, data_dir)

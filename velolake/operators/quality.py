@@ -56,6 +56,17 @@ def write_quarantine(checked: DataFrame, clean_table: str, quarantine_table: str
     return spark.table(clean_table), spark.table(quarantine_table)
 
 
+def one_row_per_ride(lake: DataFrame) -> DataFrame:
+    """Lake rows of which each ride id keeps one: the one that ended last, then the first by all columns.
+
+    Rows without a ride id all stay, but equal ones only once.
+    """
+    latest_first = F.timestamp_diff("MICROSECOND", F.col("ended_at"), F.lit("2000-01-01").cast("timestamp_ntz")).alias("_order")
+    named = lake.where(F.col("ride_id").isNotNull()).groupBy(F.col("ride_id").alias("_ride"))
+    kept = named.agg(F.min(F.struct(latest_first, *LAKE_COLUMNS)).alias("_row")).select("_row.*").drop("_order")
+    return kept.unionByName(lake.where(F.col("ride_id").isNull()).select(*LAKE_COLUMNS).distinct())
+
+
 def data_quality_profile(lake: DataFrame) -> DataFrame:
     """Per source file and trip column: rows and nulls (empty strings are not null).
 

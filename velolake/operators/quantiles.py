@@ -25,7 +25,8 @@ def exact_percentiles(
     group_cols: list[str],
     value_col: str,
     percents: dict[str, int],
-    bucket_width: int = 1024,
+    bucket_width: float = 1024,
+    value_type: str = "bigint",
 ) -> DataFrame:
     """One row per group: n and, per output name, the nearest-rank percentile of ``value_col``.
 
@@ -63,4 +64,4 @@ def exact_percentiles(
         .select(*g, "n", "_name", "_v")
     )
     pivoted = located.groupBy(*g, "n").pivot("_name", list(percents)).agg(F.first("_v"))
-    return pivoted.select(*g, F.col("n").cast("bigint").alias("n"), *[F.col(k).cast("bigint").alias(k) for k in percents])
+    return pivoted.select(*g, F.col("n").cast("bigint").alias("n"), *[F.col(k).cast(value_type).alias(k) for k in percents])

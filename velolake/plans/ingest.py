@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.plans.sizing import insert_overwrite_partitions, materialize
@@ -62,6 +62,56 @@ def drop_partitions(spark, table: str, column: str, values: DataFrame) -> None:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{quoted}')")
 
 
+LOAD_LOG_DDL = (
+    "delivery_id bigint, member_path string, source_file string, landed_at timestamp_ntz, status string, reason string, row_count bigint"
+)
+
+
+def load_with_log(members: DataFrame, lines: DataFrame, raw_table: str, log_table: str) -> DataFrame:
+    """Load all deliveries into the raw zone and log what each member version held; return the log.
+
+    Every version is read once: those that the log names already are passed over, and
+    the raw zone gets the rows of the new ones that are their file's latest. A latest
+    version that is bad or without rows leaves no rows of its file. The log is written
+    last, so a load that stops halfway is repeated by the next one.
+    """
+    spark = members.sparkSession
+    ensure_table(spark, log_table, LOAD_LOG_DDL)
+    spark.catalog.refreshTable(log_table)
+    logged = spark.table(log_table)
+    new = members.join(logged, ["delivery_id", "member_path"], "left_anti")
+    # Under its delivery's number each version is a file of its own.
+    apart = new.withColumn("archive_name", F.concat_ws("/", F.col("delivery_id").cast("string"), "archive_name"))
+    scan = scan_members(apart, lines, store_lines=True)
+    scan.report = materialize(scan.report)
+    version = F.col("source_file").alias("_version")
+    name = F.regexp_replace("source_file", "^[^/]*/", "").alias("source_file")
+    found = scan.considered.select("delivery_id", "member_path", name, "landed_at", version)
+    found = materialize(found.join(scan.report.withColumnRenamed("source_file", "_version"), "_version"))
+    if found.isEmpty():
+        return load_log(logged)
+    known = found.select("source_file", "landed_at", "delivery_id").unionByName(logged.select("source_file", "landed_at", "delivery_id"))
+    latest = known.groupBy("source_file").agg(F.max(F.struct("landed_at", "delivery_id")).alias("_latest"))
+    current = found.join(latest, "source_file").where(F.struct("landed_at", "delivery_id") == F.col("_latest"))
+    rows = scan.rows().withColumnRenamed("source_file", "_version").join(current.select("_version", "source_file"), "_version").drop("_version")
+    if not spark.catalog.tableExists(raw_table):
+        rows.limit(0).write.partitionBy("source_file").saveAsTable(raw_table)
+    insert_overwrite_partitions(rows.hint("rebalance", "source_file"), raw_table)
+    drop_partitions(spark, raw_table, "source_file", current.where("row_count = 0").select("source_file"))
+    found.select(*logged.columns).write.insertInto(log_table)
+    spark.catalog.refreshTable(log_table)
+    return load_log(spark.table(log_table))
+
+
+def load_log(logged: DataFrame) -> DataFrame:
+    """The logged member versions with the rows that each one replaced and whether it is its file's latest."""
+    order = Window.partitionBy("source_file").orderBy("landed_at", "delivery_id")
+    return logged.withColumns({
+        "replaced_rows": F.coalesce(F.lag("row_count").over(order), F.lit(0)),
+        "is_current": F.lead("delivery_id").over(order).isNull(),
+    })
+
+
 MEMBER_VERSIONS_DDL = "source_file string, landed_at timestamp_ntz, delivery_id bigint"
 FILE_VERSIONS_DDL = "source_file string, delivered_at timestamp_ntz"
 

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velolake.operators import quality, stations
 from velolake.plans.sizing import materialize
 from velolake.plans.versions import FIRST_MOMENT, publish
 from velolake.schema import LAKE_COLUMNS, LAKE_SCHEMA, TRIP_COLUMNS
@@ -215,9 +216,13 @@ def incremental_partition_refresh(spark: SparkSession, table: str, lake_path: st
     return touched
 
 
+def _moment(moment: dt.datetime):
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def lake_at(lake: DataFrame, updates: DataFrame, moment: dt.datetime) -> DataFrame:
     """The lake's rows as they stood at ``moment``: of each file the newest version delivered until then, else its first rows."""
-    known = latest_versions(updates.where(F.col("delivered_at") <= F.lit(moment)))
+    known = latest_versions(updates.where(F.col("delivered_at") <= _moment(moment)))
     first = lake.join(known.select("source_file").distinct(), "source_file", "left_anti")
     return first.select(*LAKE_COLUMNS).unionByName(known.select(*LAKE_COLUMNS))
 
@@ -232,11 +237,23 @@ def publish_deliveries(table: str, lake: DataFrame, updates: DataFrame) -> None:
     before = lake
     for (moment,) in updates.select("delivered_at").distinct().orderBy("delivered_at").collect():
         now = lake_at(lake, updates, moment)
-        files = updates.where(F.col("delivered_at") == F.lit(moment)).select("source_file")
+        files = updates.where(F.col("delivered_at") == _moment(moment)).select("source_file")
         rewrite_dates(table, now, list(set(dates_of_files(before, files)) | set(dates_of_files(now, files))), moment)
         before = now
 
 
+def curate_trip_facts(lake: DataFrame, table: str, quarantine_table: str) -> DataFrame:
+    """Build the table analysts query: usable trips, each ride once, each station under one id.
+
+    Invalid rows go to ``quarantine_table`` with their reason. Both tables are
+    partitioned by start date and replaced wholly, each in one step.
+    """
+    checked = quality.quarantine_invalid_trips(stations.repair_station_ids(lake))
+    publish(checked.where(F.col("reason").isNotNull()).hint("rebalance", PARTITION_COLUMN), quarantine_table, PARTITION_COLUMN)
+    facts = quality.one_row_per_ride(checked.where(F.col("reason").isNull()))
+    return publish(facts.hint("rebalance", PARTITION_COLUMN), table, PARTITION_COLUMN).select(*LAKE_COLUMNS)
+
+
 # Reference SQL (DuckDB dialect, tables under their names) of what the tables hold.
 
 _TRIP_COLS = ", ".join(TRIP_COLUMNS)
@@ -288,6 +305,17 @@ LEFT JOIN n p ON p.source_file = s.source_file AND p.seq = s.seq - 1
 LEFT JOIN n q ON q.source_file = s.source_file AND q.seq = s.seq
 """
 
+CURATED_TRIPS_SQL = f"""
+WITH lake AS ({UPSERTED_LAKE_SQL}),
+repaired AS ({stations.REPAIR_STATION_IDS_SQL.replace("trips_raw", "lake")}),
+usable AS (SELECT * FROM ({quality.QUARANTINE_INVALID_TRIPS_SQL.replace("trips_raw", "repaired")}) q WHERE reason IS NULL),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ended_at DESC, {", ".join(c + " NULLS FIRST" for c in LAKE_COLUMNS)}) AS place
+            FROM usable WHERE ride_id IS NOT NULL)
+SELECT {_LAKE_COLS} FROM ordered WHERE place = 1
+UNION ALL
+SELECT DISTINCT {_LAKE_COLS} FROM usable WHERE ride_id IS NULL
+"""
+
 WAREHOUSE_DRIFT_SQL = f"""
 WITH t AS ({PARTITIONED_TRIPS_SQL}), l AS ({REFRESHED_PARTITIONED_TRIPS_SQL}),
 sides AS (SELECT started_at_date, 1 AS t, 0 AS l, 0 AS s, 0 AS m FROM t
