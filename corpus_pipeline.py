@@ -19,16 +19,21 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: st
     return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*documents.columns)
 
 
+def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ids are not in ``ids``, which are stored first, so that Spark knows how few they are before it moves texts."""
+    return documents.join(materialize(ids), "doc_id", "left_anti").select(*documents.columns)
+
+
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    first = near_texts.near_text_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").select(*documents.columns)
+    copies = near_texts.near_text_groups(documents).where("doc_id <> component_id").select("doc_id").distinct()
+    return _without(documents, copies)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
     leaks = benchmark.benchmark_leaks(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return documents.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    return _without(documents, leaks.select("doc_id").distinct())
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if narrow else df
 
 
+_temporary: list[list[str]] = []  # folders written inside each open ``temporary_tables``
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint folder and read back.
 
@@ -61,5 +65,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/velolake-stage-{uuid.uuid4().hex}"
+    if _temporary:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_temporary_tables(make: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of ``make()``; the tables that it stored on the way are removed."""
+    inside: list[str] = []
+    _temporary.append(inside)
+    try:
+        made = make()
+    finally:
+        _temporary.pop()
+    result = materialize(made)
+    spark = result.sparkSession
+    for path in inside:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
