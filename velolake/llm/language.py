@@ -56,7 +56,7 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("_size") < float(SAMPLE_PER_LANGUAGE * (1 << 30))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).cast("double") * F.col("_size") < float(SAMPLE_PER_LANGUAGE * (1 << 30))
 
     def count(batches):
         letters, seen = letter_table(), {}
@@ -74,7 +74,8 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
         return pd.DataFrame({"lang": pdf["lang"].iloc[:1], "data": [pack(ranked(grams, counts))]})
 
     kind = "lang string, data binary"
-    found = rows.join(sizes, "lang").where(draw).select("lang", "text").mapInArrow(count, kind).groupBy("lang").applyInPandas(profile, kind)
+    # One row per language, as many as the driver then gets profiles; so no text is shuffled.
+    found = rows.join(F.broadcast(sizes), "lang").where(draw).select("lang", "text").mapInArrow(count, kind).groupBy("lang").applyInPandas(profile, kind)
     return {r["lang"]: unpack(r["data"]) for r in found.collect()}
 
 

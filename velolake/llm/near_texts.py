@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from velolake.llm.exchange import exchange, from_planes, home_count, planes
 from velolake.operators.components import connected_components
-from velolake.plans.sizing import materialize
+from velolake.plans.sizing import materialize, with_temporary_tables
 
 # A shingle in this many texts or more is frequent: it is indexed together with another one only.
 FREQUENT = 32
@@ -231,6 +231,10 @@ def near_text_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
     compared, so no link between different texts is lost. A text without words has no
     shingles and links with nothing; repeated rows are one document, kept twice.
     """
+    return with_temporary_tables(lambda: _groups(documents, size, percent))
+
+
+def _groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     index = materialize(_index(documents, size, percent))
     same = index.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("_first"))
     copies = index.join(same, "digest").select(F.col("doc_id").alias("a"), F.col("_first").alias("b")).where("a <> b")
@@ -248,9 +252,12 @@ def near_text_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
     links = materialize(links.union(_linked_pairs(pairs, sets, percent)))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     members = members.join(groups, "doc_id", "left").withColumn("_group", F.coalesce("component", "doc_id"))
-    mixed = members.groupBy("key").agg(F.count(F.lit(1)).alias("_many"), F.min("_group").alias("_low"), F.max("_group").alias("_high"))
+    # A passage that many texts share gives them many keys in common. Keys with the same members, told by two sums of hashes, are one.
+    digest = [F.sum(F.xxhash64("doc_id", F.lit(i)).cast("decimal(38,0)")).alias(f"_sum{i}") for i in (0, 1)]
+    mixed = members.groupBy("key").agg(F.count(F.lit(1)).alias("_many"), F.min("_group").alias("_low"), F.max("_group").alias("_high"), *digest)
     # A key of two members has had its only comparison.
-    unsettled = materialize(members.join(mixed.where("_low < _high and _many > 2").select("key", "_many"), "key"))
+    mixed = mixed.where("_low < _high and _many > 2").groupBy("_many", "_sum0", "_sum1").agg(F.min("key").alias("key"))
+    unsettled = materialize(members.join(mixed.select("key", "_many"), "key"))
     few = unsettled.where(F.col("_many") <= FREQUENT)
     other = few.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("_n"), F.col("_group").alias("_other"))
     rest = few.join(other, "key").where("doc_id > b and _group <> _other")
