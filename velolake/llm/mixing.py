@@ -3,147 +3,98 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from array import array
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.exchange import by_home, exchange, from_planes, home_count, pack, planes, text_blocks, unpack
+from velolake.llm.exchange import by_home, exchange, from_planes, home_count, planes
 from velolake.plans.sizing import materialize
 
-# Bytes of context of each predictor; a context is hashed to one of SLOTS rows of its table.
+# Bytes of context of each predictor.
 ORDERS = (1, 2, 3, 5)
-SLOT_BITS = 14
-SLOTS = 1 << SLOT_BITS
-# The mixing weights restart at every SEGMENT of a text and are refined after every STEP bytes.
-SEGMENT, STEP = 512, 64
-FIRST_WEIGHTS = (0.1, 0.25, 0.4, 0.45)
+# The mixing weights are refined after every STEP bytes of a text.
+STEP = 64
+FIRST_WEIGHTS = (0.05, 0.15, 0.3, 0.55)
 LEARNING_RATE = 0.02
-# Slots whose tables are built together.
-_GROUP = 256
+# Texts scored side by side.
+_LANES = 32
 _END = 0xFF  # no byte of UTF-8: it opens and ends a text
 
 
-def _flat(texts: list[bytes], align: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _flat(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in one array, each after enough end marks to fill its first contexts, with their starts and lengths."""
-    pad = max(ORDERS)
     lengths = np.array([len(t) + 1 for t in texts], np.int64)
-    room = -(-lengths // align) * align + (pad if align == 1 else align)
-    starts = np.cumsum(room) - lengths if align == 1 else np.cumsum(room) - room + align
-    flat = np.full(int(room.sum()), _END, np.uint8)
-    for text, start in zip(texts, starts.tolist()):
-        flat[start : start + len(text)] = np.frombuffer(text, np.uint8)
-    return flat, starts, lengths
-
-
-def _slots(flat: np.ndarray, order: int) -> np.ndarray:
-    """The table row of the ``order`` bytes before each byte."""
-    wide = flat.astype(np.uint32)
-    seen = np.zeros(len(flat), np.uint32)
-    for back in range(1, order + 1):
-        seen *= np.uint32(0x9E3779B1)
-        seen[back:] += wide[:-back]
-    seen ^= seen >> np.uint32(15)
-    return (seen * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
-
-
-def _stretched(counts: np.ndarray) -> np.ndarray:
-    """Log odds of a one at each node of the byte's bit tree, in sixteenths, from next-byte counts by slot."""
-    table = np.zeros(counts.shape, np.int8)
-    for depth in range(8):
-        halves = counts.reshape(len(counts), 1 << depth, 2, -1).sum(-1)
-        odds = np.log((halves[:, :, 1] + 0.02) / (halves[:, :, 0] + 0.02))
-        table[:, 1 << depth : 2 << depth] = np.clip(np.rint(odds * 16), -127, 127)
-    return table
-
-
-def _by_byte(table: np.ndarray) -> np.ndarray:
-    """For each slot and next byte, the log odds that the table gives the byte's eight bits, as one 64-bit number."""
-    byte, out = np.arange(256), np.empty((len(table) // 256, 256, 8), np.int8)
-    for bit in range(8):
-        sign = np.where(byte >> (7 - bit) & 1, 1, -1).astype(np.int8)
-        out[:, :, bit] = table.reshape(-1, 256)[:, (1 << bit) | (byte >> (8 - bit))] * sign
-    return out.reshape(-1).view(np.uint64)
-
-
-def context_tables(documents: DataFrame, text: str = "text") -> dict[int, np.ndarray]:
-    """The predictors' tables, from the next-byte counts of every context in ``documents``.
-
-    Each task counts its own texts and sends packed counts by slot group; the
-    groups are summed in Spark. The tables have ``len(ORDERS) * SLOTS * 256``
-    bytes whatever the corpus holds.
-    """
+    starts = np.cumsum(lengths + max(ORDERS)) - lengths
+    return np.frombuffer(b"".join(b"\xff" * max(ORDERS) + t + b"\xff" for t in texts), np.uint8), starts, lengths
+
+
+def _events(flat: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Every distinct event (a predictor's context, hashed to 56 bits, and the byte after it), and for each predictor the event at each byte."""
+    packed, seen, found, many = np.zeros(len(flat), np.uint64), [], [], 0
+    for back in range(1, max(ORDERS) + 1):
+        packed[back:] += flat[:-back].astype(np.uint64) << np.uint64(8 * back - 8)
+        if back in ORDERS:
+            hashed = (packed + np.uint64(back << 56)) * np.uint64(0x9E3779B97F4A7C15)
+            hashed ^= hashed >> np.uint64(32)
+            hashed *= np.uint64(0xD6E8FEB86659FD93)
+            codes, events = pd.factorize(hashed & np.uint64(0xFFFFFFFFFFFFFF00) | flat)
+            seen.append((codes + many).astype(np.int32))
+            found.append(events)
+            many += len(events)
+    return seen, np.concatenate(found)
+
+
+def _log_odds(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``events``, the log odds in sixteenths that its context gives the byte's eight bits, as one 64-bit number."""
+    out = np.empty((len(events), 8), np.int8)
+    held = counts.astype(np.float64)
+    for bit in range(7, -1, -1):
+        # The events that share the context and the bits before this one.
+        first = np.flatnonzero(np.diff(events >> np.uint64(8 - bit), prepend=~events[:1]))
+        above = np.repeat(np.add.reduceat(counts, first), np.diff(first, append=len(events))).astype(np.float64)
+        out[:, bit] = np.clip(np.rint(16 * np.log((held + 0.02) / (above - held + 0.02))), -127, 127)
+        held = above
+    return out.view(np.uint64).ravel()
+
+
+def _wide(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with equal-rank bytes side by side, which compresses well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
 
-    def count(batches):
-        seen = {order: np.zeros(SLOTS * 256, np.int32) for order in ORDERS}
-        for rows in text_blocks(batches, 8_000_000):
-            flat, starts, lengths = _flat([(t or "").encode() for _, t in rows])
-            inside = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-            for order in ORDERS:
-                seen[order] += np.bincount(_slots(flat, order)[inside].astype(np.int64) * 256 + flat[inside], minlength=SLOTS * 256)
-        for k, order in enumerate(ORDERS):
-            groups = seen[order].reshape(-1, _GROUP * 256)
-            found = [(k * len(groups) + g, pack((planes(at := np.flatnonzero(c)), planes(c[at])))) for g, c in enumerate(groups) if c.any()]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array([g for g, _ in found], pa.int64()), pa.array([d for _, d in found], pa.binary())], names=["part", "data"])
-
-    def total(pdf):
-        counts = np.zeros(_GROUP * 256)
-        for data in pdf["data"]:
-            at, n = map(from_planes, unpack(data))
-            counts[at] += n
-        return pd.DataFrame({"part": pdf["part"].iloc[:1], "data": [pack(_stretched(counts.reshape(-1, 256)))]})
-
-    kind = "part long, data binary"
-    parts = documents.select(F.lit(0), text).mapInArrow(count, kind).groupBy("part").applyInPandas(total, kind).collect()
-    tables = {order: np.zeros((SLOTS // _GROUP, _GROUP, 256), np.int8) for order in ORDERS}
-    for part, data in parts:
-        tables[ORDERS[part // (SLOTS // _GROUP)]][part % (SLOTS // _GROUP)] = unpack(data)
-    return {order: t.reshape(-1) for order, t in tables.items()}
-
-
-def text_log10(texts: list[bytes], tables: dict[int, np.ndarray]) -> np.ndarray:
+
+def _from_wide(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def text_log10(starts: np.ndarray, lengths: np.ndarray, seen: list[np.ndarray], odds: np.ndarray) -> np.ndarray:
     """The model's log10 probability of each text and its end.
 
     For every bit, the predictors' log odds are weighted and added. The weights
-    are gated by the bit's place in the byte and follow the coding error.
-    ``tables`` come from ``_by_byte``.
+    are gated by the bit's place in the byte and follow the coding error through
+    the whole text. ``seen`` comes from ``_events``, ``odds`` from ``_log_odds``.
     """
-    flat, starts, lengths = _flat(texts, SEGMENT)
-    seen = [_slots(flat, order).astype(np.int64) * 256 + flat for order in ORDERS]
-    inputs = [np.take(tables[order], at).reshape(-1, SEGMENT) for order, at in zip(ORDERS, seen)]
-    del seen
-    owner = np.full(len(flat) // SEGMENT, -1)
-    left = np.zeros(len(owner), np.int64)
-    first, many = starts // SEGMENT, -(-lengths // SEGMENT)
-    rows = np.repeat(first - (np.cumsum(many) - many), many) + np.arange(many.sum())
-    owner[rows] = np.repeat(np.arange(len(texts)), many)
-    left[rows] = np.repeat(lengths, many) - (rows - np.repeat(first, many)) * SEGMENT
-    out = np.zeros(len(texts))
-    rows = rows[np.argsort(-left[rows], kind="stable")]
-    many, width = len(ORDERS), 32
+    out = np.zeros(len(lengths))
+    order = np.argsort(-lengths, kind="stable")
     # Buffers of a processor cache's size, used again for every step.
-    given, odds, surprise = (np.empty((*n, 8, STEP), np.float32) for n in ((many, width), (width,), (width,)))
-    for at in range(0, len(rows), width):
-        some = rows[at : at + width]
-        weights = np.tile(np.array(FIRST_WEIGHTS, np.float32)[:, None, None] / 16, (1, width, 8))
-        for step in range(0, SEGMENT, STEP):
-            n = int((left[some] > step).sum())
-            if not n:
-                break
-            some, x, o, m, w = some[:n], given[:, :n], odds[:n], surprise[:n], weights[:, :n]
-            for k in range(many):
-                x[k] = inputs[k][some, step : step + STEP].view(np.int8).reshape(n, STEP, 8).transpose(0, 2, 1)
+    given, mixed, surprise = (np.empty((*n, 8, STEP), np.float32) for n in ((len(ORDERS), _LANES), (_LANES,), (_LANES,)))
+    for at in range(0, len(order), _LANES):
+        some = order[at : at + _LANES]
+        weights = np.tile(np.array(FIRST_WEIGHTS, np.float32)[:, None, None] / 16, (1, len(some), 8))
+        for step in range(0, int(lengths[some[0]]), STEP):
+            n = int((lengths[some] > step).sum())
+            some, x, o, m, w = some[:n], given[:, :n], mixed[:n], surprise[:n], weights[:, :n]
+            place = starts[some, None] + np.arange(step, step + STEP)
+            for k, events in enumerate(seen):
+                x[k] = odds[events.take(place, mode="clip")].view(np.int8).reshape(n, STEP, 8).transpose(0, 2, 1)
             np.einsum("kobs,kob->obs", x, w, out=o)
             np.clip(o, -12, 12, out=o)
             np.exp(np.negative(o, out=o), out=o)
-            if left[some[-1]] < step + STEP:
-                o *= (np.arange(step, step + STEP) < left[some, None])[:, None]
+            if lengths[some[-1]] < step + STEP:
+                o *= (np.arange(step, step + STEP) < lengths[some, None])[:, None]
             o += 1
-            np.subtract.at(out, owner[some], np.log(o, out=m).sum((1, 2), dtype=np.float64) / np.log(10))
+            out[some] -= np.log(o, out=m).sum((1, 2), dtype=np.float64) / np.log(10)
             # The chance that the model gave to the other bit moves the weights.
             np.subtract(1, np.reciprocal(o, out=o), out=o)
             w += LEARNING_RATE / 16 / STEP * np.einsum("kobs,obs->kob", x, o)
@@ -153,55 +104,69 @@ def text_log10(texts: list[bytes], tables: dict[int, np.ndarray]) -> np.ndarray:
 def score(documents: DataFrame, training: Column) -> DataFrame:
     """The log10 probability of each text under a mixed context model and under word frequencies.
 
-    Both learn from every document where ``training`` is true. Returns
-    ``doc_id``, ``n_tokens`` (words of the lower-cased text and one end),
-    ``n_known`` (tokens that training has), ``train_tokens``, ``base_score``
-    (add-one word frequencies) and ``score`` (the mixed model). A null text is
-    scored as an empty one; repeated rows give repeated results.
+    Both learn from every document where ``training`` is true: each context and
+    each word of the corpus has its own counts, which are summed where all blocks'
+    counts of it meet. Returns ``doc_id``, ``n_tokens`` (words of the lower-cased
+    text and one end), ``n_known`` (tokens that training has), ``train_tokens``,
+    ``base_score`` (add-one word frequencies) and ``score`` (the mixed model). A null
+    text is scored as an empty one, a very long one whole; repeated rows give
+    repeated results.
     """
     rows = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("_training"))
-    tables = documents.sparkSession.sparkContext.broadcast(context_tables(rows.where("_training")))
     homes = home_count(documents)
 
-    expanded: dict[int, np.ndarray] = {}  # filled once in each task
-
-    def split(rows):
-        if not expanded:
-            expanded.update({order: _by_byte(t) for order, t in tables.value.items()})
+    def read(rows):
+        """The block's texts as events and as words, with each home's places among them."""
         texts = [(r[1] or "").encode() for r in rows]
-        scores = np.concatenate([text_log10(texts[i : i + 500], expanded) for i in range(0, len(texts), 500)])
+        flat, starts, lengths = _flat(texts)
+        seen, events = _events(flat)
+        order = np.argsort(events)
+        # Equal shares of the hashes, so that a context's events share a home.
+        ends = np.searchsorted(events[order] >> np.uint64(32), -(-(np.arange(homes + 1) << 32) // homes).astype(np.uint64))
         index = defaultdict()
         index.default_factory = index.__len__
         # The line feed stands for the end: no word holds it.
-        found = [np.sort(np.frombuffer(array("I", map(index.__getitem__, [b"\n", *t.lower().split()])), np.uint32)) for t in texts]
-        trained = np.concatenate([f for f, r in zip(found, rows) if r[2]] or [np.empty(0, np.uint32)])
-        counts = np.bincount(trained, minlength=len(index))
-        sent = by_home(np.array(list(index), object), homes)
-        kept = ([r[0] for r in rows], scores, [len(f) for f in found], planes(np.concatenate([np.diff(f, prepend=np.uint32(0)) for f in found])), {h: planes(at) for h, (at, _) in sent.items()})
-        return kept, {h: (words, planes(counts[at])) for h, (at, words) in sent.items()}
+        words = [np.fromiter(map(index.__getitem__, [b"\n", *t.lower().split()]), np.int64) for t in texts]
+        return (starts, lengths, seen), events, [order[a:b] for a, b in zip(ends, ends[1:])], words, by_home(np.array(list(index), object), homes)
+
+    def split(rows):
+        (starts, lengths, seen), events, places, words, sent = read(rows)
+        trained = np.zeros(len(seen[0]), bool)
+        for row, start, length in zip(rows, starts, lengths):
+            trained[start : start + length] = row[2]
+        counts = sum(np.bincount(s[trained], minlength=len(events)) for s in seen)
+        used = np.bincount(np.concatenate([w for w, r in zip(words, rows) if r[2]] or [np.empty(0, np.int64)]), minlength=sum(len(w) for _, w in sent.values()))
+        return rows, {
+            home: (sent[home][1] if home in sent else [], planes(used[sent[home][0]]) if home in sent else b"", _wide(np.diff(events[at], prepend=np.uint64(0))), planes(counts[at]))
+            for home, at in enumerate(places)
+            if len(at) or home in sent
+        }
 
     def answer(blocks):
         total = defaultdict(int)
-        for words, counts in blocks:
-            for word, n in zip(words, from_planes(counts).tolist()):
+        for words, used, _, _ in blocks:
+            for word, n in zip(words, from_planes(used).tolist()):
                 total[word] += n
         known = [n for n in total.values() if n]
+        asked = [np.cumsum(_from_wide(events), dtype=np.uint64) for _, _, events, _ in blocks]
+        events, at = np.unique(np.concatenate(asked), return_inverse=True)
+        odds = _log_odds(events, np.bincount(at, np.concatenate([from_planes(b[3]) for b in blocks]), len(events)))
         # The first block also carries the group's share of the corpus totals.
         shares = [(len(known), sum(known))] + [(0, 0)] * (len(blocks) - 1)
-        return [(np.array([total[w] for w in words], np.int64), share) for (words, _), share in zip(blocks, shares)]
-
-    def join(kept, answers):
-        keys, scores, lengths, steps, places = kept
-        steps = from_planes(steps)
-        counts = np.zeros(sum(len(c) for c, _ in answers.values()), np.int64)
-        for home, (c, _) in answers.items():
-            counts[from_planes(places[home])] = c
-        logs, out, end = np.log10(counts + 1.0), [], 0
-        for key, mixed, length in zip(keys, scores, lengths):
-            words = np.cumsum(steps[end : end + length], dtype=np.int64)
-            end += length
-            out.append((key, length, int((counts[words] > 0).sum()), float(logs[words].sum()), float(mixed), 0, 0))
-        vocabulary, tokens = np.sum([s for _, s in answers.values()], axis=0).tolist()
+        own = np.split(odds[at], np.cumsum([len(a) for a in asked])[:-1])
+        return [(planes(np.array([total[w] for w in b[0]], np.int64)), _wide(o), share) for b, o, share in zip(blocks, own, shares)]
+
+    def join(rows, answers):
+        mixing, events, places, words, sent = read(rows)
+        odds, counts = np.zeros(len(events), np.uint64), np.zeros(sum(len(w) for _, w in sent.values()), np.int64)
+        for home, (used, given, _) in answers.items():
+            odds[places[home]] = _from_wide(given)
+            if home in sent:
+                counts[sent[home][0]] = from_planes(used)
+        logs = np.log10(counts + 1.0)
+        scores = text_log10(*mixing, odds)
+        out = [(r[0], len(w), int((counts[w] > 0).sum()), float(logs[w].sum()), float(s), 0, 0) for r, w, s in zip(rows, words, scores)]
+        vocabulary, tokens = np.sum([share for _, _, share in answers.values()], axis=0).tolist()
         out.append((None, 0, 0, 0.0, 0.0, vocabulary, tokens))
         return pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_known", "logs", "score", "vocabulary", "tokens"]).astype({"doc_id": "Int64"})
 
