@@ -16,11 +16,19 @@ LEAST_WINDOWS = 16
 LIKELY_SHARE = 0.1
 UNITS = "mm cm m km mg g kg t ml l s sec seconds min minutes h hours days weeks months years miles feet inches pounds dollars euros cents percent % $ € £".split()
 _MARKS = ".,;:!?()[]\"'*"
+# Shorter items are everyday phrases: only a document that says nothing else holds them.
+LEAST_QUOTED_WORDS, LEAST_QUOTED_LENGTH = 3, 10
+# Thai to Khmer, Japanese syllables and Chinese characters: scripts that put no blanks between words.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
 
 
 def words(text: Column) -> Column:
-    """The words of a text, as white space separates them; neighbouring capitalised words are one name."""
-    joined = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)(\p{Lu}[^\s.,;:!?]*)\s+(?=\p{Lu})", "$1_")
+    """The words of a text, as white space separates them; neighbouring names are one.
+
+    In scripts without blanks every character is a word.
+    """
+    text = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(F.coalesce(text, F.lit("")))
+    joined = F.regexp_replace(text, r"(?<!\S)(\p{Lu}[^\s.,;:!?\p{Ll}]*+\p{Ll}[^\s.,;:!?]*)\s+(?=\p{Lu}[^\s\p{Ll}]*+\p{Ll})", "$1_")
     return F.filter(F.split(F.translate(joined, "\n\t\r\f\v", "     "), " "), lambda w: w != "")
 
 
@@ -28,14 +36,15 @@ def template_word(word: Column) -> Column:
     """The word without marks at its ends and in lower case, or the type of slot that it fills.
 
     A word that starts with a digit is a number, with a capital a name wherever it
-    stands: a question quoted within a sentence keeps its template.
+    stands: a question quoted within a sentence keeps its template. A word all in
+    capitals is an ordinary one, as a whole question may be written so.
     """
     bare = F.btrim(word, F.lit(_MARKS))
     first = F.substring(bare, 1, 1)
     return (
         F.when(first.between("0", "9"), "<number>")
         .when(bare.isin(UNITS), "<unit>")
-        .when(first != F.lower(first), "<name>")
+        .when(first != F.lower(first), F.when(bare != F.upper(bare), "<name>").otherwise(F.lower(bare)))
         .otherwise(bare)
     )
 
@@ -54,12 +63,14 @@ def _windows(rows: DataFrame, key: str, place: str) -> DataFrame:
 
 def _short_leaks(documents: DataFrame, items: DataFrame) -> DataFrame | None:
     """Items of fewer than WINDOW words, each searched as one window of the words themselves: so few slots would fit any text."""
-    plain = lambda rows, key: rows.select(key, F.transform(words(F.col("text")), lambda w: F.xxhash64(F.lower(F.btrim(w, F.lit(_MARKS))))).alias("_codes"))
-    short = materialize(plain(items, "item_id").where(F.size("_codes").between(1, WINDOW - 1)))
+    plain = lambda rows, key, *more: rows.select(key, F.transform(words(F.col("text")), lambda w: F.xxhash64(F.lower(F.btrim(w, F.lit(_MARKS))))).alias("_codes"), *more)
+    short = materialize(plain(items, "item_id", (F.length("text") < LEAST_QUOTED_LENGTH).alias("_brief")).where(F.size("_codes").between(1, WINDOW - 1)))
     found = None
     for (size,) in short.select(F.size("_codes")).distinct().collect():
-        window = lambda rows, key: rows.select(key, F.explode(F.array_distinct(template_windows(F.col("_codes"), size))).alias("window"))
-        held = window(plain(documents, "doc_id"), "doc_id").join(window(short.where(F.size("_codes") == size), "item_id"), "window").select("doc_id", "item_id").distinct()
+        window = lambda rows, *kept: rows.select(*kept, F.explode(F.array_distinct(template_windows(F.col("_codes"), size))).alias("window"))
+        texts = window(plain(documents, "doc_id"), "doc_id", (F.size("_codes") == size).alias("_whole"))
+        asked = window(short.where(F.size("_codes") == size), "item_id", (F.col("_brief") | F.lit(size < LEAST_QUOTED_WORDS)).alias("_brief"))
+        held = texts.join(asked, "window").where("_whole or not _brief").select("doc_id", "item_id").distinct()
         found = held if found is None else found.union(held)
     if found is None:
         return None
@@ -77,7 +88,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: flo
     long as LEAST_WINDOWS windows. One value of the item must always stand for one value
     of the document, else the likeness is chance. ``n_changed`` slots hold another value
     than the item's: 0 is a plain copy. Items of fewer than five words must be held word
-    for word; null and empty texts hold nothing; repeated rows are one document.
+    for word, and those of one or two words, or under ten characters, as the whole
+    document; texts of any length are searched whole; null and empty texts hold nothing; repeated rows are one document.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates(["item_id"])
     asked = materialize(_windows(items, "item_id", "_at"))

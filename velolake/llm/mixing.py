@@ -39,7 +39,7 @@ def _events(flat: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
             hashed = (packed + np.uint64(back << 56)) * np.uint64(0x9E3779B97F4A7C15)
             hashed ^= hashed >> np.uint64(32)
             hashed *= np.uint64(0xD6E8FEB86659FD93)
-            codes, events = pd.factorize(hashed & np.uint64(0xFFFFFFFFFFFFFF00) | flat)
+            codes, events = pd.factorize(hashed & np.uint64(0xFFFFFFFFFFFFFF00) | flat, size_hint=1 << 12)
             seen.append((codes + many).astype(np.int32))
             found.append(events)
             many += len(events)
