@@ -117,7 +117,11 @@ def encode(documents: DataFrame, ranks_file: str, text: str = "text", key: str =
 
 
 def decode(encoded: DataFrame, ranks_file: str, ids: str = "token_ids") -> DataFrame:
-    """``encoded`` with the column ``decoded``: the bytes that its ids stand for, looked up in the token table."""
+    """``encoded`` with the column ``decoded``: the bytes that its ids stand for, looked up in the token table.
+
+    Null ids give no bytes; an earlier column ``decoded`` is replaced.
+    """
+    encoded = encoded.drop("decoded")
     with open(ranks_file, "rb") as f:
         file = encoded.sparkSession.sparkContext.broadcast(f.read())
 

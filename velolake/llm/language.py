@@ -84,14 +84,15 @@ def _added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return grams, np.bincount(at, np.concatenate([c for _, c in found])).astype(np.int64)
 
 
-def identify(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``, from ``text`` alone.
+def identify(documents: DataFrame, profiles: dict[str, np.ndarray], into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``documents`` with the language and its score in the columns ``into``, from ``text`` alone.
 
     For each of a text's most frequent n-grams, a profile is charged the
     distance between the two ranks, or the full length where it lacks the
     n-gram. The language charged least wins, ties going to the first by name;
-    ``score`` is one less the share of the highest charge. A null text, one
+    the score is one less the share of the highest charge. A null text, one
     without letters, and any text when nothing was learned are ``und``, score 0.
+    Very long texts are read whole. Columns named as ``into`` are replaced.
     """
     names = sorted(profiles)
     sorted_profiles = [(p[o := np.argsort(p)], o) for p in (profiles[n] for n in names)]
@@ -111,13 +112,14 @@ def identify(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame
     def predict(batches):
         letters = letter_table()
         for batch in batches:
-            found = [best(x.as_py(), letters) for x in batch.column(batch.num_columns - 1)]
+            found = [best(x.as_py(), letters) for x in batch.column(at)]
             added = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=[*batch.schema.names[:-1], "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *into])
 
-    rows = documents.drop("lang_pred", "score")
+    rows = documents.drop(*into)
+    at = rows.columns.index("text")
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.withColumn("_text", F.col("text")).mapInArrow(predict, f"{kept}, lang_pred string, score double")
+    return rows.mapInArrow(predict, f"{kept}, `{into[0]}` string, `{into[1]}` double")
 
 
 def held_out(parts: int) -> Column:
