@@ -14,9 +14,11 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents written in one of the languages that the labelled ones are in."""
-    judged = language.identify(documents, language.learn_profiles(documents))
-    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*documents.columns)
+    """The documents written in one of the languages that the labelled ones are in; null and empty texts are in none."""
+    # Names longer than any of the table's own, which may have a score too.
+    found, score = (name + "_" * max(map(len, documents.columns)) for name in ("found", "score"))
+    judged = language.identify(documents, language.learn_profiles(documents), into=(found, score))
+    return judged.where((F.col(found) != language.UNKNOWN) & (F.col(score) >= LEAST_LANGUAGE_SCORE)).select(*documents.columns)
 
 
 def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -37,13 +39,13 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: st
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with their secrets masked."""
+    """All documents, with their secrets masked; null texts stay null."""
     masked = secrets.mask_secrets(documents)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else masked
 
 
 def encode(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token ids."""
+    """The documents' token ids; a null text has none."""
     return bpe.encode(documents, ranks_file())
 
 
