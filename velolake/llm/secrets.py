@@ -29,8 +29,8 @@ _CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "api", "credential", "bearer
 
 # Values that take at least this many guesses (as a power of ten) count as secrets.
 LEAST_LOG10_GUESSES = 10.0
-# Values that only a blank joins to the word are prose if they are shorter or letters alone.
-LEAST_PROSE_LENGTH = 8
+# Behind a blank alone, prose is likelier than a value, so a secret there must take more.
+LEAST_LOG10_GUESSES_IN_PROSE = 15.0
 
 # Words that guessers try first, most common first.
 COMMON_WORDS = (
@@ -39,12 +39,35 @@ COMMON_WORDS = (
     "demo temp access system server database backup oracle mysql postgres manager office company internet computer samsung google "
     "token key value your my the and for here insert replace sample dummy none null true false public private"
 ).split()
-_RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST = max(map(len, COMMON_WORDS))
+COMMON_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+
+# A word of the corpus is ranked if it makes up at least this share of all words, so at most a million words are.
+LEAST_WORD_SHARE = 1e-6
+LONGEST_WORD = 24
+# A word in running text: letters alone between blanks, but not what a colon, an equals sign or a credential word introduces.
+_PROSE_WORD = (
+    r"(?<!\S)(?<![:=]\s{1,3})(?<!(?:pass|word|wd|phrase|code|secret|token|key|credentials?|bearer|login|pin)(?: is| was)?\s{1,3})"
+    r"""["'(]{0,2}(\p{L}{3,%d})(?=["').,;:!?]{0,3}(?:\s|\z))""" % LONGEST_WORD
+)
+
 _LEET = str.maketrans("013457@$!", "oleastasi")
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
-_NEXT_KEYS = {a + b for row in _KEY_ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
-_DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+KEY_WALKS = {line[i:j] for row in _KEY_ROWS for line in (row, row[::-1]) for i in range(len(row)) for j in range(i + 3, len(row) + 1)}
+_LONGEST_PIECE = max(LONGEST_WORD, *map(len, _KEY_ROWS))
+DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+
+
+def learn_word_ranks(documents: DataFrame) -> dict[str, int]:
+    """How soon a guesser tries each word: the common passwords first, then the words of ``documents`` by how often they occur.
+
+    All texts are counted. What stands where a credential would is no word, so that a
+    secret does not make itself known. Equally frequent words go by code points.
+    """
+    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_PROSE_WORD), F.lit(1))).alias("word"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    frequent = counts.where(F.col("n") >= counts.agg(F.sum("n") * LEAST_WORD_SHARE).scalar()).collect()
+    learned = [r.word for r in sorted(frequent, key=lambda r: (-r.n, r.word)) if r.word not in COMMON_RANKS]
+    return COMMON_RANKS | {word: rank for rank, word in enumerate(learned, len(COMMON_RANKS) + 1)}
 
 
 def _alphabet(value: str) -> float:
@@ -54,52 +77,51 @@ def _alphabet(value: str) -> float:
     return math.log10(max(size, 10))
 
 
-def log10_guesses(value: str) -> float:
+def log10_guesses(value: str, ranks: dict[str, int] = COMMON_RANKS) -> float:
     """log10 of the fewest guesses over all ways to cut ``value`` into pieces.
 
-    A piece is a common word (by rank, more for capitals and digit letters), a
-    date, a repeat of one to four characters, a walk over neighbouring keys, or
-    brute force. Pieces multiply, so their logarithms add; the best cut ending
-    at each place follows from the best cuts before it.
+    A piece is a word (by its rank, more for capitals and digit letters), a date,
+    one to four characters repeated for as long as they go on, a walk along a row
+    of keys, or brute force. Pieces multiply, so their logarithms add; the best cut
+    ending at each place follows from the best cuts before it. The time grows in
+    proportion to the length of the value.
     """
     n, lower = len(value), value.lower()
-    plain = lower.translate(_LEET)
     if len(lower) != n:
-        lower = plain = value
+        lower = value
+    plain = lower.translate(_LEET)
     brute = _alphabet(value)
     best = [0.0] + [math.inf] * n
+    repeated_until = [0] * 5
 
     def offer(start: int, end: int, cost: float) -> None:
         # Each further piece doubles what a guesser has to order.
         best[end] = min(best[end], best[start] + cost + (0.3 if start else 0.0))
 
-    walk = 0
     for i in range(n):
         best[i + 1] = min(best[i + 1], best[i] + brute)
-        for j in range(i + 3, min(n, i + _LONGEST) + 1):
-            if (rank := _RANK.get(plain[i:j])) is not None:
+        for j in range(i + 3, min(n, i + _LONGEST_PIECE) + 1):
+            if (rank := ranks.get(plain[i:j])) is not None:
                 changed = (value[i:j] != lower[i:j]) + (lower[i:j] != plain[i:j])
                 offer(i, j, math.log10(rank + 1) + 0.6 * changed)
-        if found := _DATE.match(value, i):
-            offer(i, found.end(), math.log10(365 * 120))
-        if i >= walk:
-            walk = i + 1
-            while walk < n and lower[walk - 1 : walk + 1] in _NEXT_KEYS:
-                walk += 1
-        if walk - i >= 3:
-            offer(i, walk, math.log10(50 * (walk - i)))
+            if lower[i:j] in KEY_WALKS:
+                offer(i, j, math.log10(50 * (j - i)))
+        if value[i].isdigit():
+            for j in range(i + 4, min(n, i + 10) + 1):
+                if DATE.fullmatch(value, i, j):
+                    offer(i, j, math.log10(365 * 120))
         for unit in range(1, 5):
-            if value[i : i + unit] == value[i + unit : i + 2 * unit] and (i == 0 or value[i - 1] != value[i + unit - 1]):
-                end = i + 2 * unit
-                while end < n and value[end] == value[end - unit]:
-                    end += 1
-                if end - i >= 3:
-                    offer(i, end, unit * brute + math.log10(end - i))
+            end = max(repeated_until[unit], i + unit)
+            while end < n and value[end] == value[end - unit]:
+                end += 1
+            repeated_until[unit] = end
+            if end - i >= max(3, 2 * unit):
+                offer(i, end, unit * brute + math.log10(end - i))
     return best[n]
 
 
-def text_secrets(text: str) -> list[tuple[str, int, int]]:
-    """The secrets of one text as (kind, start, end) in code points, by start."""
+def text_secrets(text: str, ranks: dict[str, int] = COMMON_RANKS) -> list[tuple[str, int, int]]:
+    """The secrets of one text as (kind, start, end) in code points, by start; ``ranks`` says how soon words are guessed."""
     lower, found = text.lower(), []
     for order, (kind, (pattern, group, least)) in enumerate(SHAPES.items()):
         if kind == "assign" and not any(h in lower for h in _ASSIGN_HINTS) or kind == "access" and "AKIA" not in text:
@@ -109,11 +131,11 @@ def text_secrets(text: str) -> list[tuple[str, int, int]]:
         taken = [(start, end) for start, _, _, end in found]
         for m in CONTEXT.finditer(text):
             start, end = m.span(2)
-            if m[1].isspace() and (end - start < LEAST_PROSE_LENGTH or m[2].strip(".:!?()").isalpha() or _NAMED.match(text, start, end)):
+            if m[1].isspace() and _NAMED.match(text, start, end):
                 continue
             inside = sorted((a, b) for a, b in taken if a < end and start < b)
             # What a span covers in part is a secret as a whole.
-            if not inside and log10_guesses(m[2]) < LEAST_LOG10_GUESSES:
+            if not inside and log10_guesses(m[2], ranks) < (LEAST_LOG10_GUESSES_IN_PROSE if m[1].isspace() else LEAST_LOG10_GUESSES):
                 continue
             for a, b in [*inside, (end, end)]:
                 if text[start:a].strip(".:?()[]{}"):
@@ -125,11 +147,11 @@ def text_secrets(text: str) -> list[tuple[str, int, int]]:
 
 def _with_secrets(documents: DataFrame, make, kind: pa.DataType, schema: str, name: str) -> DataFrame:
     """``documents`` with the column ``text`` replaced by ``name``, which holds ``make(text, secrets)`` for every text whole."""
-    at = documents.columns.index("text")
+    at, ranks = documents.columns.index("text"), learn_word_ranks(documents)
 
     def scan(batches):
         for batch in batches:
-            made = pa.array([make(t, text_secrets(t or "")) for t in (x.as_py() for x in batch.column(at))], kind)
+            made = pa.array([make(t, text_secrets(t or "", ranks)) for t in (x.as_py() for x in batch.column(at))], kind)
             yield batch.set_column(at, name, made)
 
     fields = [f"`{name}` {schema}" if f.name == "text" else f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
@@ -141,7 +163,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     Kinds ``assign``, ``access`` and ``hex`` are known shapes; ``guess`` is a value
     beside a credential word that would take many guesses, or what a shape leaves
-    of it. A null or empty text has none; repeated rows give repeated results.
+    of it. Words are guessed in the order of their frequency in ``documents``. A null or
+    empty text has none; repeated rows give repeated results; a text of any length is
+    searched whole.
     """
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     return _with_secrets(
