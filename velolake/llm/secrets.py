@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,12 +45,6 @@ COMMON_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 # A word of the corpus is ranked if it makes up at least this share of all words, so at most a million words are.
 LEAST_WORD_SHARE = 1e-6
 LONGEST_WORD = 24
-# A word in running text: letters alone between blanks, but not what a colon, an equals sign or a credential word introduces.
-_PROSE_WORD = (
-    r"(?<!\S)(?<![:=]\s{1,3})(?<!(?:pass|word|wd|phrase|code|secret|token|key|credentials?|bearer|login|pin)(?: is| was)?\s{1,3})"
-    r"""["'(]{0,2}(\p{L}{3,%d})(?=["').,;:!?]{0,3}(?:\s|\z))""" % LONGEST_WORD
-)
-
 _LEET = str.maketrans("013457@$!", "oleastasi")
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 KEY_WALKS = {line[i:j] for row in _KEY_ROWS for line in (row, row[::-1]) for i in range(len(row)) for j in range(i + 3, len(row) + 1)}
@@ -57,14 +52,36 @@ _LONGEST_PIECE = max(LONGEST_WORD, *map(len, _KEY_ROWS))
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
 
+def _count_words(text: str, counts: Counter[str]) -> None:
+    """Add the blank-separated parts of ``text`` to ``counts``, but for those where a credential would stand."""
+    lower, end = text.lower(), 0
+    if any(h in lower for h in _CONTEXT_HINTS):
+        for m in CONTEXT.finditer(text):
+            counts.update(text[end : m.start(2)].lower().split())
+            end = max(end, m.end(2))
+        lower = text[end:].lower()
+    counts.update(lower.split())
+
+
 def learn_word_ranks(documents: DataFrame) -> dict[str, int]:
     """How soon a guesser tries each word: the common passwords first, then the words of ``documents`` by how often they occur.
 
     All texts are counted. What stands where a credential would is no word, so that a
     secret does not make itself known. Equally frequent words go by code points.
     """
-    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_PROSE_WORD), F.lit(1))).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+    def count(batches):
+        for batch in batches:
+            parts, words = Counter(), Counter()
+            for text in batch.column(0):
+                _count_words(text.as_py() or "", parts)
+            for part, n in parts.items():
+                word = part.strip("\"'().,;:!?")
+                if 3 <= len(word) <= LONGEST_WORD and word.isalpha():
+                    words[word] += n
+            yield pa.record_batch([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+
+    counts = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= counts.agg(F.sum("n") * LEAST_WORD_SHARE).scalar()).collect()
     learned = [r.word for r in sorted(frequent, key=lambda r: (-r.n, r.word)) if r.word not in COMMON_RANKS]
     return COMMON_RANKS | {word: rank for rank, word in enumerate(learned, len(COMMON_RANKS) + 1)}
