@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.operators import approx, durations, fleet, flows, graph, planning, quality, reports, stations, volume
+from velolake.operators import approx, durations, fleet, flows, graph, planning, quality, reports, station_times, stations, volume
 from velolake.plans import versions, warehouse
 from velolake.plans.ingest import ingest_into_table, load_with_log
 from velolake.plans.refresh import publish_report_views as run_publish_views
@@ -181,6 +181,17 @@ def repair_station_ids(spark, data_dir):
     return stations.repair_station_ids(trips(spark, data_dir)).select(*LAKE_COLUMNS)
 
 
+def station_history(spark, data_dir):
+    """Build the station dimension as a table and read it back."""
+    db = new_database(spark, new_run_folder(spark, "stations"), "stations")
+    station_times.station_history(repair_station_ids(spark, data_dir)).write.saveAsTable(f"{db}.station_history")
+    return spark.table(f"{db}.station_history")
+
+
+def station_silences(spark, data_dir):
+    return station_times.station_silences(repair_station_ids(spark, data_dir))
+
+
 def station_net_flow(spark, data_dir):
     return flows.station_net_flow(trips(spark, data_dir))
 
