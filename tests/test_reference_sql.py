@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duckdb_for
 
 from velolake import jobs
-from velolake.operators import durations, fleet, flows, quality, reports, station_times, stations, volume
+from velolake.operators import durations, fleet, flows, quality, reports, station_times, stations, undocked, volume
 from velolake.plans import refresh, warehouse
 from velolake.sources import archives
 from velolake.streaming import volume as stream_volume
@@ -75,6 +75,7 @@ CASES = {
     "repair_station_ids": stations.REPAIR_STATION_IDS_SQL,
     "restore_trip_table": warehouse.RESTORED_TRIPS_SQL,
     "curate_trip_facts": warehouse.CURATED_TRIPS_SQL,
+    "locate_undocked_ends": undocked.LOCATE_UNDOCKED_ENDS_SQL,
     "station_history": station_times.STATION_HISTORY_SQL,
     "station_silences": station_times.STATION_SILENCES_SQL,
     "warehouse_drift": warehouse.WAREHOUSE_DRIFT_SQL,

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.operators import approx, durations, fleet, flows, graph, planning, quality, reports, station_times, stations, volume
+from velolake.operators import approx, durations, fleet, flows, graph, planning, quality, reports, station_times, stations, undocked, volume
 from velolake.plans import versions, warehouse
 from velolake.plans.ingest import ingest_into_table, load_with_log
 from velolake.plans.refresh import publish_report_views as run_publish_views
@@ -192,6 +192,10 @@ def station_silences(spark, data_dir):
     return station_times.station_silences(repair_station_ids(spark, data_dir))
 
 
+def locate_undocked_ends(spark, data_dir):
+    return undocked.locate_undocked_ends(repair_station_ids(spark, data_dir))
+
+
 def station_net_flow(spark, data_dir):
     return flows.station_net_flow(trips(spark, data_dir))
 
