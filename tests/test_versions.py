@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 from conftest import data_dir
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from velolake.plans import versions, warehouse
-from velolake.schema import TRIP_COLUMNS
+from velolake.plans.compaction import compact
+from velolake.schema import LAKE_SCHEMA, TRIP_COLUMNS
 from velolake.session import new_database, new_run_folder
 from velolake.sources.lake import read_table
 
@@ -80,3 +82,39 @@ def test_deliveries_can_be_undone(spark):
     upserted = lake.join(newest.select("source_file"), "source_file", "left_anti").select(*TRIP_COLUMNS).unionAll(newest.select(*TRIP_COLUMNS))
     assert rows(spark.table(f"{db}.trips")) == rows(upserted)
     assert rows(versions.restore(spark, f"{db}.trips", dt.datetime(2020, 1, 1))) == rows(lake)
+
+
+def _deliveries(spark, moments):
+    """A lake of two files and new versions of one of them, one for each moment; made up for these tests."""
+    row = lambda file, ride, day: {"source_file": file, "ride_id": ride, "started_at_date": None if day is None else dt.date(2025, 1, day)}
+    lake = [row("a", "a0", 1), row("a", "a0", 2), row("b", "b0", 1), row("b", "b0", None)]
+    updates = [row("a", f"a{n}", day) | {"delivered_at": dt.datetime(2025, 2, n)} for n in range(1, moments + 1) for day in (2, None)]
+    return (spark.createDataFrame(r, s) for r, s in ((lake, LAKE_SCHEMA), (updates, StructType([*LAKE_SCHEMA, StructField("delivered_at", TimestampNTZType())]))))
+
+
+def _rides(df):
+    return sorted((r.ride_id, r.started_at_date.day if r.started_at_date else 0) for r in df.collect())
+
+
+def test_deliveries_write_each_row_once_however_many_moments(spark):
+    db = new_database(spark, new_run_folder(spark, "t-often"), "toften")
+    warehouse.publish_deliveries(f"{db}.trips", *_deliveries(spark, 8))
+    past = versions.history(spark, f"{db}.trips")
+    files = {f for v in past for f in spark.table(v.table).inputFiles()}
+    assert len(past) == 9 and spark.read.parquet(*files).count() == 4 + 8 * 2
+    for day in (8, 3, 1):
+        assert _rides(versions.restore(spark, f"{db}.trips", dt.datetime(2025, 2, day))) == [(f"a{day}", 0), (f"a{day}", 2), ("b0", 0), ("b0", 1)]
+
+
+def test_a_state_of_many_can_be_changed_by_date_and_compacted(spark):
+    db = new_database(spark, new_run_folder(spark, "t-after"), "tafter")
+    table = f"{db}.trips"
+    lake, updates = _deliveries(spark, 3)
+    warehouse.publish_deliveries(table, lake, updates)
+    versions.restore(spark, table, dt.datetime(2025, 2, 2))
+    counts = {r.started_at_date: r.row_count for r in compact(spark, table, "started_at_date").collect()}
+    assert counts == {None: 2, dt.date(2025, 1, 1): 1, dt.date(2025, 1, 2): 1}
+    versions.restore(spark, table, dt.datetime(2025, 2, 3))
+    warehouse.rewrite_dates(table, lake, [dt.date(2025, 1, 2)])
+    assert _rides(spark.table(table)) == [("a0", 2), ("a3", 0), ("b0", 0), ("b0", 1)]
+    assert _rides(versions.restore(spark, table, dt.datetime(2025, 2, 2))) == [("a2", 0), ("a2", 2), ("b0", 0), ("b0", 1)]

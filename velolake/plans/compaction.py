@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.plans.sizing import insert_overwrite_partitions, materialize
-from velolake.plans.versions import current_version
+from velolake.plans.versions import own_version
 
 FILE_BYTES = 128 * 1024 * 1024
 
@@ -36,7 +36,7 @@ def compact(spark: SparkSession, table: str, partition_by: str, file_bytes: int
     stops halfway, the copy still holds every row. Returns per partition value the rows and the number of files
     before and after.
     """
-    version = current_version(spark, table)
+    version = own_version(spark, table, partition_by)
     before = materialize(partition_files(spark, version, partition_by))
     sizes = before
     while True:

@@ -4,7 +4,8 @@ Such a table is a catalog view over one of its version tables. A new version
 is written beside the others; then one catalog call (``ALTER VIEW``) points the view
 at it. Readers see the old table or the new one, never a part, and a publish that
 stops halfway leaves the table as it was. Partitions that a version does not
-change are taken over by location, without copying their files.
+change are taken over by location, without copying their files. Many states known
+at once share one stored table, from which each version selects its rows.
 
 Versions are kept, as a later one may use files of an earlier one.
 """
@@ -94,6 +95,8 @@ def publish(rows: DataFrame, table: str, partition_by: str, replaced: list | Non
     the moment from which the state counts, by default now.
     """
     spark = rows.sparkSession
+    if replaced is not None:
+        own_version(spark, table, partition_by)
     past = history(spark, table)
     version = _new_name(table, past, as_of or dt.datetime.now(dt.UTC).replace(tzinfo=None))
     rows.write.partitionBy(partition_by).saveAsTable(version)
@@ -107,6 +110,33 @@ def publish(rows: DataFrame, table: str, partition_by: str, replaced: list | Non
     return spark.table(table)
 
 
+def publish_states(rows: DataFrame, table: str, partition_by: str, moments: list[dt.datetime]) -> DataFrame:
+    """Publish the states that ``table`` had at each of ``moments``, one after the other.
+
+    ``rows`` holds every row once, with the moments ``_from`` which and ``_until``
+    which (null: for good) it counts. They are written once, however many states
+    there are; a state is a selection from them.
+    """
+    spark = rows.sparkSession
+    stored = f"{table}__states__{uuid.uuid4().hex[:8]}"
+    rows.write.partitionBy(partition_by).saveAsTable(stored)
+    columns = ", ".join(f"`{c}`" for c in spark.table(stored).columns if c not in ("_from", "_until"))
+    for moment in moments:
+        version, at = _new_name(table, history(spark, table), moment), f"TIMESTAMP_NTZ {_quoted(str(moment))}"
+        spark.sql(f"CREATE VIEW {version} AS SELECT {columns} FROM {stored} WHERE _from <= {at} AND (_until IS NULL OR _until > {at})")
+        _show(spark, table, version)
+    return spark.table(table)
+
+
+def own_version(spark: SparkSession, table: str, partition_by: str) -> str | None:
+    """``current_version``, first written to files of its own if it selects from rows that other states share."""
+    version = current_version(spark, table)
+    if version is None or spark.catalog.getTable(version).tableType != "VIEW":
+        return version
+    publish(spark.table(version).hint("rebalance", partition_by), table, partition_by, as_of=_read_name(version).as_of)
+    return current_version(spark, table)
+
+
 def restore(spark: SparkSession, table: str, moment: dt.datetime) -> DataFrame:
     """Put ``table`` back to the last version that was valid at ``moment``; no file is written."""
     valid = [v for v in history(spark, table) if v.as_of <= moment]

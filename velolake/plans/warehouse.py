@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from velolake.operators import quality, stations
 from velolake.plans.sizing import materialize
-from velolake.plans.versions import FIRST_MOMENT, publish
+from velolake.plans.versions import FIRST_MOMENT, publish, publish_states
 from velolake.schema import LAKE_COLUMNS, LAKE_SCHEMA, TRIP_COLUMNS
 from velolake.sources.lake import read_lake
 
@@ -230,16 +230,19 @@ def lake_at(lake: DataFrame, updates: DataFrame, moment: dt.datetime) -> DataFra
 def publish_deliveries(table: str, lake: DataFrame, updates: DataFrame) -> None:
     """Build ``table`` from the lake and bring it up to date delivery by delivery, one version for each moment.
 
-    Each version rewrites only the dates that the delivered files had or have.
-    Moments are few: one for each time that files were delivered again.
+    A file version counts until the next one of its file arrives. With that span
+    every row is written once, so the work does not grow with the number of moments.
     """
-    load_partitioned_trips(lake, table, FIRST_MOMENT)
-    before = lake
-    for (moment,) in updates.select("delivered_at").distinct().orderBy("delivered_at").collect():
-        now = lake_at(lake, updates, moment)
-        files = updates.where(F.col("delivered_at") == _moment(moment)).select("source_file")
-        rewrite_dates(table, now, list(set(dates_of_files(before, files)) | set(dates_of_files(now, files))), moment)
-        before = now
+    deliveries = updates.select("source_file", "delivered_at").distinct()
+    # Numbers of files and moments are small beside those of rows; stored, their sizes are known to the joins.
+    spans = materialize(deliveries.withColumn("_until", F.lead("delivered_at").over(Window.partitionBy("source_file").orderBy("delivered_at"))))
+    replaced = materialize(spans.groupBy("source_file").agg(F.min("delivered_at").alias("_until")))
+    first = lake.join(replaced, "source_file", "left").withColumn("_from", _moment(FIRST_MOMENT))
+    later = updates.join(spans, ["source_file", "delivered_at"]).withColumnRenamed("delivered_at", "_from")
+    columns = [*TRIP_COLUMNS, "_from", "_until"]
+    rows = first.select(*columns).unionByName(later.select(*columns)).hint("rebalance", PARTITION_COLUMN)
+    moments = [r[0] for r in spans.select("delivered_at").distinct().orderBy("delivered_at").collect()]
+    publish_states(rows, table, PARTITION_COLUMN, [FIRST_MOMENT, *moments])
 
 
 def curate_trip_facts(lake: DataFrame, table: str, quarantine_table: str) -> DataFrame:
