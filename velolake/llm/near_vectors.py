@@ -11,117 +11,98 @@ from pyspark.sql import functions as F
 from velolake.operators.components import connected_components
 from velolake.plans.sizing import materialize
 
-BLOCKS = 4
-# Vectors of one cell that a task compares at once with as many others.
-TILE = 1000
+# Numbers in one tile of vectors, two of which a task holds at once. Each vector is sent out once for
+# every tile of its label, so tiles are as large as memory comfortably allows.
+TILE = 2**22
+# Vectors on each side of one matrix product.
+BLOCK = 1024
 
 
-def rotation(size: int) -> np.ndarray:
-    """A fixed random rotation, which spreads any direction's length over all blocks."""
-    q, r = np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))
-    return q * np.sign(np.diag(r))
+def link_groups(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Give the ends of each link (``x``, ``y``) one common ``root``, the smallest of their groups."""
+    while len(x):
+        a, b = root[x], root[y]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+        apart = root[x] != root[y]
+        x, y = x[apart], y[apart]
 
 
-def block_edges(size: int) -> np.ndarray:
-    """Where each block of coordinates starts; fewer blocks for very short vectors."""
-    many = min(BLOCKS, size)
-    return np.arange(many) * size // many
+def tile_links(units: np.ndarray, split: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's number of links and the first member of its group.
 
-
-def budgets(size: int, cosine: float) -> np.ndarray:
-    """Each block's share of the squared distance that linked unit vectors may have, by its number of coordinates."""
-    return (2 - 2 * cosine) * np.diff(block_edges(size), append=size) / size
-
-
-def tile_links(units: np.ndarray, block: int, allowed: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs for which ``block`` is the first block within its budget, among the pairs ``allowed``."""
-    edges, limits = block_edges(units.shape[1]), budgets(units.shape[1], cosine)
-    end = np.append(edges, units.shape[1])[block + 1]
-    part = units[:, edges[block] : end]
-    norms = (part**2).sum(1)
-    x, y = np.nonzero(allowed & (norms[:, None] + norms[None, :] - 2 * part @ part.T <= limits[block] + 1e-9))
-    keep = []
-    for at in range(0, len(x), 100_000):
-        a, b = units[x[at : at + 100_000]], units[y[at : at + 100_000]]
-        within = np.add.reduceat((a - b) ** 2, edges, axis=1) <= limits + 1e-12
-        keep.append((within.argmax(1) == block) & within[:, block] & ((a * b).sum(1) >= cosine))
-    keep = np.concatenate(keep) if keep else np.zeros(0, bool)
-    return x[keep], y[keep]
+    The vectors before ``split`` meet those after it; with ``split`` 0 all meet each other.
+    """
+    counts, root = np.zeros(len(units), np.int64), np.arange(len(units))
+    for i in range(0, split or len(units), BLOCK):
+        rows = slice(i, min(i + BLOCK, split or len(units)))
+        for j in range(split or i, len(units), BLOCK):
+            columns = slice(j, j + BLOCK)
+            near = units[rows] @ units[columns].T >= cosine
+            if i == j:
+                near = np.triu(near, 1)
+            if near.any():
+                counts[rows] += near.sum(1)
+                counts[columns] += near.sum(0)
+                # Links within a group that is known already, such as many copies, add nothing to it.
+                x, y = np.nonzero(near & (root[rows, None] != root[None, columns]))
+                link_groups(root, x + i, y + j)
+    return counts, root
+
+
+def dealt_to_tiles(vectors: DataFrame) -> DataFrame:
+    """The vectors with their ``_tile``, once for each pair of tiles (``_low``, ``_high``) of their label that they are compared in."""
+    crowd = vectors.groupBy("label", "size").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    crowd = materialize(crowd.select("label", "size", F.ceil(F.col("_n") * F.col("size") / TILE).cast("int").alias("_tiles")))
+    tiled = vectors.join(crowd, ["label", "size"]).withColumn("_tile", F.pmod(F.xxhash64("vec_id"), "_tiles").cast("int"))
+    tiled = tiled.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    return tiled.select(*vectors.columns, "_tile", F.least("_tile", "_other").alias("_low"), F.greatest("_tile", "_other").alias("_high"))
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     """Each vector with ``n_links``, its ``component_id`` and whether it is ``kept``.
 
-    Two vectors link when their labels are equal and their cosine is ``cosine`` or
-    more. Rotated unit vectors are cut into blocks of coordinates. Linked vectors
-    are within a proportional share of the squared distance in one block at least,
-    so each block is joined by range on its first coordinate: cells as wide as the
-    share's root, each met with the next one. Tasks compare tiles of a cell, take a
-    pair in its first block within budget only, and verify it exactly; they return
-    counts and one link per vector, never all pairs.
+    Two vectors link when their labels are equal and their cosine, in double
+    precision, is ``cosine`` or more. All vectors of a label are compared: they are
+    dealt to large tiles, and each task multiplies one pair of tiles block by block.
+    Tasks return counts and one link per vector, never all pairs.
 
     Vectors that are null, empty, zero or hold null or non-finite components, and
     those without a label, link with nothing and keep themselves. Vectors of
     different lengths never link. ``vec_id`` tells vectors apart.
     """
+    kind = np.float32 if embeddings.schema["embedding"].dataType.elementType.typeName() == "float" else np.float64
 
-    def spread(batches):
-        turns = {}
+    def usable(batches):
         for batch in batches:
             out = []
             for key, vector, label in zip(*(c.to_pylist() for c in batch.columns)):
                 if not vector or label is None or None in vector:
                     continue
-                units = np.array(vector, np.float64)
-                with np.errstate(all="ignore"):
-                    units = units / np.abs(units).max()
-                    units = units / np.sqrt((units**2).sum())
-                if not np.isfinite(units).all():
-                    continue
-                size = len(units)
-                if size not in turns:
-                    turns[size] = rotation(size), block_edges(size), np.sqrt(budgets(size, cosine)) * (1 + 1e-6) + 1e-9
-                turn, edges, widths = turns[size]
-                units = units @ turn
-                out.append((key, label, size, np.floor(units[edges] / widths).astype(int).tolist(), units.tobytes()))
-            columns = list(zip(*out)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["vec_id", "label", "size", "cells", "units"])
-
-    rows = embeddings.select("vec_id", "embedding", F.col("label").cast("long"))
-    units = materialize(rows.mapInArrow(spread, "vec_id long, label long, size int, cells array<int>, units binary"))
-    cells = units.select("vec_id", "label", "size", F.posexplode("cells").alias("block", "_own"))
-    cells = cells.select("*", F.explode(F.array(F.col("_own"), F.col("_own") + 1)).alias("cell"))
-    place = ["label", "size", "block", "cell"]
-    crowd = cells.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("_tiles"), F.max(F.col("_own") == F.col("cell")).alias("_met")).where("_met")
-    tiled = cells.join(crowd, place).withColumn("_tile", F.pmod(F.xxhash64("vec_id"), "_tiles").cast("int"))
-    tiled = tiled.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
-    tiled = tiled.select(*place, "vec_id", (F.col("_own") == F.col("cell")).alias("_home"), "_tile", F.least("_tile", "_other").alias("_low"), F.greatest("_tile", "_other").alias("_high"))
+                values = np.array(vector, kind)
+                if 0 < np.abs(values).max() < np.inf:
+                    out.append((key, label, len(values), values.tobytes()))
+            columns = list(zip(*out)) or [()] * 4
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["vec_id", "label", "size", "vector"])
 
     def compare(pdf):
-        none = pd.DataFrame({"vec_id": [], "n": [], "root": []}, dtype="int64")
-        if len(pdf) < 2:
-            return none
-        held = np.frombuffer(b"".join(pdf["units"]), np.float64).reshape(len(pdf), -1)
-        ids, home, tile = (pdf[c].to_numpy() for c in ("vec_id", "_home", "_tile"))
-        # Guests from the cell below meet the cell's own vectors only; a tile's own pairs belong to the task of that tile alone.
-        allowed = np.triu(home[:, None] | home[None, :], 1)
-        if pdf["_low"].iloc[0] != pdf["_high"].iloc[0]:
-            allowed &= tile[:, None] != tile[None, :]
-        x, y = tile_links(held, int(pdf["block"].iloc[0]), allowed, cosine)
-        if not len(x):
-            return none
-        root, before = np.arange(len(ids)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, x, root[y])
-            np.minimum.at(root, y, root[x])
-            root = root[root]
-        counts = np.bincount(np.concatenate([x, y]), minlength=len(ids))
+        pdf = pdf.sort_values("_tile")
+        units = np.frombuffer(b"".join(pdf["vector"]), kind).reshape(len(pdf), -1).astype(np.float64)
+        units /= np.abs(units).max(1, keepdims=True)
+        units /= np.sqrt((units**2).sum(1, keepdims=True))
+        ids, low, high = pdf["vec_id"].to_numpy(), pdf["_low"].iloc[0], pdf["_high"].iloc[0]
+        split = 0 if low == high else int((pdf["_tile"] == low).sum())
+        if low != high and split in (0, len(pdf)):
+            return pd.DataFrame({"vec_id": [], "n": [], "root": []}, dtype="int64")
+        counts, root = tile_links(units, split, cosine)
         linked = np.flatnonzero(counts)
         return pd.DataFrame({"vec_id": ids[linked], "n": counts[linked], "root": ids[root[linked]]})
 
-    found = tiled.join(units.select("vec_id", "units"), "vec_id").groupBy(*place, "_low", "_high").applyInPandas(compare, "vec_id long, n long, root long")
+    rows = embeddings.select("vec_id", "embedding", F.col("label").cast("long"))
+    vectors = materialize(rows.mapInArrow(usable, "vec_id long, label long, size int, vector binary"))
+    found = dealt_to_tiles(vectors).groupBy("label", "size", "_low", "_high").applyInPandas(compare, "vec_id long, n long, root long")
     found = materialize(found)
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
     linked = found.groupBy("vec_id").agg(F.sum("n").alias("n_links")).join(groups, "vec_id")
