@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -10,10 +11,10 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from velolake import jobs
-from velolake.operators import reports
+from velolake.operators import quality, reports
 from velolake.plans import versions, warehouse
 from velolake.plans.refresh import publish_report_views
-from velolake.schema import TRIP_COLUMNS
+from velolake.schema import LAKE_SCHEMA, TRIP_COLUMNS
 from velolake.session import new_database, new_run_folder
 from velolake.sources.lake import read_lake, read_table, table_path
 
@@ -206,3 +207,12 @@ def test_date_by_date_refresh_equals_full_rebuild(spark, folder):
     assert _rows(spark.table(f"{db}.trips")) == _rows(spark.table(lake))
     after = _files_by_date(spark, f"{db}.trips")
     assert any(after.get(d) == files for d, files in before.items())
+
+
+def test_trips_are_not_sorted_before_rides_meet(spark):
+    """One sort, of the rows that share a task with their ride, keeps large input splits off the disk."""
+    rides = [{"source_file": f, "ride_id": r, "ended_at": dt.datetime(2025, 1, day)} for f, r, day in (("a", "1", 1), ("b", "1", 2), ("c", "1", 2), ("a", None, 1), ("a", None, 1))]
+    kept = quality.one_row_per_ride(spark.createDataFrame(rides, LAKE_SCHEMA))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [ride_id") == 1 and plan.index("Sort [ride_id") < plan.index("Exchange hashpartitioning(ride_id")
+    assert sorted((r.source_file, str(r.ride_id)) for r in kept.collect()) == [("a", "None"), ("b", "1")]

@@ -62,7 +62,8 @@ def one_row_per_ride(lake: DataFrame) -> DataFrame:
     Rows without a ride id all stay, but equal ones only once.
     """
     latest_first = F.timestamp_diff("MICROSECOND", F.col("ended_at"), F.lit("2000-01-01").cast("timestamp_ntz")).alias("_order")
-    named = lake.where(F.col("ride_id").isNotNull()).groupBy(F.col("ride_id").alias("_ride"))
+    # Nearly all ride ids are unique, so rows are dealt out first: merging them before that would sort every input split and save nothing.
+    named = lake.where(F.col("ride_id").isNotNull()).repartition("ride_id").groupBy(F.col("ride_id").alias("_ride"))
     kept = named.agg(F.min(F.struct(latest_first, *LAKE_COLUMNS)).alias("_row")).select("_row.*").drop("_order")
     return kept.unionByName(lake.where(F.col("ride_id").isNull()).select(*LAKE_COLUMNS).distinct())
 
