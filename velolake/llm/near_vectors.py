@@ -56,7 +56,10 @@ def dealt_to_tiles(vectors: DataFrame) -> DataFrame:
     crowd = vectors.groupBy("label", "size").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     crowd = materialize(crowd.select("label", "size", F.ceil(F.col("_n") * F.col("size") / TILE).cast("int").alias("_tiles")))
     tiled = vectors.join(crowd, ["label", "size"]).withColumn("_tile", F.pmod(F.xxhash64("vec_id"), "_tiles").cast("int"))
-    tiled = tiled.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    # An id on several rows weighs as much as a join of these rows by id gives; such ids are rare, so that their list stays small.
+    repeated = materialize(vectors.groupBy("vec_id").agg(F.count(F.lit(1)).cast("int").alias("_rows")).where("_rows > 1"))
+    others = F.array_repeat(F.sequence(F.lit(0), F.col("_tiles") - 1), F.coalesce("_rows", F.lit(1)))
+    tiled = tiled.join(repeated, "vec_id", "left").withColumn("_other", F.explode(F.flatten(others)))
     return tiled.select(*vectors.columns, "_tile", F.least("_tile", "_other").alias("_low"), F.greatest("_tile", "_other").alias("_high"))
 
 
