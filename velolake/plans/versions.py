@@ -113,9 +113,9 @@ def publish(rows: DataFrame, table: str, partition_by: str, replaced: list | Non
 def publish_states(rows: DataFrame, table: str, partition_by: str, moments: list[dt.datetime]) -> DataFrame:
     """Publish the states that ``table`` had at each of ``moments``, one after the other.
 
-    ``rows`` holds every row once, with the moments ``_from`` which and ``_until``
-    which (null: for good) it counts. They are written once, however many states
-    there are; a state is a selection from them.
+    Each of ``rows`` counts from the moment ``_from`` until just before ``_until``
+    (null: for good). Rows are written once, however many states there are; a state
+    is a selection from them.
     """
     spark = rows.sparkSession
     stored = f"{table}__states__{uuid.uuid4().hex[:8]}"
