@@ -21,29 +21,49 @@ FREQUENT = 32
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:
-            self.clear()
-        self[word] = hashed = xxhash.xxh3_64_intdigest(word)
-        return hashed
-
-
-def shingles(text: str | None, size: int, hashes: dict[bytes, int]) -> np.ndarray:
-    """The distinct shingles of a text as sorted 64-bit hashes: runs of ``size`` words, or all words where there are fewer.
-
-    Words are what ASCII white space separates, after lower-casing A to Z.
-    """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    size = min(size, len(words))
-    joined = np.full(len(words) - size + 1, size, np.uint64)
+# A number for each byte; A to Z have those of a to z, and blanks, which separate words, have none.
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BYTES = np.where(_BLANK, 0, np.frombuffer(bytes(range(256)).lower(), np.uint8) + np.uint64(1)) * _SALT
+_BYTES ^= _BYTES >> np.uint64(32)
+
+
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number and of its inverse, modulo 2 to the 64."""
+    factor = 0xD1342543DE82EF95
+    return tuple(np.cumprod(np.full(length, f, np.uint64)) for f in (factor, pow(factor, -1, 1 << 64)))
+
+
+_POWERS = _powers(1 << 17)
+
+
+def word_codes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word: words are what ASCII white space separates, after lower-casing A to Z."""
+    letters = np.frombuffer((text or "").encode(), np.uint8)
+    blank = np.concatenate([[True], _BLANK[letters]])
+    starts = np.flatnonzero(blank[:-1] & ~blank[1:])
+    codes = [np.empty(0, np.uint64)]
+    for i in range(0, len(starts), 1 << 14):
+        some, after = starts[i : i + (1 << 14)], starts[i + (1 << 14) : i + (1 << 14) + 1]
+        piece = _BYTES[letters[some[0] : after[0] if len(after) else None]]
+        up, down = _POWERS if len(piece) <= len(_POWERS[0]) else _powers(len(piece))
+        some = some - some[0]
+        codes.append(np.add.reduceat(piece * up[: len(piece)], some) * down[some])
+    return np.concatenate(codes)
+
+
+def shingles(text: str | None, size: int) -> np.ndarray:
+    """The distinct shingles of a text as sorted 64-bit hashes: runs of ``size`` words, or all words where there are fewer."""
+    codes = word_codes(text)
+    if not len(codes):
+        return codes
+    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    size = min(size, len(codes))
+    joined = np.full(len(codes) - size + 1, size, np.uint64)
     for i in range(size):
         joined = (joined ^ (joined >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + codes[i : len(codes) - size + 1 + i]
     joined = (joined ^ (joined >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return np.unique(joined ^ (joined >> np.uint64(29)))
+    joined = np.sort(joined ^ (joined >> np.uint64(29)))
+    return joined[np.concatenate([[True], joined[1:] != joined[:-1]])]
 
 
 def _missing(n: int, percent: int) -> int:
@@ -86,68 +106,105 @@ def index_keys(shared: np.ndarray, counts: np.ndarray, missing: int, classes: in
     return keys, need > 0
 
 
+def part_count(level: int, percent: int) -> tuple[int, int]:
+    """In how many parts the sets of a level are cut, and how many of these differ at most between linked sets.
+
+    A shingle that only one of two sets holds changes one part. A quarter more
+    parts than needed leave each set a choice among those it shares.
+    """
+    differ = 2 * ((1 << level) - 1) * (100 - percent) // (100 + percent)
+    return differ + 1 + -(-differ // 4), differ
+
+
+def part_codes(found: np.ndarray, parts: int) -> np.ndarray:
+    """A code for each part of a sorted set of hashes, cut at equal distances; equal parts have equal codes."""
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found, dtype=np.uint64)])
+    at = np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
+    return sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=np.uint64) * _SALT
+
+
 def _index(documents: DataFrame, size: int, percent: int, whole: bool = False) -> DataFrame:
     """Each document's set size, a digest of its set, its index keys, and whether it needs more keys.
 
-    A set offers its shingles with the smallest hashes, a little more than it can
-    lack; linked sets then share enough of those to choose the rarest among them.
-    Only these are counted over the corpus. Sets that have too few rare ones are
-    linked with others through the others' rare shingles, and among themselves by
-    a second index of the ``whole`` sets, where frequent shingles are paired.
+    A set is cut into a few parts more than it can differ in from a linked set,
+    so linked sets have equal parts, and each is indexed by its rarest ones. A part
+    holds several shingles, so texts that are not alike hardly ever share one.
+    Only the parts' codes are counted over the corpus. Sets that have too few rare
+    parts are linked with others through the others' rare parts, and among themselves
+    by a second index of the ``whole`` sets, where frequent shingles are paired.
     """
     homes = home_count(documents)
-    salt = np.uint64(1 << 40 if whole else 0)
+
+    def offer(found):
+        """The codes under which a set may be indexed, by level, and how many of them a linked set can lack."""
+        n = len(found)
+        most = n * 100 // percent - n
+        for level in sorted(_levels(n, percent)) if n and (most or _missing(n, percent)) else ():
+            if whole:
+                yield level, _missing(n, percent), found
+            else:
+                parts, differ = part_count(level, percent)
+                if differ and most:
+                    yield level, min(differ, most), part_codes(found, parts)
 
     def split(rows):
-        hashes, offered, info = _WordHashes(), [], []
+        offered, info, digests = [np.empty(0, np.uint64)], [], hashlib.blake2b(digest_size=8)
         for key, text in rows:
-            found = shingles(text, size, hashes)
-            n, sizes = len(found), []
-            for level in sorted(_levels(n, percent)) if n else ():
-                if (most := n * 100 // percent) > n or _missing(n, percent):
-                    # Linked sets of a level then share at least what one may lack, among the shingles offered.
-                    part = found if whole else found[: _missing(n, percent) + _missing(1 << level, percent)]
-                    with np.errstate(over="ignore"):
-                        part = part * (_SALT | np.uint64(1)) + (np.uint64(level) + salt) * _SALT
-                    offered.append(part)
-                    sizes.append((level, len(part)))
-            info.append((key, n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), sizes))
-        distinct, at, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *offered]), return_inverse=True, return_counts=True)
-        home = distinct % np.uint64(homes)
+            found, sizes = shingles(text, size), []
+            for level, lacking, codes in offer(found):
+                with np.errstate(over="ignore"):
+                    offered.append((codes ^ (codes >> np.uint64(31))) * (_SALT | np.uint64(1)) + np.uint64(level) * _SALT)
+                sizes.append((level, lacking, len(codes)))
+            digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+            digests.update(f"{key} ".encode() + digest)
+            info.append((key, len(found), digest, sizes))
+        codes, owner = np.concatenate(offered), np.repeat(np.arange(len(offered)), [len(o) for o in offered])
+        codes ^= codes >> np.uint64(29)
+        home = (codes >> np.uint64(32)) % np.uint64(homes)
         order = np.argsort(home, kind="stable")
         present, start = np.unique(home[order], return_index=True)
-        places = dict(zip(present.tolist(), np.split(order, start[1:])))
-        kept = (info, planes(at.astype(np.uint32)), len(distinct), {h: planes(p) for h, p in places.items()})
-        return kept, {h: (distinct[p], planes(counts[p])) for h, p in places.items()}
+        block = int.from_bytes(digests.digest(), "little")
+        # Owners grow, so their steps are small numbers.
+        return info, {
+            int(h): (int(h), block, codes[p].astype(np.uint32), planes(np.diff(owner[p], prepend=0)))
+            for h, p in zip(present, np.split(order, start[1:]))
+        }
 
     def answer(blocks):
-        found, at = np.unique(np.concatenate([s for s, _ in blocks]), return_inverse=True)
-        total = np.bincount(at, np.concatenate([from_planes(c) for _, c in blocks]), len(found)).astype(np.int64)[at]
+        _, at, counts = np.unique(np.concatenate([b[2] for b in blocks]), return_inverse=True, return_counts=True)
+        owners = [np.cumsum(from_planes(b[3])) for b in blocks]
+        if not whole:
+            # Parts with the same owners are one key, named by the sum of the owners' hashes.
+            named = np.concatenate([(o.astype(np.uint64) * _SALT) ^ np.uint64(b[1]) for o, b in zip(owners, blocks)])
+            named = (named ^ (named >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            named = (named ^ (named >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            order = np.argsort(at, kind="stable")
+            names = np.add.reduceat(named[order], np.cumsum(counts) - counts)
         out, end = [], 0
-        for held, _ in blocks:
-            mine = total[end : end + len(held)]
-            end += len(held)
-            again = np.flatnonzero(mine > 1)
-            out.append((planes(again), planes(mine[again]), held[again]))
+        for (home, _, codes, _), owner in zip(blocks, owners):
+            mine = at[end : end + len(codes)]
+            end += len(codes)
+            again = np.flatnonzero(counts[mine] > 1)
+            keys = codes[again].astype(np.int64) + (home << 32) if whole else names[mine[again]].view(np.int64)
+            out.append((owner[again], counts[mine[again]], keys))
         return out
 
-    def join(kept, answers):
-        info, at, distinct, places = kept
-        counts, held = np.ones(distinct, np.int64), np.zeros(distinct, np.uint64)
-        for home, (again, total, values) in answers.items():
-            where = from_planes(places[home])[from_planes(again)]
-            counts[where], held[where] = from_planes(total), values
-        at, out, end = from_planes(at), [], 0
+    def join(info, answers):
+        owner, counts, shared = (np.concatenate([np.empty(0, np.int64), *c]) for c in zip(*answers.values())) if answers else [np.empty(0, np.int64)] * 3
+        order = np.argsort(owner, kind="stable")
+        owner, counts, shared = owner[order], counts[order], shared[order]
+        out, number = [], 0
         for key, n, digest, sizes in info:
             keys, more = [], False
-            for level, length in sizes:
-                mine = at[end : end + length]
-                end += length
-                # Shingles of one set only come first in the prefix and link nothing.
-                if (counts[mine] == 1).sum() <= _missing(n, percent):
-                    found, short = index_keys(held[mine], counts[mine], _missing(n, percent), _classes(level, percent) if whole else None)
+            for level, lacking, length in sizes:
+                number += 1
+                mine = slice(*np.searchsorted(owner, (number, number + 1)))
+                # Codes of one set only are the rarest, come first and link nothing.
+                if (left := lacking - (length - (mine.stop - mine.start))) >= 0:
+                    found, short = index_keys(shared[mine], counts[mine], left, _classes(level, percent) if whole else None)
                     keys, more = keys + found, more or short
-            out.append((key, n, digest, keys, more))
+            out.append((key, n, digest, list(set(keys)), more))
         return pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "keys", "more"])
 
     return exchange(documents.select("doc_id", "text"), split, answer, join, "doc_id long, n_shingles long, digest binary, keys array<long>, more boolean")
@@ -157,9 +214,8 @@ def _sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The whole shingle sets of the documents in ``ids``."""
 
     def read(batches):
-        hashes = _WordHashes()
         for batch in batches:
-            found = [shingles(t.as_py(), size, hashes).tobytes() for t in batch.column(1)]
+            found = [shingles(t.as_py(), size).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
     rows = documents.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
@@ -240,10 +296,12 @@ def _groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     copies = index.join(same, "digest").select(F.col("doc_id").alias("a"), F.col("_first").alias("b")).where("a <> b")
     links = materialize(copies.distinct())
     first = same.select(F.col("_first").alias("doc_id"))
-    one = index.where(F.size("keys") > 0).join(first, "doc_id", "left_semi")
-    common = materialize(documents.join(index.where("more").join(first, "doc_id", "left_semi"), "doc_id", "left_semi").select("doc_id", "text"))
+    one = materialize(index.where("size(keys) > 0 or more").join(first, "doc_id", "left_semi"))
+    # Only texts that may link are compared, so all later steps read these and not the whole corpus again.
+    documents = materialize(documents.select("doc_id", "text").join(one.select("doc_id"), "doc_id", "left_semi"))
+    common = materialize(documents.join(one.where("more").select("doc_id"), "doc_id", "left_semi"))
     one = one.union(_index(common, size, percent, whole=True))
-    members = materialize(one.select("doc_id", "n_shingles", F.explode(F.array_distinct("keys")).alias("key")).distinct())
+    members = materialize(one.select("doc_id", "n_shingles", F.explode("keys").alias("key")).distinct())
     leaders = members.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("_first"))
     pairs = members.join(leaders, "key").where("doc_id <> _first.doc_id")
     pairs = pairs.where(f"100 * least(n_shingles, _first.n_shingles) >= {percent} * greatest(n_shingles, _first.n_shingles)")
