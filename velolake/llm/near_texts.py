@@ -210,6 +210,20 @@ def _index(documents: DataFrame, size: int, percent: int, whole: bool = False) -
     return exchange(documents.select("doc_id", "text"), split, answer, join, "doc_id long, n_shingles long, digest binary, keys array<long>, more boolean")
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame, slots: int = 1 << 24) -> DataFrame:
+    """The texts of the documents in ``ids``, hardly moving any others.
+
+    Every task first gets a bitmap of the hashed ids, of 2 MB at most, and drops the
+    texts whose bit is not set; the join then drops those that share a bit by chance.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    place = F.bitmap_bit_position(slot)
+    rows = documents.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("_bucket"), place.alias("_place")).join(F.broadcast(bits), "_bucket")
+    rows = rows.where("getbit(cast(conv(hex(substring(_bits, cast(_place div 8 as int) + 1, 1)), 16, 10) as bigint), cast(_place % 8 as int)) = 1")
+    return rows.select("doc_id", "text").join(ids.select("doc_id"), "doc_id", "left_semi")
+
+
 def _sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The whole shingle sets of the documents in ``ids``."""
 
@@ -298,7 +312,7 @@ def _groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     first = same.select(F.col("_first").alias("doc_id"))
     one = materialize(index.where("size(keys) > 0 or more").join(first, "doc_id", "left_semi"))
     # Only texts that may link are compared, so all later steps read these and not the whole corpus again.
-    documents = materialize(documents.select("doc_id", "text").join(one.select("doc_id"), "doc_id", "left_semi"))
+    documents = materialize(_texts_of(documents, one))
     common = materialize(documents.join(one.where("more").select("doc_id"), "doc_id", "left_semi"))
     one = one.union(_index(common, size, percent, whole=True))
     members = materialize(one.select("doc_id", "n_shingles", F.explode("keys").alias("key")).distinct())
