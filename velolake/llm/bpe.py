@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -15,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.exchange import by_home, exchange, from_planes, home_count, planes
+from velolake.llm.exchange import by_home, exchange, from_planes, home_count, numbering, planes
 
 # The split pattern published with the rank files; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,8 +62,7 @@ def encode(documents: DataFrame, ranks_file: str, text: str = "text", key: str =
     coder: list[tiktoken.Encoding] = []  # made once in each task
 
     def split(rows):
-        pattern, index = regex.compile(SPLIT_PATTERN), defaultdict()
-        index.default_factory = index.__len__
+        pattern, index = regex.compile(SPLIT_PATTERN), numbering()
         found = [array("I", map(index.__getitem__, _units(t, pattern))) if t else array("I") for _, t in rows]
         order = np.frombuffer(b"".join(found), np.uint32)
         # Frequent words get small numbers, which pack well.

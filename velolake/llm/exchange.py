@@ -9,7 +9,9 @@ of all rows hold costs one entry per block, never one per row.
 
 from __future__ import annotations
 
+import itertools
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -43,6 +45,14 @@ def from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def numbering() -> defaultdict:
+    """A dictionary that numbers its keys from 0 as they are first looked up.
+
+    It does not refer to itself, so a block's words are freed with it, not at some later garbage collection.
+    """
+    return defaultdict(itertools.count().__next__)
+
+
 def by_home(words: np.ndarray, homes: int) -> dict[int, tuple[np.ndarray, list]]:
     """Distinct strings or byte strings by home group, with their places in ``words``."""
     if not len(words):
@@ -63,8 +73,9 @@ def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
             rows.append(row)
             size += len(row[1] or "") + 100
             if size >= limit:
-                yield rows
-                rows, size = [], 0
+                full, rows, size = [rows], [], 0
+                # Whoever takes the list alone holds it, and can so free it.
+                yield full.pop()
     if rows:
         yield rows
 
@@ -96,8 +107,9 @@ def exchange(
 
     def send(batches, own=True, keyed=True):
         task = TaskContext.get().partitionId() if TaskContext.get() else 0
-        for i, rows in enumerate(text_blocks(batches, limit)):
-            block = (task << 24) + i
+        block = (task << 24) - 1
+        for rows in text_blocks(batches, limit):
+            block += 1
             kept, keys = split(rows)
             del rows
             out = [(-1 - block, block, -1, pack(kept))] if own else []

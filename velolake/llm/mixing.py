@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.exchange import by_home, exchange, from_planes, home_count, planes
+from velolake.llm.exchange import by_home, exchange, from_planes, home_count, numbering, planes
 from velolake.plans.sizing import materialize
 
 # Bytes of context of each predictor.
@@ -123,8 +123,7 @@ def score(documents: DataFrame, training: Column) -> DataFrame:
         order = np.argsort(events)
         # Equal shares of the hashes, so that a context's events share a home.
         ends = np.searchsorted(events[order] >> np.uint64(32), -(-(np.arange(homes + 1) << 32) // homes).astype(np.uint64))
-        index = defaultdict()
-        index.default_factory = index.__len__
+        index = numbering()
         # The line feed stands for the end: no word holds it.
         words = [np.fromiter(map(index.__getitem__, [b"\n", *t.lower().split()]), np.int64) for t in texts]
         return (starts, lengths, seen), events, [order[a:b] for a, b in zip(ends, ends[1:])], words, by_home(np.array(list(index), object), homes)

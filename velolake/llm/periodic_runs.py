@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from velolake.llm.exchange import text_blocks
+from velolake.llm.exchange import numbering, text_blocks
 
 LEAST_WORDS = 12
 _WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -121,8 +120,7 @@ def _runs_of_texts(texts: list[str | None], least: int) -> list[tuple[list[dict]
     found = [_WORD.findall(t or "") for t in texts]
     numbers, base = [], 0
     for words in found:
-        index: defaultdict[str, int] = defaultdict()
-        index.default_factory = index.__len__
+        index = numbering()
         numbers.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)) + base)
         numbers.append(np.array([base + len(index)]))
         base += len(index) + 1

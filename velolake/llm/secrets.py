@@ -45,6 +45,8 @@ COMMON_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 # A word of the corpus is ranked if it makes up at least this share of all words, so at most a million words are.
 LEAST_WORD_SHARE = 1e-6
 LONGEST_WORD = 24
+# Rows of texts that are searched and returned together.
+SCANNED_AT_ONCE = 500
 _LEET = str.maketrans("013457@$!", "oleastasi")
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 KEY_WALKS = {line[i:j] for row in _KEY_ROWS for line in (row, row[::-1]) for i in range(len(row)) for j in range(i + 3, len(row) + 1)}
@@ -167,7 +169,8 @@ def _with_secrets(documents: DataFrame, make, kind: pa.DataType, schema: str, na
     at, ranks = documents.columns.index("text"), learn_word_ranks(documents)
 
     def scan(batches):
-        for batch in batches:
+        # In short slices, so that few texts are held twice.
+        for batch in (b.slice(i, SCANNED_AT_ONCE) for b in batches for i in range(0, b.num_rows, SCANNED_AT_ONCE)):
             made = pa.array([make(t, text_secrets(t or "", ranks)) for t in (x.as_py() for x in batch.column(at))], kind)
             yield batch.set_column(at, name, made)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.exchange import BLOCK_BYTES, text_blocks
+from velolake.llm.exchange import BLOCK_BYTES, numbering, text_blocks
 
 BLANK = "▁"  # stands for a blank in pieces
 NO_PAIR = np.int64(1) << 60
@@ -183,8 +182,7 @@ def merge_words(words: list[str], table: MergeTable) -> tuple[np.ndarray, np.nda
 
 def encode_texts(texts: list[str | None], table: MergeTable) -> list[np.ndarray]:
     """The piece ids of each text, where every distinct word of ``texts`` is merged once."""
-    index: defaultdict[str, int] = defaultdict()
-    index.default_factory = index.__len__
+    index = numbering()
     orders = [array("q", map(index.__getitem__, _WORD.findall(BLANK + t.replace(" ", BLANK)))) if t else array("q") for t in texts]
     words = list(index)
     group = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // MERGED_AT_ONCE
